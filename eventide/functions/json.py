@@ -53,7 +53,7 @@ def json_value_texts(text: Column | str) -> Column:
 def is_json_value(text: Column | str) -> Column:
     """True when ``text`` is exactly one strict JSON value with only white space around it."""
     arr = json_value_texts(text)
-    return F.coalesce((F.size(arr) == 2) & (F.element_at(arr, 2) == F.lit("0")), F.lit(False))
+    return F.coalesce((F.size(arr) == 2) & (F.try_element_at(arr, F.lit(2)) == F.lit("0")), F.lit(False))
 
 
 def parse_json_object(text: Column | str, fields: Sequence[str]) -> Column:
@@ -66,7 +66,7 @@ def parse_json_object(text: Column | str, fields: Sequence[str]) -> Column:
     inner = ",".join(f"`{f}`:variant" for f in fields)
     wrapped = F.concat(F.lit("["), _col(text), F.lit("\n,{}]"))
     arr = F.from_json(wrapped, f"array<struct<{inner}>>", STRICT_JSON_OPTIONS)
-    head = F.element_at(arr, 1)
+    head = F.try_element_at(arr, F.lit(1))
     ok = F.coalesce((F.size(arr) == 2) & head.isNotNull(), F.lit(False))
     return F.struct(ok.alias("ok"), *[head.getField(f).alias(f) for f in fields])
 
@@ -127,9 +127,9 @@ def json_unwrap_string(text: Column | str) -> Column:
     whose first non-blank character is a double quote is a string, so no type test is needed.
     """
     arr = json_value_texts(text)
-    single = F.coalesce((F.size(arr) == 2) & (F.element_at(arr, 2) == F.lit("0")), F.lit(False))
+    single = F.coalesce((F.size(arr) == 2) & (F.try_element_at(arr, F.lit(2)) == F.lit("0")), F.lit(False))
     is_string = _col(text).rlike('^[ \\t\\n\\r]*"')
-    return F.when(single & is_string, F.element_at(arr, 1))
+    return F.when(single & is_string, F.try_element_at(arr, F.lit(1)))
 
 
 # Escapes Python's json module writes for these characters; all other characters below

@@ -91,7 +91,7 @@ def _employee_parse(text: Column) -> Column:
     inner = ",".join(f"`{f}`:variant" for f in EMPLOYEE_FIELDS)
     wrapped = F.concat(F.lit("["), text, F.lit("\n,{}]"))
     arr = F.from_json(wrapped, f"array<struct<employee:struct<{inner}>>>", STRICT_JSON_OPTIONS)
-    head = F.element_at(arr, 1)
+    head = F.try_element_at(arr, F.lit(1))
     ok = F.coalesce((F.size(arr) == 2) & head.isNotNull(), F.lit(False))
     return F.struct(ok.alias("ok"), head.getField("employee").alias("employee"))
 

@@ -121,3 +121,15 @@ def run_run_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventide.plans.defaults import RUN_START
     df = read_table(spark, tables_dir, "feed_events")
     return df.select("seq", run_timestamp(RUN_START).alias("run_ts"))
+
+
+def run_sse_event_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captured SSE frames parsed into change-feed events."""
+    from eventide.sources.sse import sse_event_scan
+    return sse_event_scan(read_table(spark, tables_dir, "feed_frames"))
+
+
+def run_capture_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change dashboard run on captured SSE frames."""
+    from eventide.sources.sse import change_events
+    return ops.change_dashboard(change_events(read_table(spark, tables_dir, "feed_frames")), DASHBOARD_PERIOD)
