@@ -43,8 +43,10 @@ def decode_messages(df: DataFrame, fields: Sequence[str], on_error: str = "fail"
     parsed = json_object_strings(text, fields)
     where = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
     if on_error == "fail":
-        checked = F.when(parsed["ok"], parsed).otherwise(
-            F.raise_error(F.concat(F.lit("malformed JSON message at "), where)))
+        # The check sits in a filter so that no projection pruning can skip it.
+        df = df.filter(F.when(parsed["ok"], F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("malformed JSON message at "), where)).cast("boolean")))
+        checked = parsed
     elif on_error == "null":
         checked = F.when(parsed["ok"], parsed)
     else:
@@ -151,10 +153,10 @@ def employee_updates(df: DataFrame, on_error: str = "fail") -> DataFrame:
     rows = with_employee_checks(df)
     if on_error == "fail":
         where = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
-        guard = F.when(F.col("reason").isNotNull(),
-                       F.raise_error(F.concat(F.lit("malformed employee message at "), where, F.lit(": "),
-                                              F.col("reason"))))
-        rows = rows.withColumn("name", F.coalesce(guard.cast("string"), F.col("name")))
+        # The check sits in a filter so that no projection pruning can skip it.
+        rows = rows.filter(F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
+            F.raise_error(F.concat(F.lit("malformed employee message at "), where, F.lit(": "),
+                                   F.col("reason"))).cast("boolean")))
     elif on_error == "drop":
         rows = rows.filter(F.col("reason").isNull())
     else:

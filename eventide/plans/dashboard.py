@@ -133,3 +133,44 @@ def run_capture_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change dashboard run on captured SSE frames."""
     from eventide.sources.sse import change_events
     return ops.change_dashboard(change_events(read_table(spark, tables_dir, "feed_frames")), DASHBOARD_PERIOD)
+
+
+def run_feed_event_dedup_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deduplicated change feed, written as a table and read back."""
+    from eventide.sources.tables import new_run_dir
+    out = f"{new_run_dir(spark, 'feed_event_dedup')}/feed_events"
+    ops.feed_event_dedup(read_table(spark, tables_dir, "feed_events")).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+# DuckDB reference SQL for the jobs above whose result needs no JSON parsing. Tables are
+# registered as views under their names; times are compared as UTC instants.
+TUMBLING_WINDOW_SQL = """
+SELECT make_timestamp(w) AS window_start, make_timestamp(w + 5000000) AS window_end, count(*) AS n
+FROM (SELECT epoch_us(ts) - (epoch_us(ts) % 5000000) AS w FROM feed_events)
+GROUP BY w
+"""
+
+FILTER_EVENT_TYPE_SQL = """
+SELECT seq, feed, ts, event, data FROM feed_events WHERE event = 'message'
+"""
+
+FILTER_CONTAINS_SQL = """
+SELECT seq, ts, data FROM feed_events WHERE contains(data, 'wikidata')
+"""
+
+FEED_EVENT_DEDUP_SQL = """
+SELECT DISTINCT ON (seq) seq, feed, ts, event, data FROM feed_events ORDER BY seq, ts, event, data
+"""
+
+LATE_EVENT_REPORT_SQL = """
+SELECT seq, feed, ts, high, epoch_us(high) - epoch_us(ts) AS lag_us
+FROM (SELECT seq, feed, ts,
+             max(ts) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+      FROM feed_events)
+WHERE high IS NOT NULL AND epoch_us(high) - epoch_us(ts) > 600000000
+"""
+
+RUN_TIMESTAMP_SQL = """
+SELECT seq, '2024-03-18 00:00:07.100000' AS run_ts FROM feed_events
+"""

@@ -103,3 +103,38 @@ def relay_dashboard(relay: DataFrame, duration: str = "5 seconds") -> DataFrame:
         .filter(F.col("data").isNotNull()).withColumn("event", F.lit("message"))
     changes = feed_ops.with_changes(events)
     return feed_ops.windowed_dashboard(changes, duration, ts="timestamp", order=["timestamp", "partition", "offset"])
+
+
+def run_keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keyed staff messages compacted to the last value per key, written as a keyed table.
+
+    The batch is written twice under the same batch id to show that a replay leaves the table
+    unchanged.
+    """
+    from eventide.sinks import keyed
+    from eventide.sources.tables import new_run_dir
+    table = f"{new_run_dir(spark, 'keyed_upsert')}/compacted"
+    rows = _log(spark, tables_dir, STAFF_TOPIC).filter(F.col("key").isNotNull()) \
+        .select("key", "value", *ops.LOG_ORDER, F.col("value").isNull().alias("deleted"))
+    for _ in range(2):
+        keyed.upsert_batch(rows, table, 0, ["key"], list(ops.LOG_ORDER))
+    merged = keyed.read_keyed(spark, table, ["key"], list(ops.LOG_ORDER), deleted="deleted")
+    return merged.select(F.col("key").cast("string").alias("key"), "value", *ops.LOG_ORDER)
+
+
+# DuckDB reference SQL (tables registered as views under their names).
+TOPIC_PARTITION_OFFSETS_SQL = """
+SELECT topic, "partition", count(*) AS n_rows, count(DISTINCT "offset") AS n_offsets,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS n_missing,
+       count(*) - count(DISTINCT "offset") AS n_repeated, min("timestamp") AS min_ts, max("timestamp") AS max_ts
+FROM topic_log GROUP BY topic, "partition"
+"""
+
+KEYED_UPSERT_SQL = """
+SELECT decode(key) AS key, last.v AS value, last.ts AS "timestamp", last.p AS "partition", last.o AS "offset"
+FROM (SELECT key, arg_max({'v': value, 'ts': "timestamp", 'p': "partition", 'o': "offset"},
+                          ("timestamp", "partition", "offset")) AS last
+      FROM topic_log WHERE topic = 'staff.updates' AND key IS NOT NULL GROUP BY key)
+WHERE last.v IS NOT NULL
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def stream_path(path: str) -> str:
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file (not a folder) on its file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def stream_path(path: str, single_file: bool = True) -> str:
     """A path the file stream source accepts for a single file or a folder of files.
 
-    The streaming file source rejects a plain file as its base path, so a path without glob
-    characters is turned into an equivalent one-match glob on its last character.
+    The streaming file source rejects a plain file as its base path, so the path of a single
+    file is turned into an equivalent one-match glob on its last character.
     """
     p = path.rstrip("/")
-    if any(ch in p for ch in "*?[{"):
+    if not single_file or any(ch in p for ch in "*?[{"):
         return p
     return f"{p[:-1]}[{p[-1]}]"
 
@@ -39,20 +48,22 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(path, is_file(spark, path)))
 
 
 def state_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables: the session's ``spark.checkpoint.dir``.
 
-    On a cluster this names storage every executor can reach. Jobs never fall back to a
-    machine-local folder; the setting must be present.
+    On a cluster this names storage every executor can reach, and it must be set. Only a
+    local-mode session (one machine) without the setting gets a fresh local folder, recorded
+    in the session so that later jobs of the session share it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by the cluster")
+        root = tempfile.mkdtemp(prefix="eventide-state-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
