@@ -108,37 +108,47 @@ def windowed_dashboard(changes: DataFrame, duration: str = "5 seconds", ts: str
                        by: Sequence[str] = (), order: Sequence[str] = ("seq",)) -> DataFrame:
     """One snapshot per (``by`` keys, epoch-aligned window) holding a valid change.
 
-    ``changes`` comes from :func:`with_changes`; only valid rows, and only the columns the
-    aggregate needs, are shuffled. Titles are joined in ``order``.
+    ``changes`` comes from :func:`with_changes`. Validity enters the aggregate as a condition
+    rather than as a row filter: a filter on parsed columns would be pushed below the parse and
+    re-evaluate it, while conditional counts aggregate partially on the map side, so the shuffle
+    carries one row per group and map task whatever the row count.
     """
-    needed = list(dict.fromkeys([*by, ts, *order, "server_url", "title", "language", "wiki"]))
-    rows = changes.filter(F.col("valid")).select(*needed)
-    aggs = dashboard_aggregates([F.col(o) for o in order])
-    out = rows.groupBy(*by, F.window(F.col(ts), duration).alias("w")).agg(*aggs)
+    needed = list(dict.fromkeys([*by, ts, *order, "server_url", "title", "language", "wiki", "valid"]))
+    rows = changes.select(*needed)
+    aggs = [*project_count_columns(F.col("valid")), dense_language_map().alias("languages"),
+            title_string([F.col(o) for o in order]).alias("wordcloud"), F.count_if("valid").alias("_valid")]
+    out = rows.groupBy(*by, F.window(F.col(ts), duration).alias("w")).agg(*aggs).filter(F.col("_valid") > 0)
     return out.select(*by, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       *PROJECTS, "languages", "wordcloud")
 
 
-def change_dashboard(events: DataFrame, duration: str = "5 seconds") -> DataFrame:
-    """Per epoch-aligned window: project counts, dense language counts and the title string."""
-    return windowed_dashboard(with_changes(events), duration)
+def change_dashboard(events: DataFrame, duration: str = "5 seconds", kind: str = "message") -> DataFrame:
+    """Per epoch-aligned window: project counts, dense language counts and the title string.
+
+    Only events of type ``kind`` can be valid, so the (cheap, scan-level) type filter runs first.
+    """
+    return windowed_dashboard(with_changes(filter_event_type(events, kind), kind), duration)
 
 
 def project_counts(events: DataFrame, by: Sequence[str] = ("feed",)) -> DataFrame:
     """Per ``by`` group holding a valid change: the four independent project counters."""
-    return valid_changes(events).groupBy(*by).agg(*project_count_columns())
+    rows = with_changes(filter_event_type(events))
+    out = rows.groupBy(*by).agg(*project_count_columns(F.col("valid")), F.count_if("valid").alias("_valid"))
+    return out.filter(F.col("_valid") > 0).drop("_valid")
 
 
 def language_counts(events: DataFrame) -> DataFrame:
     """Valid Wikipedia changes per UTC day and language, only languages seen."""
-    rows = valid_changes(events).filter(F.col("wiki"))
-    return rows.groupBy(utc_date("ts").alias("day"), "language").agg(F.count(F.lit(1)).alias("n"))
+    rows = with_changes(filter_event_type(events)).select(utc_date("ts").alias("day"), "language")
+    out = rows.groupBy("day", "language").agg(F.count(F.lit(1)).alias("n"))
+    return out.filter(F.col("language").isNotNull())
 
 
 def language_counts_dense(events: DataFrame) -> DataFrame:
     """Per UTC day holding a valid change: counts over all fourteen language names, zero-filled."""
-    rows = valid_changes(events).select(utc_date("ts").alias("day"), "wiki", "language")
-    return rows.groupBy("day").agg(dense_language_map().alias("languages"))
+    rows = with_changes(filter_event_type(events)).select(utc_date("ts").alias("day"), "valid", "wiki", "language")
+    out = rows.groupBy("day").agg(dense_language_map().alias("languages"), F.count_if("valid").alias("_valid"))
+    return out.filter(F.col("_valid") > 0).drop("_valid")
 
 
 def title_concat(events: DataFrame, by: Sequence[str] = ("feed",)) -> DataFrame:
@@ -147,11 +157,11 @@ def title_concat(events: DataFrame, by: Sequence[str] = ("feed",)) -> DataFrame:
     The sort runs in two levels so no task sorts a whole hot day: titles are first joined per
     seq block in parallel, then the per-block strings are joined in block order.
     """
-    rows = valid_changes(events).filter(F.col("wiki")).select(*by, utc_date("ts").alias("day"), "seq", "title")
+    rows = with_changes(filter_event_type(events)).select(*by, utc_date("ts").alias("day"), "seq", "title", "wiki")
     block = F.floor(F.col("seq") / F.lit(_SEQ_BLOCK)).alias("block")
     partial = rows.groupBy(*by, "day", block).agg(
-        ordered_concat(F.col("title"), [F.col("seq")]).alias("part"), F.count(F.lit(1)).alias("k"))
-    return partial.groupBy(*by, "day").agg(
+        ordered_concat(F.col("title"), [F.col("seq")], F.col("wiki")).alias("part"), F.count_if("wiki").alias("k"))
+    return partial.filter(F.col("k") > 0).groupBy(*by, "day").agg(
         ordered_concat(F.col("part"), [F.col("block")], prefix="").alias("wordcloud"),
         F.sum("k").alias("n"))
 
