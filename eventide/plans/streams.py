@@ -267,7 +267,7 @@ def run_change_dashboard_stream(spark: SparkSession, tables_dir: str) -> DataFra
     q = run_to_end(dash.start(events))
     dash.record_late_rows(spark, q)
     dash.flush(spark)
-    return dash.current(spark).select(*feed_ops.DASHBOARD_COLUMNS)
+    return dash.current(spark)
 
 
 def run_http_post_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

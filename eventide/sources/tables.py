@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # The Parquet tables a tables folder holds, one ``<name>.parquet`` each.
 TABLES = ("feed_events", "feed_frames", "topic_log", "employee", "metric_samples", "metric_rules")
@@ -27,13 +26,13 @@ def spread(df: DataFrame) -> DataFrame:
     The jobs here do their heavy per-row work (JSON parsing, regular expressions) right after
     the scan. A large table arrives in thousands of splits and is left alone; a table stored
     as one Parquet row group would otherwise run that work in a single task. The check reads
-    only the planned split count, not the data. Rows are placed by a hash of their values,
-    which a retried task reproduces without the local sort a round-robin split needs.
+    only the planned split count, not the data. The round-robin split is deterministic on
+    retry because Spark sorts each input partition before distributing it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.isStreaming or df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, F.xxhash64(*[F.col(c) for c in df.columns]))
+    return df.repartition(cores)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -1,12 +1,15 @@
 """The live change dashboard: windowed snapshots from a stream, posted once each window closes.
 
-The aggregate runs in update mode with a watermark, and every micro-batch upserts the
-changed windows into a keyed table (one delta folder per batch id, so replays are harmless).
-After each batch, windows whose end lies at or below the watermark are closed: they are
-posted once, with the window start as idempotency key, and recorded in a posted-windows
-table. When a bounded run has read all input, :func:`flush` closes the remaining windows.
-Rows that arrive later than the watermark are dropped by Spark and counted from the query's
-progress into a late-row side table.
+The aggregate runs in update mode with a watermark, and every micro-batch writes the changed
+windows into a keyed table (one delta folder per batch id, so replays are harmless). Each
+window also carries the largest event time it has seen; the largest of these over all batches,
+less the watermark delay, is the point below which no window can change any more, because
+Spark drops rows older than that. After each batch, windows whose end falls between the
+previous such point and the new one are closed: they are read back with a range filter the
+Parquet statistics can prune, posted once with the window start as idempotency key, and the
+new point is recorded in a small progress table. When a bounded run has read all input,
+:func:`DashboardStream.flush` closes the remaining windows. Rows that arrive later than the
+watermark are dropped by Spark and counted from the query's progress into a late-row table.
 """
 
 from __future__ import annotations
@@ -22,13 +25,15 @@ from eventide.sinks.http import RecordingSender, Sender, http_post_sink
 
 
 def dashboard_updates(events: DataFrame, watermark: str = "10 minutes", duration: str = "5 seconds") -> DataFrame:
-    """The streaming aggregate: per window, the snapshot columns (update mode)."""
-    changes = feed_ops.with_changes(events).filter(F.col("valid")) \
-        .select("ts", "seq", "server_url", "title", "language", "wiki")
-    agg = changes.withWatermark("ts", watermark).groupBy(F.window("ts", duration).alias("w")) \
-        .agg(*feed_ops.dashboard_aggregates([F.col("seq")]))
+    """The streaming aggregate: per window, the snapshot columns and its latest event time."""
+    changes = feed_ops.with_changes(feed_ops.filter_event_type(events)) \
+        .select("ts", "seq", "server_url", "title", "language", "wiki", "valid")
+    aggs = [*feed_ops.project_count_columns(F.col("valid")), feed_ops.dense_language_map().alias("languages"),
+            feed_ops.title_string([F.col("seq")]).alias("wordcloud"), F.count_if("valid").alias("_valid"),
+            F.max(F.unix_micros("ts")).alias("max_ts_us")]
+    agg = changes.withWatermark("ts", watermark).groupBy(F.window("ts", duration).alias("w")).agg(*aggs)
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      *PROJECTS, "languages", "wordcloud")
+                      *PROJECTS, "languages", "wordcloud", "_valid", "max_ts_us")
 
 
 def snapshot_requests(windows: DataFrame) -> DataFrame:
@@ -39,12 +44,13 @@ def snapshot_requests(windows: DataFrame) -> DataFrame:
 
 
 class DashboardStream:
-    """Tables of one dashboard deployment: windows, posted windows and late-row counts."""
+    """Tables of one dashboard deployment: windows, progress, posted windows and late-row counts."""
 
     def __init__(self, root: str, sender: Sender | RecordingSender | None = None,
                  delay_us: int = 10 * 60 * 1_000_000, timeout: float = 5.0):
         self.root = root.rstrip("/")
         self.windows = f"{self.root}/windows"
+        self.progress = f"{self.root}/progress"
         self.posted = f"{self.root}/posted"
         self.late = f"{self.root}/late_rows"
         self.checkpoint = f"{self.root}/checkpoint"
@@ -53,36 +59,56 @@ class DashboardStream:
         self.timeout = timeout
 
     def current(self, spark: SparkSession) -> DataFrame:
-        """The latest value of every window written so far."""
-        return keyed.read_keyed(spark, self.windows, ["window_start"])
+        """The latest value of every window holding a valid change."""
+        rows = keyed.read_keyed(spark, self.windows, ["window_start"])
+        return rows.filter(F.col("_valid") > 0).select(*feed_ops.DASHBOARD_COLUMNS)
+
+    def _closed_between(self, spark: SparkSession, low_us: int | None, high_us: int | None) -> DataFrame:
+        rows = keyed.read_batches(spark, self.windows)
+        if low_us is not None:
+            rows = rows.filter(F.col("window_end") > F.timestamp_micros(F.lit(low_us)))
+        if high_us is not None:
+            rows = rows.filter(F.col("window_end") <= F.timestamp_micros(F.lit(high_us)))
+        values = [c for c in rows.columns if c not in ("window_start", keyed.BATCH_COLUMN)]
+        from eventide.operators.topic import latest_per_key
+        last = latest_per_key(rows, ["window_start"], [keyed.BATCH_COLUMN], values)
+        return last.filter(F.col("_valid") > 0).select(*feed_ops.DASHBOARD_COLUMNS)
 
     def _post(self, spark: SparkSession, closed: DataFrame, batch_id: int) -> None:
-        if keyed.table_exists(spark, self.posted):
-            done = keyed.read_batches(spark, self.posted).select("window_start")
-            closed = closed.join(done, "window_start", "left_anti")
-        todo = closed.cache()
-        try:
-            if self.sender is not None:
-                http_post_sink(snapshot_requests(todo), "idempotency_key", "body", self.sender, self.timeout)
-            keyed.write_batch(todo.select("window_start"), self.posted, batch_id)
-        finally:
-            todo.unpersist()
+        if self.sender is not None:
+            http_post_sink(snapshot_requests(closed), "idempotency_key", "body", self.sender, self.timeout)
+        keyed.write_batch(closed.select("window_start"), self.posted, batch_id)
+
+    def _progress_before(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
+        if not keyed.table_exists(spark, self.progress):
+            return None, None
+        row = keyed.read_batches(spark, self.progress).filter(F.col(keyed.BATCH_COLUMN) < batch_id) \
+            .agg(F.max("high_us"), F.max("closed_us")).first()
+        return row[0], row[1]
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` body: upsert changed windows, then post windows that are now closed."""
+        """``foreachBatch`` body: store changed windows, then post the windows that just closed."""
         spark = batch.sparkSession
         keyed.write_batch(batch, self.windows, batch_id)
-        windows = self.current(spark)
-        high = windows.agg(F.max(F.unix_micros("window_end"))).first()[0]
-        if high is None:
+        batch_high = spark.read.parquet(keyed.batch_path(self.windows, batch_id)) \
+            .agg(F.max("max_ts_us")).first()[0]
+        if batch_high is None:
             return
-        closed = windows.filter(F.unix_micros("window_end") <= F.lit(high - self.delay_us))
-        self._post(spark, closed, batch_id)
+        prev_high, prev_closed = self._progress_before(spark, batch_id)
+        high = batch_high if prev_high is None else max(batch_high, prev_high)
+        closed_us = high - self.delay_us
+        if prev_closed is None or closed_us > prev_closed:
+            self._post(spark, self._closed_between(spark, prev_closed, closed_us), batch_id)
+        else:
+            closed_us = prev_closed
+        marks = spark.createDataFrame([(int(high), int(closed_us))], "high_us long, closed_us long")
+        keyed.write_batch(marks, self.progress, batch_id)
 
     def flush(self, spark: SparkSession, batch_id: int = 1 << 40) -> None:
         """At the end of a bounded run: close and post every window not posted yet."""
         if keyed.table_exists(spark, self.windows):
-            self._post(spark, self.current(spark), batch_id)
+            _, prev_closed = self._progress_before(spark, batch_id)
+            self._post(spark, self._closed_between(spark, prev_closed, None), batch_id)
 
     def record_late_rows(self, spark: SparkSession, query) -> None:
         """Write the rows the watermark dropped, per batch, from the query's progress."""
