@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from eventide.functions.json import (STRICT_JSON_OPTIONS, is_json_value, json_encode, json_object_strings,
                                      json_unwrap_string, utf8_text, variant_boolean, variant_is_null,
                                      variant_kind, variant_long, variant_string)
+from eventide.operators.rows import filter_computed
 from eventide.functions.text import format_line, random_token, record_repr, run_timestamp, split_fields
 
 ENVELOPE = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
@@ -136,12 +137,14 @@ def flatten_nested(df: DataFrame) -> DataFrame:
     Only messages that are strict JSON holding an object ``employee`` are kept.
     """
     rows = with_employee_checks(df)
-    return rows.filter(F.col("has_employee")).select("topic", "partition", "offset", "name", "salary", "married")
+    return filter_computed(rows, F.col("has_employee")).select("topic", "partition", "offset", "name", "salary",
+                                                                "married")
 
 
 def employee_rejects(df: DataFrame) -> DataFrame:
     """Messages the employee loader cannot accept, with the first failing check."""
-    return with_employee_checks(df).filter(F.col("reason").isNotNull()).select("partition", "offset", "reason")
+    return filter_computed(with_employee_checks(df), F.col("reason").isNotNull()).select("partition", "offset",
+                                                                                          "reason")
 
 
 def employee_updates(df: DataFrame, on_error: str = "fail") -> DataFrame:
@@ -158,7 +161,7 @@ def employee_updates(df: DataFrame, on_error: str = "fail") -> DataFrame:
             F.raise_error(F.concat(F.lit("malformed employee message at "), where, F.lit(": "),
                                    F.col("reason"))).cast("boolean")))
     elif on_error == "drop":
-        rows = rows.filter(F.col("reason").isNull())
+        rows = filter_computed(rows, F.col("reason").isNull())
     else:
         raise ValueError("on_error must be 'fail' or 'drop'")
     return rows.select("name", "salary", "married", *LOG_ORDER)
@@ -166,7 +169,7 @@ def employee_updates(df: DataFrame, on_error: str = "fail") -> DataFrame:
 
 def employee_lines(df: DataFrame) -> DataFrame:
     """The loader's report line for every well-formed employee message."""
-    rows = with_employee_checks(df).filter(F.col("reason").isNull())
+    rows = filter_computed(with_employee_checks(df), F.col("reason").isNull())
     line = format_line("Entry name: {} salary: {} married: {}",
                        (F.col("name"), "string"), (F.col("salary"), "integer"), (F.col("married"), "boolean"))
     return rows.select("partition", "offset", line.alias("line"))

@@ -13,6 +13,7 @@ from eventide.functions.json import is_json_value, json_string_literal
 from eventide.functions.snapshot import snapshot_document
 from eventide.functions.text import PROJECTS, host_prefix, language_name, run_timestamp, utc_text
 from eventide.operators import feed as ops
+from eventide.operators.rows import filter_computed
 from eventide.sources.tables import read_table
 
 # The dashboard's flush period.
@@ -77,7 +78,7 @@ def run_host_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventide.functions.json import json_object_strings
     df = read_table(spark, tables_dir, "feed_events")
     rec = df.select("seq", json_object_strings(F.col("data"), ["server_name"]).alias("r"))
-    rows = rec.filter(F.col("r.ok") & F.col("r.server_name").isNotNull())
+    rows = filter_computed(rec, F.col("r.ok") & F.col("r.server_name").isNotNull())
     return rows.select("seq", F.col("r.server_name").alias("server_name"),
                        host_prefix(F.col("r.server_name")).alias("prefix"))
 

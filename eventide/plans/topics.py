@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventide.functions.text import random_token, record_repr
 from eventide.operators import feed as feed_ops
 from eventide.operators import topic as ops
+from eventide.operators.rows import filter_computed
 from eventide.plans.defaults import RUN_START, TOKEN_LENGTH, TOKEN_SEED
 from eventide.sources.tables import read_table
 
@@ -99,8 +100,8 @@ def relay_dashboard(relay: DataFrame, duration: str = "5 seconds") -> DataFrame:
 
     Messages that do not hold one JSON string are dropped; titles follow log order.
     """
-    events = relay.select("timestamp", "partition", "offset", ops.relay_data().alias("data")) \
-        .filter(F.col("data").isNotNull()).withColumn("event", F.lit("message"))
+    unwrapped = relay.select("timestamp", "partition", "offset", ops.relay_data().alias("data"))
+    events = filter_computed(unwrapped, F.col("data").isNotNull()).withColumn("event", F.lit("message"))
     changes = feed_ops.with_changes(events)
     return feed_ops.windowed_dashboard(changes, duration, ts="timestamp", order=["timestamp", "partition", "offset"])
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.rows import filter_computed
+
 # The capture comment carrying sequence number and arrival time.
 CAPTURE_COMMENT = r"^: seq=([0-9]+) ts=([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6})$"
 
@@ -45,15 +47,17 @@ def parse_frames(frames: DataFrame, frame: str = "frame") -> DataFrame:
     last_event = F.try_element_at(events, F.lit(-1))["value"]
     seq_text = F.regexp_extract(F.col("_c"), CAPTURE_COMMENT, 1)
     ts_text = F.regexp_extract(F.col("_c"), CAPTURE_COMMENT, 2)
-    out = staged.withColumn("_d", data_lines).filter(F.size("_d") > 0)
-    return out.select(
+    out = staged.withColumn("_d", data_lines)
+    out = out.select(
         *[c for c in frames.columns],
         F.when(F.col("_c").isNotNull(), seq_text.try_cast("bigint")).alias("seq"),
         F.when(F.col("_c").isNotNull(), F.try_to_timestamp(F.concat(ts_text, F.lit("+00:00")),
                                                            F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))).alias("ts"),
         F.coalesce(F.nullif(last_event, F.lit("")), F.lit("message")).alias("event"),
         F.array_join(F.col("_d"), "\n").alias("data"),
+        F.size("_d").alias("_n"),
     )
+    return filter_computed(out, F.col("_n") > 0).drop("_n")
 
 
 def sse_event_scan(frames: DataFrame) -> DataFrame:
