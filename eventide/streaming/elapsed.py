@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,23 +34,45 @@ SCAN_SCHEMA = ("kind string, feed string, window_start_us long, window_end_us lo
 STATE_SCHEMA = "start_us long"
 
 
-def _scan(feed: str, rows: pd.DataFrame, start: int | None, delay_us: int) -> tuple[list[dict], int | None]:
-    """Tag a feed's rows (already in (ts, seq) order); returns output records and the open start."""
-    out: list[dict] = []
-    for r in rows.itertuples(index=False):
-        if r.is_message and not r.valid:
-            continue
-        ts = int(r.ts_us)
-        if start is None:
-            start = ts
-        if r.valid:
-            out.append({"kind": "row", "feed": feed, "window_start_us": start, "window_end_us": None,
-                        "seq": int(r.seq), "ts_us": ts, "server_url": r.server_url, "title": r.title,
-                        "language": r.language})
-        if ts - start > delay_us:
-            out.append({"kind": "close", "feed": feed, "window_start_us": start, "window_end_us": ts,
-                        "seq": None, "ts_us": None, "server_url": None, "title": None, "language": None})
-            start = ts
+def _scan(feed: str, rows: pd.DataFrame, start: int | None, delay_us: int) -> tuple[list[pd.DataFrame], int | None]:
+    """Tag a feed's rows (already in (ts, seq) order); returns output frames and the open start.
+
+    Each window is found with one binary search over the visited times (the closing row is
+    the first visited row more than ``delay_us`` after the start), so the Python loop runs
+    once per window and row tagging is vectorised.
+    """
+    visited = rows[~(rows["is_message"].to_numpy(bool) & ~rows["valid"].to_numpy(bool))]
+    if visited.empty:
+        return [], start
+    ts = visited["ts_us"].to_numpy(np.int64)
+    if start is None:
+        start = int(ts[0])
+    starts = np.empty(len(ts), dtype=np.int64)
+    closes_start, closes_end = [], []
+    pos = 0
+    while True:
+        j = int(np.searchsorted(ts, start + delay_us, side="right", sorter=None))
+        j = max(j, pos)
+        if j >= len(ts):
+            break
+        starts[pos:j + 1] = start
+        closes_start.append(start)
+        closes_end.append(int(ts[j]))
+        start, pos = int(ts[j]), j + 1
+    starts[pos:] = start
+    valid = visited["valid"].to_numpy(bool)
+    out = []
+    if valid.any():
+        v = visited[valid]
+        out.append(pd.DataFrame({"kind": "row", "feed": feed, "window_start_us": starts[valid],
+                                 "window_end_us": None, "seq": v["seq"].to_numpy(np.int64),
+                                 "ts_us": v["ts_us"].to_numpy(np.int64), "server_url": v["server_url"].to_numpy(),
+                                 "title": v["title"].to_numpy(), "language": v["language"].to_numpy()}))
+    if closes_start:
+        n = len(closes_start)
+        out.append(pd.DataFrame({"kind": "close", "feed": feed, "window_start_us": closes_start,
+                                 "window_end_us": closes_end, "seq": [None] * n, "ts_us": [None] * n,
+                                 "server_url": [None] * n, "title": [None] * n, "language": [None] * n}))
     return out, start
 
 
@@ -58,9 +81,9 @@ def _scan_input(changes: DataFrame) -> DataFrame:
                           *_PAYLOAD)
 
 
-def _frame(records: list[dict]) -> pd.DataFrame:
+def _frame(parts: list[pd.DataFrame]) -> pd.DataFrame:
     cols = [c.split()[0] for c in SCAN_SCHEMA.split(", ")]
-    df = pd.DataFrame.from_records(records, columns=cols)
+    df = pd.concat(parts, ignore_index=True)[cols] if len(parts) > 1 else parts[0][cols]
     for c in ("window_start_us", "window_end_us", "seq", "ts_us"):
         df[c] = df[c].astype("Int64")
     return df
@@ -71,15 +94,15 @@ def scan_sorted_partitions(delay_us: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         feed, start = None, None
         for pdf in batches:
-            records: list[dict] = []
+            parts: list[pd.DataFrame] = []
             # Split the Arrow batch at feed changes, carrying the open start across batches.
             for key, part in pdf.groupby("feed", sort=False):
                 if key != feed:
                     feed, start = key, None
-                recs, start = _scan(feed, part, start, delay_us)
-                records += recs
-            if records:
-                yield _frame(records)
+                out, start = _scan(feed, part, start, delay_us)
+                parts += out
+            if parts:
+                yield _frame(parts)
     return run
 
 
@@ -101,11 +124,11 @@ def stateful_scan(delay_us: int):
         feed = key[0]
         batch = pd.concat(list(pdfs), ignore_index=True).sort_values(["ts_us", "seq"], kind="stable")
         start = int(state.get[0]) if state.exists else None
-        records, start = _scan(feed, batch, start, delay_us)
+        parts, start = _scan(feed, batch, start, delay_us)
         if start is not None:
             state.update((start,))
-        if records:
-            yield _frame(records)
+        if parts:
+            yield _frame(parts)
     return run
 
 
