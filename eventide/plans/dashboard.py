@@ -147,7 +147,7 @@ def run_feed_event_dedup_written(spark: SparkSession, tables_dir: str) -> DataFr
 # DuckDB reference SQL for the jobs above whose result needs no JSON parsing. Tables are
 # registered as views under their names; times are compared as UTC instants.
 TUMBLING_WINDOW_SQL = """
-SELECT make_timestamp(w) AS window_start, make_timestamp(w + 5000000) AS window_end, count(*) AS n
+SELECT to_timestamp(w // 1000000) AS window_start, to_timestamp(w // 1000000 + 5) AS window_end, count(*) AS n
 FROM (SELECT epoch_us(ts) - (epoch_us(ts) % 5000000) AS w FROM feed_events)
 GROUP BY w
 """
