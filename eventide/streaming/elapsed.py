@@ -10,9 +10,15 @@ The rule is sequential within a feed, so the only Python step is a scan that car
 value (the open window's start) and tags rows: each valid row gets its window start, and
 each closing row emits a ``close`` marker with the window's end. Counting and title
 concatenation are then ordinary Spark aggregations joined on (feed, window start), and rows
-of a window that never closed drop out of the join. The scan keeps O(1) state per feed:
-in batch it streams through each partition's sorted rows, in a stream the start survives
-across micro-batches in the state store.
+of a window that never closed drop out of the join.
+
+In batch, a feed is cut into segments that can be scanned independently: after a silence
+longer than ``delay`` the next row always closes the open window, whatever its start, so the
+chain of windows restarts there. Silences are found on per-bucket summaries (buckets of
+``delay``, so no silence hides inside one), each segment is scanned by its own task with O(1)
+state, and a one-row-per-segment fix-up hands a segment's first row to the window left open
+by the previous segment. Only a feed with no silence at all stays one sequential scan. In a
+stream, the open start survives across micro-batches in the state store.
 """
 
 from __future__ import annotations
@@ -21,37 +27,49 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.operators import feed as feed_ops
+from eventide.operators.rows import filter_computed
 
 # Columns the scan passes through for the downstream aggregate.
 _PAYLOAD = ("server_url", "title", "language")
 SCAN_SCHEMA = ("kind string, feed string, window_start_us long, window_end_us long, seq long, ts_us long, "
                "server_url string, title string, language string")
+# Batch scans also report their segment, and a segment's open start at its end ("open" rows).
+SEGMENT_SCAN_SCHEMA = SCAN_SCHEMA + ", segment long"
 STATE_SCHEMA = "start_us long"
 
 
-def _scan(feed: str, rows: pd.DataFrame, start: int | None, delay_us: int) -> tuple[list[pd.DataFrame], int | None]:
+def _scan(feed: str, rows: pd.DataFrame, start: int | None, delay_us: int, carried_first: bool = False
+          ) -> tuple[list[pd.DataFrame], int | None]:
     """Tag a feed's rows (already in (ts, seq) order); returns output frames and the open start.
 
     Each window is found with one binary search over the visited times (the closing row is
     the first visited row more than ``delay_us`` after the start), so the Python loop runs
-    once per window and row tagging is vectorised.
+    once per window and row tagging is vectorised. With ``carried_first`` the first visited
+    row closes a window opened before these rows (start unknown here): it is tagged with a
+    null start, its close marker has a null start, and the new window starts at its time.
     """
     visited = rows[~(rows["is_message"].to_numpy(bool) & ~rows["valid"].to_numpy(bool))]
     if visited.empty:
         return [], start
     ts = visited["ts_us"].to_numpy(np.int64)
-    if start is None:
-        start = int(ts[0])
-    starts = np.empty(len(ts), dtype=np.int64)
-    closes_start, closes_end = [], []
+    starts = np.empty(len(ts), dtype=object if carried_first else np.int64)
+    closes_start: list = []
+    closes_end: list = []
     pos = 0
+    if carried_first:
+        starts[0] = None
+        closes_start.append(None)
+        closes_end.append(int(ts[0]))
+        start, pos = int(ts[0]), 1
+    elif start is None:
+        start = int(ts[0])
     while True:
-        j = int(np.searchsorted(ts, start + delay_us, side="right", sorter=None))
+        j = int(np.searchsorted(ts, start + delay_us, side="right"))
         j = max(j, pos)
         if j >= len(ts):
             break
@@ -81,37 +99,142 @@ def _scan_input(changes: DataFrame) -> DataFrame:
                           *_PAYLOAD)
 
 
-def _frame(parts: list[pd.DataFrame]) -> pd.DataFrame:
-    cols = [c.split()[0] for c in SCAN_SCHEMA.split(", ")]
-    df = pd.concat(parts, ignore_index=True)[cols] if len(parts) > 1 else parts[0][cols]
-    for c in ("window_start_us", "window_end_us", "seq", "ts_us"):
-        df[c] = df[c].astype("Int64")
-    return df
+def _frame(parts: list[pd.DataFrame], schema: str = SCAN_SCHEMA) -> pd.DataFrame:
+    fields = [c.split() for c in schema.split(", ")]
+    df = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+    out = {}
+    for name, kind in fields:
+        col = df[name] if name in df else pd.Series([None] * len(df), dtype=object)
+        if kind == "long":
+            out[name] = pd.array(col.astype(object).where(col.notna(), None).tolist(), dtype="Int64")
+        else:
+            out[name] = col.astype(object).where(col.notna(), None).reset_index(drop=True)
+    return pd.DataFrame(out)
 
 
-def scan_sorted_partitions(delay_us: int):
-    """``mapInPandas`` function over partitions sorted by (feed, ts, seq)."""
+def scan_segments(delay_us: int):
+    """``mapInPandas`` function over visited rows sorted by (feed, segment, ts, seq).
+
+    One pass over each Arrow batch's arrays: the Python loop runs once per segment and per
+    window, and the open start carries across batches of the same segment.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        feed, start = None, None
+        key, start = None, None
         for pdf in batches:
-            parts: list[pd.DataFrame] = []
-            # Split the Arrow batch at feed changes, carrying the open start across batches.
-            for key, part in pdf.groupby("feed", sort=False):
-                if key != feed:
-                    feed, start = key, None
-                out, start = _scan(feed, part, start, delay_us)
-                parts += out
-            if parts:
-                yield _frame(parts)
+            if pdf.empty:
+                continue
+            feed = pdf["feed"].to_numpy(object)
+            seg = pdf["segment"].to_numpy(np.int64)
+            ts = pdf["ts_us"].to_numpy(np.int64)
+            n = len(ts)
+            change = np.flatnonzero((feed[1:] != feed[:-1]) | (seg[1:] != seg[:-1])) + 1
+            bounds = np.concatenate(([0], change, [n]))
+            starts = np.empty(n, dtype=object)
+            closes: list[tuple] = []
+            opens: list[tuple] = []
+            for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                k = (feed[lo], int(seg[lo]))
+                pos = lo
+                if k != key:
+                    if key is not None and start is not None:
+                        opens.append((key, start))
+                    key = k
+                    start = int(ts[lo])
+                    if k[1] > 0:
+                        # After a silence the first row closes the window left open before it.
+                        starts[lo] = None
+                        closes.append((k, None, start))
+                        pos = lo + 1
+                while pos < hi:
+                    j = pos + int(np.searchsorted(ts[pos:hi], start + delay_us, side="right"))
+                    if j >= hi:
+                        break
+                    starts[pos:j + 1] = start
+                    closes.append((k, start, int(ts[j])))
+                    start, pos = int(ts[j]), j + 1
+                starts[pos:hi] = start
+            yield _frame(_batch_output(pdf, starts, closes, opens), SEGMENT_SCAN_SCHEMA)
+        if key is not None and start is not None:
+            yield _frame(_batch_output(None, None, [], [(key, start)]), SEGMENT_SCAN_SCHEMA)
     return run
 
 
-def elapsed_scan(changes: DataFrame, delay_us: int = 5_000_000, partitions: int | None = None) -> DataFrame:
-    """Tag rows with their window start and emit close markers (batch)."""
-    rows = _scan_input(changes)
+def _batch_output(pdf: pd.DataFrame | None, starts, closes: list[tuple], opens: list[tuple]) -> list[pd.DataFrame]:
+    parts = []
+    if pdf is not None:
+        valid = pdf["valid"].to_numpy(bool)
+        if valid.any():
+            v = pdf[valid]
+            parts.append(pd.DataFrame({"kind": "row", "feed": v["feed"].to_numpy(object),
+                                       "window_start_us": starts[valid], "seq": v["seq"].to_numpy(np.int64),
+                                       "ts_us": v["ts_us"].to_numpy(np.int64),
+                                       "server_url": v["server_url"].to_numpy(object),
+                                       "title": v["title"].to_numpy(object),
+                                       "language": v["language"].to_numpy(object),
+                                       "segment": v["segment"].to_numpy(np.int64)}))
+    if closes:
+        parts.append(pd.DataFrame({"kind": "close", "feed": [c[0][0] for c in closes],
+                                   "window_start_us": [c[1] for c in closes],
+                                   "window_end_us": [c[2] for c in closes],
+                                   "segment": [c[0][1] for c in closes]}))
+    if opens:
+        parts.append(pd.DataFrame({"kind": "open", "feed": [o[0][0] for o in opens],
+                                   "window_start_us": [o[1] for o in opens], "segment": [o[0][1] for o in opens]}))
+    return parts or [pd.DataFrame({"kind": []})]
+
+
+def segments(rows: DataFrame, delay_us: int) -> DataFrame:
+    """``feed, bucket, segment``: consecutive segment numbers per feed, split at silences > delay.
+
+    ``rows`` are the visited rows. Works on per-bucket summaries (one row per feed and
+    ``delay_us`` bucket), so only those summaries, never the rows, are ordered per feed.
+    """
+    buckets = rows.groupBy("feed", F.floor(F.col("ts_us") / F.lit(delay_us)).alias("bucket")).agg(
+        F.min("ts_us").alias("first_us"), F.max("ts_us").alias("last_us"))
+    order = Window.partitionBy("feed").orderBy("bucket")
+    gap = F.col("first_us") - F.lag("last_us").over(order) > F.lit(delay_us)
+    starts = buckets.withColumn("_new", F.coalesce(gap, F.lit(False)).cast("long"))
+    return starts.select("feed", "bucket", F.sum("_new").over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("segment"))
+
+
+def elapsed_scan(changes: DataFrame, delay_us: int = 5_000_000, partitions: int | None = None,
+                 materialize: bool = True) -> DataFrame:
+    """Tag rows with their window start and emit close markers (batch, segments in parallel).
+
+    With ``materialize`` (the default) the scan runs once, eagerly, into a table under the
+    session's state folder, and the returned frame reads that table.
+    """
+    spark = changes.sparkSession
+    visited = filter_computed(_scan_input(changes), ~(F.col("is_message") & ~F.col("valid")))
+    rows = visited.withColumn("bucket", F.floor(F.col("ts_us") / F.lit(delay_us)))
+    if materialize:
+        from eventide.sources.tables import new_run_dir
+        run = new_run_dir(spark, "elapsed_scan")
+        # Parsed once: both the silence search and the scan read these rows.
+        rows.write.parquet(f"{run}/visited")
+        rows = spark.read.parquet(f"{run}/visited")
+    seg = segments(rows, delay_us)
+    tagged = rows.join(seg, ["feed", "bucket"], "left").withColumn("segment", F.coalesce("segment", F.lit(0)))
     n = partitions or rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = rows.repartition(int(n), "feed").sortWithinPartitions("feed", "ts_us", "seq")
-    return ordered.mapInPandas(scan_sorted_partitions(delay_us), SCAN_SCHEMA)
+    ordered = tagged.drop("bucket").repartition(int(n), "feed", "segment") \
+        .sortWithinPartitions("feed", "segment", "ts_us", "seq")
+    scan = ordered.mapInPandas(scan_segments(delay_us), SEGMENT_SCAN_SCHEMA)
+    if materialize:
+        # The scan feeds several branches below; writing it once keeps Spark from re-running
+        # the sort and the Python scan for each, and cuts the lineage a lost executor replays.
+        scan.write.parquet(f"{run}/scan")
+        scan = spark.read.parquet(f"{run}/scan")
+    # Hand each segment's carried-over first row to the window the previous segment left open.
+    opens = scan.filter(F.col("kind") == "open").select(
+        "feed", (F.col("segment") + 1).alias("segment"), F.col("window_start_us").alias("_carried"))
+    cols = [c.split()[0] for c in SCAN_SCHEMA.split(", ")]
+    body = scan.filter(F.col("kind") != "open")
+    known = body.filter(F.col("window_start_us").isNotNull()).select(*cols)
+    # Only the first row of each later segment (and its close marker) waits for the fix-up.
+    carried = body.filter(F.col("window_start_us").isNull()).join(opens, ["feed", "segment"]) \
+        .withColumn("window_start_us", F.col("_carried")).select(*cols)
+    return known.unionByName(carried)
 
 
 def stateful_scan(delay_us: int):

@@ -35,6 +35,15 @@ def test_elapsed_windows(spark, bad, expected):
     assert got == expected
 
 
+def test_elapsed_windows_across_silences(spark):
+    # Silences longer than the delay split the feed into segments scanned separately; the
+    # first row after each silence closes the window the previous segment left open.
+    df = spark.createDataFrame(_feed([0, 2, 4, 20, 21, 30, 31]), SCHEMA)
+    got = sorted((r.s, r.e, r.n) for r in elapsed_flush_window(df).selectExpr(
+        "second(window_start) s", "second(window_end) e", "n").collect())
+    assert got == [(0, 20, 4), (20, 30, 2)]
+
+
 def test_elapsed_non_message_closes_without_joining(spark):
     rows = _feed([0, 2]) + [(9, "f", dt.datetime(2024, 1, 1, 0, 0, 9, tzinfo=UTC), "error", "")]
     got = [(r.n,) for r in elapsed_flush_window(spark.createDataFrame(rows, SCHEMA)).collect()]
