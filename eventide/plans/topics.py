@@ -139,3 +139,12 @@ FROM (SELECT key, arg_max({'v': value, 'ts': "timestamp", 'p': "partition", 'o':
       FROM topic_log WHERE topic = 'staff.updates' AND key IS NOT NULL GROUP BY key)
 WHERE last.v IS NOT NULL
 """
+
+MESSAGE_VALUE_SQL = """
+SELECT topic, "partition", "offset", try(decode(value)) AS value FROM topic_log
+"""
+
+SPLIT_FIELDS_SQL = """
+SELECT topic, "partition", "offset", string_split(try(decode(value)), ',') AS fields
+FROM topic_log WHERE topic = 'misc.raw'
+"""
