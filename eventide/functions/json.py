@@ -1,8 +1,8 @@
 """Strict JSON decoding and Python-compatible JSON encoding as Column expressions.
 
 Spark's JSON reader is lenient: it accepts an object followed by junk, and in its default
-configuration single-quoted strings. The feeds handled here must be judged the way a strict
-parser judges them, so every decode goes through one trick: the text is wrapped as
+configuration single-quoted strings. The feeds handled here must be read the way a strict
+parser reads them, so every decode goes through one trick: the text is wrapped as
 ``[<text>,<sentinel>]`` and parsed as an array. A text that is exactly one JSON value yields a
 two-element array whose second element is the sentinel; trailing junk either breaks the parse
 or closes the array early, leaving fewer elements. Everything stays inside Spark's JSON reader

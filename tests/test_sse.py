@@ -36,6 +36,7 @@ def test_parse_rules(spark):
 
 def test_capture_files_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="captures-")
+    # Made-up capture files written for the test.
     frames = {"a.sse": ["event: message\ndata: 1", "data: 2\ndata: 3\nid: 9", ": c\ndata: 4"],
               "b.sse": ["data: x"] * 3}
     for name, items in frames.items():

@@ -19,6 +19,7 @@ from eventide.streaming.elapsed import elapsed_flush_window
 
 UTC = dt.timezone.utc
 SCHEMA = "seq long, feed string, ts timestamp, event string, data string"
+# A made-up valid change record, repeated at chosen seconds.
 GOOD = json.dumps({"server_url": "https://www.wikidata.org", "server_name": "www.wikidata.org", "title": "Q"})
 
 

@@ -112,6 +112,7 @@ def test_latest_per_key_and_deletes(spark):
 
 
 def test_split_fields_examples(spark):
+    # Made-up sensor lines: empty, only separators, a quoted comma, a plain value, a delete marker.
     rows = [_msg(i, v, topic="misc.raw") for i, v in enumerate(["", ",,", 'a,"b,c",d', "x", None])]
     got = [r.fields for r in ops.split_payload(spark.createDataFrame(rows, LOG)).orderBy("offset").collect()]
     assert got == [[""], ["", "", ""], ["a", '"b', 'c"', "d"], ["x"], None]
