@@ -29,10 +29,15 @@ def spread(df: DataFrame) -> DataFrame:
     only the planned split count, not the data. The round-robin split is deterministic on
     retry because Spark sorts each input partition before distributing it.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
         return df
-    return df.repartition(cores)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (such as Spark Connect) keep the input as it is.
+        return df
+    return df if splits >= cores else df.repartition(cores)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
