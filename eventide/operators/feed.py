@@ -170,9 +170,15 @@ def title_concat(events: DataFrame, by: Sequence[str] = ("feed",)) -> DataFrame:
 _SEQ_BLOCK = 4096
 
 
-def tumbling_window(events: DataFrame, duration: str = "5 seconds", ts: str = "ts") -> DataFrame:
-    """Rows per epoch-aligned, non-overlapping window."""
-    out = events.groupBy(F.window(F.col(ts), duration).alias("w")).agg(F.count(F.lit(1)).alias("n"))
+def tumbling_window(events: DataFrame, duration: str = "5 seconds", ts: str = "ts",
+                    watermark: str | None = None) -> DataFrame:
+    """Rows per epoch-aligned, non-overlapping window.
+
+    With ``watermark`` (for streams) a window is emitted once the watermark passes its end and
+    rows later than the watermark are dropped.
+    """
+    rows = events.withWatermark(ts, watermark) if watermark else events
+    out = rows.groupBy(F.window(F.col(ts), duration).alias("w")).agg(F.count(F.lit(1)).alias("n"))
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n")
 
 

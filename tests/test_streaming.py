@@ -129,3 +129,18 @@ def test_employee_ingest_quarantine_keeps_untouched_rows(spark, sf01):
 def test_employee_ingest_fails_on_malformed(spark, sf001):
     with pytest.raises(Exception, match="malformed employee message"):
         streams.run_employee_ingest(spark, sf001).collect()
+
+
+def test_tumbling_window_stream_equals_batch(spark, sf01):
+    from eventide.operators.feed import tumbling_window
+    from eventide.sources.tables import read_table_stream
+    from eventide.streaming.runs import micro_batch_run, run_to_end
+    run = new_run_dir(spark, "test_tumbling")
+    counts = tumbling_window(read_table_stream(spark, sf01, "feed_events"), watermark="10 minutes")
+    writer = counts.writeStream.outputMode("complete").foreachBatch(lambda b, i: keyed.write_batch(b, run + "/t", i))
+    run_to_end(micro_batch_run(writer, run + "/checkpoint", available_now=True))
+    streamed = keyed.read_batches(spark, run + "/t").orderBy(F.col("batch_id").desc())
+    last = streamed.agg(F.max("batch_id")).first()[0]
+    got = streamed.filter(F.col("batch_id") == last).drop("batch_id")
+    batch = dashboard.run_tumbling_window(spark, sf01)
+    assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
