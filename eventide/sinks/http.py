@@ -35,10 +35,16 @@ def urllib_sender(url: str, headers: dict[str, str] | None = None) -> Sender:
 
 
 class RecordingSender:
-    """Records each request as a JSON line in a new file under ``folder`` (one file per task run)."""
+    """Records each request as a JSON line in a new file under ``folder`` (one file per task run).
+
+    A stand-in receiver for tests and offline runs. Executors write with plain file I/O, so
+    ``folder`` must be a local path or a mount every executor shares (``file:`` URIs accepted).
+    """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        if "://" in folder and not folder.startswith("file:"):
+            raise ValueError(f"recording folder must be a shared file-system mount, not {folder!r}")
+        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
 
     def open(self) -> "_RecordingSend":
         os.makedirs(self.folder, exist_ok=True)

@@ -75,9 +75,12 @@ class DashboardStream:
         return last.filter(F.col("_valid") > 0).select(*feed_ops.DASHBOARD_COLUMNS)
 
     def _post(self, spark: SparkSession, closed: DataFrame, batch_id: int) -> None:
+        # The closed windows are written once, as this batch's entry of the posted log, and
+        # posted from there, so the selection is not computed twice.
+        keyed.write_batch(closed, self.posted, batch_id)
         if self.sender is not None:
-            http_post_sink(snapshot_requests(closed), "idempotency_key", "body", self.sender, self.timeout)
-        keyed.write_batch(closed.select("window_start"), self.posted, batch_id)
+            posted = spark.read.parquet(keyed.batch_path(self.posted, batch_id))
+            http_post_sink(snapshot_requests(posted), "idempotency_key", "body", self.sender, self.timeout)
 
     def _progress_before(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
         if not keyed.table_exists(spark, self.progress):
