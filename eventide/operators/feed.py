@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.json import is_json_value, json_object_strings
+from eventide.operators.rows import filter_computed
 from eventide.functions.text import LANGUAGE_NAMES, PROJECTS, host_prefix, language_name, utc_date
 
 CHANGE_FIELDS = ("server_url", "server_name", "title")
@@ -66,7 +67,7 @@ def with_changes(df: DataFrame, kind: str = "message", data: str = "data", event
 
 def valid_changes(df: DataFrame, kind: str = "message") -> DataFrame:
     """Only the valid changes of a feed, with the columns of :func:`with_changes`."""
-    return with_changes(df, kind).filter(F.col("valid"))
+    return filter_computed(with_changes(filter_event_type(df, kind), kind), F.col("valid"))
 
 
 def project_count_columns(valid: Column | None = None, url: str = "server_url") -> list[Column]:

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.json import is_json_value, json_string_literal
+from eventide.functions.json import json_string_literal
 from eventide.functions.snapshot import snapshot_document
-from eventide.functions.text import PROJECTS, host_prefix, language_name, run_timestamp, utc_text
+from eventide.functions.text import PROJECTS, host_prefix, language_name, run_timestamp
 from eventide.operators import feed as ops
 from eventide.operators.rows import filter_computed
 from eventide.sources.tables import read_table

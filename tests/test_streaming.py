@@ -10,7 +10,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators import feed as ops
 from eventide.plans import dashboard, streams
 from eventide.sinks import keyed
 from eventide.sinks.http import RecordingSender, http_post_sink, read_recorded
@@ -69,9 +68,10 @@ def test_dashboard_stream_equals_batch(spark, sf01):
 
 def test_relay_values_decode_to_data(spark, sf001):
     relay = streams.run_feed_relay(spark, sf001)
-    events = {r.seq: r.data for r in spark.read.parquet(f"{sf001}/feed_events.parquet").collect()}
+    feed = spark.read.parquet(f"{sf001}/feed_events.parquet")
+    events = {r.seq: r.data for r in feed.collect()}
     rows = relay.collect()
-    assert len(rows) == len(events) + (spark.read.parquet(f"{sf001}/feed_events.parquet").count() - len(events))
+    assert len(rows) == feed.count()
     for r in rows:
         assert json.loads(bytes(r.value).decode()) == events[r.seq] and r.key is None and r.topic == "wiki.relay"
 
@@ -104,14 +104,13 @@ def test_observer_fails_on_bad_message(spark, sf001):
 
 def test_http_sink_counts_failures_and_keeps_going(spark):
     df = spark.createDataFrame([("k1", "{}"), ("k2", "{}"), ("k3", "{}")], "idempotency_key string, body string")
-    calls = []
 
     def flaky(key, body, timeout):
         if key == "k2":
             raise OSError("connection refused")
         return 500 if key == "k3" else 200
     acc = http_post_sink(df.coalesce(1), "idempotency_key", "body", flaky)
-    assert acc.value == 2 and calls == []
+    assert acc.value == 2
     folder = tempfile.mkdtemp(prefix="requests-")
     http_post_sink(df, "idempotency_key", "body", RecordingSender(folder))
     http_post_sink(df, "idempotency_key", "body", RecordingSender(folder))
