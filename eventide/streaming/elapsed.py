@@ -12,12 +12,13 @@ each closing row emits a ``close`` marker with the window's end. Counting and ti
 concatenation are then ordinary Spark aggregations joined on (feed, window start), and rows
 of a window that never closed drop out of the join.
 
-In batch, a feed is cut into segments that can be scanned independently: after a silence
-longer than ``delay`` the next row always closes the open window, whatever its start, so the
-chain of windows restarts there. Silences are found on per-bucket summaries (buckets of
-``delay``, so no silence hides inside one), each segment is scanned by its own task with O(1)
-state, and a one-row-per-segment fix-up hands a segment's first row to the window left open
-by the previous segment. Only a feed with no silence at all stays one sequential scan. In a
+In batch, a feed is cut into time blocks that are scanned in parallel, so no task holds more
+than one block of a feed however hot the feed is. Which window is open when the scan enters a
+block depends on earlier blocks, but only through the block's first closing row, and that row
+lies within ``delay`` of the block start (or is the first row after that). So each block first
+computes, for every such candidate, where its chain of windows ends (all candidates advance
+together, one vectorised binary search per window); a per-feed pass over these small block
+summaries then finds every block's true entry, and a second parallel pass tags the rows. In a
 stream, the open start survives across micro-batches in the state store.
 """
 
@@ -27,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -38,39 +39,27 @@ from eventide.operators.rows import filter_computed
 _PAYLOAD = ("server_url", "title", "language")
 SCAN_SCHEMA = ("kind string, feed string, window_start_us long, window_end_us long, seq long, ts_us long, "
                "server_url string, title string, language string")
-# Batch scans also report their segment, and a segment's open start at its end ("open" rows).
-SEGMENT_SCAN_SCHEMA = SCAN_SCHEMA + ", segment long"
 STATE_SCHEMA = "start_us long"
 
 
-def _scan(feed: str, rows: pd.DataFrame, start: int | None, delay_us: int, carried_first: bool = False
-          ) -> tuple[list[pd.DataFrame], int | None]:
+def _scan(feed: str, rows: pd.DataFrame, start: int | None, delay_us: int) -> tuple[list[pd.DataFrame], int | None]:
     """Tag a feed's rows (already in (ts, seq) order); returns output frames and the open start.
 
     Each window is found with one binary search over the visited times (the closing row is
     the first visited row more than ``delay_us`` after the start), so the Python loop runs
-    once per window and row tagging is vectorised. With ``carried_first`` the first visited
-    row closes a window opened before these rows (start unknown here): it is tagged with a
-    null start, its close marker has a null start, and the new window starts at its time.
+    once per window and row tagging is vectorised.
     """
     visited = rows[~(rows["is_message"].to_numpy(bool) & ~rows["valid"].to_numpy(bool))]
     if visited.empty:
         return [], start
     ts = visited["ts_us"].to_numpy(np.int64)
-    starts = np.empty(len(ts), dtype=object if carried_first else np.int64)
-    closes_start: list = []
-    closes_end: list = []
-    pos = 0
-    if carried_first:
-        starts[0] = None
-        closes_start.append(None)
-        closes_end.append(int(ts[0]))
-        start, pos = int(ts[0]), 1
-    elif start is None:
+    if start is None:
         start = int(ts[0])
-    while True:
-        j = int(np.searchsorted(ts, start + delay_us, side="right"))
-        j = max(j, pos)
+    starts = np.empty(len(ts), dtype=np.int64)
+    closes_start, closes_end = [], []
+    pos = 0
+    while pos < len(ts):
+        j = pos + int(np.searchsorted(ts[pos:], start + delay_us, side="right"))
         if j >= len(ts):
             break
         starts[pos:j + 1] = start
@@ -83,14 +72,12 @@ def _scan(feed: str, rows: pd.DataFrame, start: int | None, delay_us: int, carri
     if valid.any():
         v = visited[valid]
         out.append(pd.DataFrame({"kind": "row", "feed": feed, "window_start_us": starts[valid],
-                                 "window_end_us": None, "seq": v["seq"].to_numpy(np.int64),
-                                 "ts_us": v["ts_us"].to_numpy(np.int64), "server_url": v["server_url"].to_numpy(),
-                                 "title": v["title"].to_numpy(), "language": v["language"].to_numpy()}))
+                                 "seq": v["seq"].to_numpy(np.int64), "ts_us": v["ts_us"].to_numpy(np.int64),
+                                 "server_url": v["server_url"].to_numpy(), "title": v["title"].to_numpy(),
+                                 "language": v["language"].to_numpy()}))
     if closes_start:
-        n = len(closes_start)
         out.append(pd.DataFrame({"kind": "close", "feed": feed, "window_start_us": closes_start,
-                                 "window_end_us": closes_end, "seq": [None] * n, "ts_us": [None] * n,
-                                 "server_url": [None] * n, "title": [None] * n, "language": [None] * n}))
+                                 "window_end_us": closes_end}))
     return out, start
 
 
@@ -112,129 +99,199 @@ def _frame(parts: list[pd.DataFrame], schema: str = SCAN_SCHEMA) -> pd.DataFrame
     return pd.DataFrame(out)
 
 
-def scan_segments(delay_us: int):
-    """``mapInPandas`` function over visited rows sorted by (feed, segment, ts, seq).
+# Length of the blocks a feed is cut into for the parallel batch scan.
+BLOCK_US = 3600 * 1_000_000
+
+
+def _groups(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[tuple[tuple, dict]]:
+    """Whole (feed, block) groups of rows sorted by (feed, block, ...), as numpy arrays.
 
-    One pass over each Arrow batch's arrays: the Python loop runs once per segment and per
-    window, and the open start carries across batches of the same segment.
+    A group may span Arrow batches; its arrays are gathered until the key changes. One block
+    of one feed is the most any task holds.
+    """
+    key, parts = None, []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        feed = pdf["feed"].to_numpy(object)
+        block = pdf["block"].to_numpy(np.int64)
+        change = np.flatnonzero((feed[1:] != feed[:-1]) | (block[1:] != block[:-1])) + 1
+        bounds = np.concatenate(([0], change, [len(pdf)])).tolist()
+        arrays = {c: pdf[c].to_numpy() for c in columns}
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            k = (feed[lo], int(block[lo]))
+            if k != key:
+                if key is not None:
+                    yield key, {c: np.concatenate([p[c] for p in parts]) for c in columns}
+                key, parts = k, []
+            parts.append({c: a[lo:hi] for c, a in arrays.items()})
+    if key is not None:
+        yield key, {c: np.concatenate([p[c] for p in parts]) for c in columns}
+
+
+BLOCK_SUMMARY_SCHEMA = "feed string, block long, run_end array<long>, run_out array<long>"
+
+
+def block_candidates(delay_us: int, block_us: int):
+    """``mapInPandas``: per (feed, block), the window start open at the block's end, per entry.
+
+    A candidate is a row that can be the block's first close: a row within ``delay_us`` of
+    the block start, or the first row after that. From each candidate the chain of windows is
+    followed to the block's end (all candidates advance together, one vectorised binary
+    search per window). Later candidates never end earlier, so the results form runs; each run
+    is kept as (time of its last candidate, result).
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, start = None, None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            feed = pdf["feed"].to_numpy(object)
-            seg = pdf["segment"].to_numpy(np.int64)
-            ts = pdf["ts_us"].to_numpy(np.int64)
+        out_rows: list[tuple] = []
+        for (feed, block), g in _groups(batches, ["ts_us"]):
+            ts = g["ts_us"].astype(np.int64)
             n = len(ts)
-            change = np.flatnonzero((feed[1:] != feed[:-1]) | (seg[1:] != seg[:-1])) + 1
-            bounds = np.concatenate(([0], change, [n]))
-            starts = np.empty(n, dtype=object)
-            closes: list[tuple] = []
-            opens: list[tuple] = []
-            for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                k = (feed[lo], int(seg[lo]))
-                pos = lo
-                if k != key:
-                    if key is not None and start is not None:
-                        opens.append((key, start))
-                    key = k
-                    start = int(ts[lo])
-                    if k[1] > 0:
-                        # After a silence the first row closes the window left open before it.
-                        starts[lo] = None
-                        closes.append((k, None, start))
-                        pos = lo + 1
-                while pos < hi:
-                    j = pos + int(np.searchsorted(ts[pos:hi], start + delay_us, side="right"))
-                    if j >= hi:
-                        break
-                    starts[pos:j + 1] = start
-                    closes.append((k, start, int(ts[j])))
-                    start, pos = int(ts[j]), j + 1
-                starts[pos:hi] = start
-            yield _frame(_batch_output(pdf, starts, closes, opens), SEGMENT_SCAN_SCHEMA)
-        if key is not None and start is not None:
-            yield _frame(_batch_output(None, None, [], [(key, start)]), SEGMENT_SCAN_SCHEMA)
+            last = min(int(np.searchsorted(ts, block * block_us + delay_us, side="left")), n - 1)
+            pos = np.arange(last + 1)
+            while True:
+                nxt = np.searchsorted(ts, ts[pos] + delay_us, side="right")
+                moving = nxt < n
+                if not moving.any():
+                    break
+                pos = np.where(moving, nxt, pos)
+            out = ts[pos]
+            run_end = np.concatenate((out[1:] != out[:-1], [True]))
+            out_rows.append((feed, block, ts[:last + 1][run_end].tolist(), out[run_end].tolist()))
+            if len(out_rows) >= _FLUSH_GROUPS:
+                yield _summaries(out_rows)
+                out_rows = []
+        if out_rows:
+            yield _summaries(out_rows)
     return run
 
 
-def _batch_output(pdf: pd.DataFrame | None, starts, closes: list[tuple], opens: list[tuple]) -> list[pd.DataFrame]:
-    parts = []
-    if pdf is not None:
-        valid = pdf["valid"].to_numpy(bool)
-        if valid.any():
-            v = pdf[valid]
-            parts.append(pd.DataFrame({"kind": "row", "feed": v["feed"].to_numpy(object),
-                                       "window_start_us": starts[valid], "seq": v["seq"].to_numpy(np.int64),
-                                       "ts_us": v["ts_us"].to_numpy(np.int64),
-                                       "server_url": v["server_url"].to_numpy(object),
-                                       "title": v["title"].to_numpy(object),
-                                       "language": v["language"].to_numpy(object),
-                                       "segment": v["segment"].to_numpy(np.int64)}))
-    if closes:
-        parts.append(pd.DataFrame({"kind": "close", "feed": [c[0][0] for c in closes],
-                                   "window_start_us": [c[1] for c in closes],
-                                   "window_end_us": [c[2] for c in closes],
-                                   "segment": [c[0][1] for c in closes]}))
-    if opens:
-        parts.append(pd.DataFrame({"kind": "open", "feed": [o[0][0] for o in opens],
-                                   "window_start_us": [o[1] for o in opens], "segment": [o[0][1] for o in opens]}))
-    return parts or [pd.DataFrame({"kind": []})]
-
-
-def segments(rows: DataFrame, delay_us: int) -> DataFrame:
-    """``feed, bucket, segment``: consecutive segment numbers per feed, split at silences > delay.
-
-    ``rows`` are the visited rows. Works on per-bucket summaries (one row per feed and
-    ``delay_us`` bucket), so only those summaries, never the rows, are ordered per feed.
+# Groups whose results are gathered into one output frame (one Arrow batch) at a time.
+_FLUSH_GROUPS = 1024
+
+
+def _summaries(rows: list[tuple]) -> pd.DataFrame:
+    return pd.DataFrame(rows, columns=["feed", "block", "run_end", "run_out"])
+
+
+def block_entries(delay_us: int):
+    """``applyInPandas`` per feed over its block summaries: the start open when each block begins.
+
+    ``entry_us`` is null for the feed's first block, whose first row starts the first window.
+    Only one small summary row per block of the feed is held.
     """
-    buckets = rows.groupBy("feed", F.floor(F.col("ts_us") / F.lit(delay_us)).alias("bucket")).agg(
-        F.min("ts_us").alias("first_us"), F.max("ts_us").alias("last_us"))
-    order = Window.partitionBy("feed").orderBy("bucket")
-    gap = F.col("first_us") - F.lag("last_us").over(order) > F.lit(delay_us)
-    starts = buckets.withColumn("_new", F.coalesce(gap, F.lit(False)).cast("long"))
-    return starts.select("feed", "bucket", F.sum("_new").over(
-        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("segment"))
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("block")
+        entries, start = [], None
+        for run_end, run_out in zip(pdf["run_end"], pdf["run_out"]):
+            run_end = np.asarray(run_end, dtype=np.int64)
+            entries.append(start)
+            if start is None:
+                start = int(run_out[0])
+                continue
+            # The block's first close is the first row more than delay after the open start.
+            i = int(np.searchsorted(run_end, start + delay_us, side="right"))
+            if i < len(run_end):
+                start = int(run_out[i])
+        return pd.DataFrame({"feed": pdf["feed"].to_numpy(object), "block": pdf["block"].to_numpy(np.int64),
+                             "entry_us": pd.array(entries, dtype="Int64")})
+    return run
+
+
+def scan_blocks(delay_us: int):
+    """``mapInPandas`` over rows sorted by (feed, block, ts, seq), each block with its entry start."""
+    cols = ["ts_us", "seq", "valid", "server_url", "title", "language", "entry_us"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = _ScanOutput()
+        for (feed, block), g in _groups(batches, cols):
+            ts = g["ts_us"].astype(np.int64)
+            n = len(ts)
+            entry = g["entry_us"][0]
+            starts = np.empty(n, dtype=np.int64)
+            start = int(ts[0]) if entry is None or entry is pd.NA or entry != entry else int(entry)
+            pos = 0
+            while pos < n:
+                j = pos + int(np.searchsorted(ts[pos:], start + delay_us, side="right"))
+                if j >= n:
+                    break
+                starts[pos:j + 1] = start
+                acc.close(feed, start, int(ts[j]))
+                start, pos = int(ts[j]), j + 1
+            starts[pos:] = start
+            valid = g["valid"].astype(bool)
+            acc.rows(feed, starts[valid], g["seq"][valid], ts[valid], g["server_url"][valid], g["title"][valid],
+                     g["language"][valid])
+            if acc.groups >= _FLUSH_GROUPS:
+                yield acc.frame()
+                acc = _ScanOutput()
+        if acc.groups:
+            yield acc.frame()
+    return run
+
+
+class _ScanOutput:
+    """Scan results of many groups, gathered as column arrays and turned into one frame."""
+
+    def __init__(self):
+        self.groups = 0
+        self.cols: dict[str, list] = {c: [] for c in ("feed", "start", "seq", "ts", "url", "title", "lang")}
+        self.closes: list[tuple] = []
+
+    def rows(self, feed, starts, seq, ts, url, title, lang) -> None:
+        self.groups += 1
+        if len(starts):
+            for name, values in (("start", starts), ("seq", seq), ("ts", ts), ("url", url), ("title", title),
+                                 ("lang", lang)):
+                self.cols[name].append(np.asarray(values))
+            self.cols["feed"].append(np.full(len(starts), feed, dtype=object))
+
+    def close(self, feed, start: int, end: int) -> None:
+        self.closes.append((feed, start, end))
+
+    def frame(self) -> pd.DataFrame:
+        parts = []
+        if self.cols["start"]:
+            c = {k: np.concatenate(v) for k, v in self.cols.items()}
+            parts.append(pd.DataFrame({"kind": "row", "feed": c["feed"], "window_start_us": c["start"],
+                                       "seq": c["seq"], "ts_us": c["ts"], "server_url": c["url"],
+                                       "title": c["title"], "language": c["lang"]}))
+        if self.closes:
+            parts.append(pd.DataFrame({"kind": "close", "feed": [x[0] for x in self.closes],
+                                       "window_start_us": [x[1] for x in self.closes],
+                                       "window_end_us": [x[2] for x in self.closes]}))
+        return _frame(parts or [pd.DataFrame({"kind": []})])
 
 
 def elapsed_scan(changes: DataFrame, delay_us: int = 5_000_000, partitions: int | None = None,
-                 materialize: bool = True) -> DataFrame:
-    """Tag rows with their window start and emit close markers (batch, segments in parallel).
+                 materialize: bool = True, block_us: int = BLOCK_US) -> DataFrame:
+    """Tag rows with their window start and emit close markers (batch, blocks in parallel).
 
-    With ``materialize`` (the default) the scan runs once, eagerly, into a table under the
-    session's state folder, and the returned frame reads that table.
+    With ``materialize`` (the default) the visited rows and the scan are each written once,
+    eagerly, under the session's state folder, so neither the JSON parse nor the Python scan
+    runs again for each branch that reads them.
     """
     spark = changes.sparkSession
     visited = filter_computed(_scan_input(changes), ~(F.col("is_message") & ~F.col("valid")))
-    rows = visited.withColumn("bucket", F.floor(F.col("ts_us") / F.lit(delay_us)))
+    rows = visited.withColumn("block", F.floor(F.col("ts_us") / F.lit(block_us)))
+    run = None
     if materialize:
         from eventide.sources.tables import new_run_dir
         run = new_run_dir(spark, "elapsed_scan")
-        # Parsed once: both the silence search and the scan read these rows.
         rows.write.parquet(f"{run}/visited")
         rows = spark.read.parquet(f"{run}/visited")
-    seg = segments(rows, delay_us)
-    tagged = rows.join(seg, ["feed", "bucket"], "left").withColumn("segment", F.coalesce("segment", F.lit(0)))
-    n = partitions or rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = tagged.drop("bucket").repartition(int(n), "feed", "segment") \
-        .sortWithinPartitions("feed", "segment", "ts_us", "seq")
-    scan = ordered.mapInPandas(scan_segments(delay_us), SEGMENT_SCAN_SCHEMA)
+    n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    times = rows.select("feed", "block", "ts_us").repartition(n, "feed", "block") \
+        .sortWithinPartitions("feed", "block", "ts_us")
+    summaries = times.mapInPandas(block_candidates(delay_us, block_us), BLOCK_SUMMARY_SCHEMA)
+    entries = summaries.groupBy("feed").applyInPandas(block_entries(delay_us),
+                                                      "feed string, block long, entry_us long")
+    tagged = rows.join(entries, ["feed", "block"]).repartition(n, "feed", "block") \
+        .sortWithinPartitions("feed", "block", "ts_us", "seq")
+    scan = tagged.mapInPandas(scan_blocks(delay_us), SCAN_SCHEMA)
     if materialize:
-        # The scan feeds several branches below; writing it once keeps Spark from re-running
-        # the sort and the Python scan for each, and cuts the lineage a lost executor replays.
         scan.write.parquet(f"{run}/scan")
         scan = spark.read.parquet(f"{run}/scan")
-    # Hand each segment's carried-over first row to the window the previous segment left open.
-    opens = scan.filter(F.col("kind") == "open").select(
-        "feed", (F.col("segment") + 1).alias("segment"), F.col("window_start_us").alias("_carried"))
-    cols = [c.split()[0] for c in SCAN_SCHEMA.split(", ")]
-    body = scan.filter(F.col("kind") != "open")
-    known = body.filter(F.col("window_start_us").isNotNull()).select(*cols)
-    # Only the first row of each later segment (and its close marker) waits for the fix-up.
-    carried = body.filter(F.col("window_start_us").isNull()).join(opens, ["feed", "segment"]) \
-        .withColumn("window_start_us", F.col("_carried")).select(*cols)
-    return known.unionByName(carried)
+    return scan
 
 
 def stateful_scan(delay_us: int):

@@ -143,3 +143,44 @@ def test_tumbling_window_stream_equals_batch(spark, sf01):
     got = streamed.filter(F.col("batch_id") == last).drop("batch_id")
     batch = dashboard.run_tumbling_window(spark, sf01)
     assert got.count() == batch.count() and got.exceptAll(batch).count() == 0
+
+
+@pytest.mark.parametrize("block_s,seed", [(3, 1), (7, 2), (11, 3), (60, 4)])
+def test_elapsed_blocks_dense_feeds(spark, block_s, seed):
+    # Made-up dense feeds (several rows per second, some malformed or non-message rows),
+    # scanned with blocks both shorter and longer than the delay, against the sequential rule.
+    import random
+
+    from eventide.operators.feed import with_changes
+    from eventide.streaming.elapsed import elapsed_scan, windows_from_scan
+    rnd = random.Random(seed)
+    rows, seq = [], 0
+    for feed in ("a", "b"):
+        t = 0.0
+        for _ in range(300):
+            t += rnd.choice([0.05, 0.3, 0.7, 1.2, 2.5, 6.0])
+            kind = rnd.random()
+            event, data = ("message", GOOD) if kind < 0.75 else ("message", "{") if kind < 0.9 else ("error", "")
+            rows.append((seq, feed, dt.datetime(2024, 1, 1, tzinfo=UTC) + dt.timedelta(seconds=round(t, 3)),
+                         event, data))
+            seq += 1
+    expected = []
+    for feed in ("a", "b"):
+        start, n = None, 0
+        for r in sorted((r for r in rows if r[1] == feed), key=lambda r: (r[2], r[0])):
+            if r[3] == "message" and r[4] != GOOD:
+                continue
+            d = r[2] - dt.datetime(2024, 1, 1, tzinfo=UTC)
+            us = (d.days * 86400 + d.seconds) * 1_000_000 + d.microseconds
+            if start is None:
+                start = us
+            n += r[4] == GOOD
+            if us - start > 5_000_000:
+                expected.append((feed, start, us, n))
+                start, n = us, 0
+    df = spark.createDataFrame(rows, SCHEMA)
+    scan = elapsed_scan(with_changes(df), 5_000_000, block_us=block_s * 1_000_000)
+    epoch = int(dt.datetime(2024, 1, 1, tzinfo=UTC).timestamp() * 1e6)
+    got = sorted((r.feed, r.s - epoch, r.e - epoch, r.n) for r in windows_from_scan(scan).selectExpr(
+        "feed", "unix_micros(window_start) s", "unix_micros(window_end) e", "n").collect())
+    assert got == sorted(expected)
