@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -96,9 +97,30 @@ def random_token(id_cols: Sequence[Column | str], length: int = 10, seed: int =
     return F.array_join(letters, "")
 
 
-# Python's str.isprintable() is false for the Unicode categories "Other" and "Separator",
-# except for the ASCII space.
-_NON_PRINTABLE = "[\\p{C}\\p{Z}&&[^ ]]"
+# The JVM's own test for characters Python's str.isprintable() may reject: Unicode "Other" and
+# "Separator" except the space. The JVM's Unicode tables can be older than Python's, so this is
+# a fast pre-check; :func:`non_printable_class` decides.
+_JVM_NON_PRINTABLE = "[\\p{C}\\p{Z}&&[^ ]]"
+
+
+@functools.lru_cache(maxsize=1)
+def non_printable_class() -> str:
+    """A Java regex character class of the code points Python's ``str.isprintable()`` rejects.
+
+    Built from the running Python's own Unicode tables (categories "Other" and "Separator",
+    except the space), so code points assigned in newer Unicode versions than the JVM knows
+    are judged as Python judges them. Surrogates never occur in Spark strings and are left out.
+    """
+    ranges: list[tuple[int, int]] = []
+    for cp in range(0x110000):
+        if 0xD800 <= cp <= 0xDFFF or chr(cp).isprintable():
+            continue
+        if ranges and ranges[-1][1] == cp - 1:
+            ranges[-1] = (ranges[-1][0], cp)
+        else:
+            ranges.append((cp, cp))
+    body = "".join(f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges)
+    return f"[{body}]"
 
 
 def python_str_repr(text: Column | str) -> Column:
@@ -109,6 +131,7 @@ def python_str_repr(text: Column | str) -> Column:
     \\xhh, \\uhhhh or \\Uhhhhhhhh; printable non-ASCII kept.
     """
     s = _col(text)
+    non_printable = non_printable_class()
     use_double = s.contains("'") & ~s.contains('"')
     quote = F.when(use_double, F.lit('"')).otherwise(F.lit("'"))
     escaped_bs = F.replace(s, F.lit("\\"), F.lit("\\\\"))
@@ -122,14 +145,14 @@ def python_str_repr(text: Column | str) -> Column:
                 .when(ch == "\t", F.lit("\\t"))
                 .when(ch == "\n", F.lit("\\n"))
                 .when(ch == "\r", F.lit("\\r"))
-                .when(ch.rlike(_NON_PRINTABLE),
+                .when(ch.rlike(_JVM_NON_PRINTABLE) & ch.rlike(non_printable),
                       F.when(cp < 0x100, F.concat(F.lit("\\x"), F.lpad(hexs, 2, "0")))
                       .when(cp < 0x10000, F.concat(F.lit("\\u"), F.lpad(hexs, 4, "0")))
                       .otherwise(F.concat(F.lit("\\U"), F.lpad(hexs, 8, "0"))))
                 .otherwise(ch))
 
     body_slow = F.array_join(F.transform(F.split(s, ""), one), "")
-    body = F.when(s.rlike(_NON_PRINTABLE), body_slow).otherwise(body_fast)
+    body = F.when(s.rlike(_JVM_NON_PRINTABLE), body_slow).otherwise(body_fast)
     return F.when(s.isNull(), F.lit("None")).otherwise(F.concat(quote, body, quote))
 
 
