@@ -26,14 +26,13 @@ from eventide.sinks.http import RecordingSender, Sender, http_post_sink
 
 def dashboard_updates(events: DataFrame, watermark: str = "10 minutes", duration: str = "5 seconds") -> DataFrame:
     """The streaming aggregate: per window, the snapshot columns and its latest event time."""
-    changes = feed_ops.with_changes(feed_ops.filter_event_type(events)) \
-        .select("ts", "seq", "server_url", "title", "language", "wiki", "valid")
+    changes = feed_ops.with_changes(events).select("ts", "seq", "server_url", "title", "language", "wiki", "valid")
     aggs = [*feed_ops.project_count_columns(F.col("valid")), feed_ops.dense_language_map().alias("languages"),
             feed_ops.title_string([F.col("seq")]).alias("wordcloud"), F.count_if("valid").alias("_valid"),
-            F.max(F.unix_micros("ts")).alias("max_ts_us")]
+            F.count(F.lit(1)).alias("_rows"), F.max(F.unix_micros("ts")).alias("max_ts_us")]
     agg = changes.withWatermark("ts", watermark).groupBy(F.window("ts", duration).alias("w")).agg(*aggs)
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      *PROJECTS, "languages", "wordcloud", "_valid", "max_ts_us")
+                      *PROJECTS, "languages", "wordcloud", "_valid", "_rows", "max_ts_us")
 
 
 def snapshot_requests(windows: DataFrame) -> DataFrame:
@@ -90,22 +89,25 @@ class DashboardStream:
         return row[0], row[1]
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` body: store changed windows, then post the windows that just closed."""
+        """``foreachBatch`` body: store changed windows, then post the windows that are final.
+
+        Spark drops late rows by the watermark of the batch before the current one, so a window
+        is final once its end is at or below the previous batch's high-water mark less the
+        delay; the current batch's mark is recorded for the next batch.
+        """
         spark = batch.sparkSession
         keyed.write_batch(batch, self.windows, batch_id)
         batch_high = spark.read.parquet(keyed.batch_path(self.windows, batch_id)) \
             .agg(F.max("max_ts_us")).first()[0]
-        if batch_high is None:
-            return
         prev_high, prev_closed = self._progress_before(spark, batch_id)
-        high = batch_high if prev_high is None else max(batch_high, prev_high)
-        closed_us = high - self.delay_us
-        if prev_closed is None or closed_us > prev_closed:
+        closed_us = prev_closed
+        if prev_high is not None and (prev_closed is None or prev_high - self.delay_us > prev_closed):
+            closed_us = prev_high - self.delay_us
             self._post(spark, self._closed_between(spark, prev_closed, closed_us), batch_id)
-        else:
-            closed_us = prev_closed
-        marks = spark.createDataFrame([(int(high), int(closed_us))], "high_us long, closed_us long")
-        keyed.write_batch(marks, self.progress, batch_id)
+        highs = [h for h in (batch_high, prev_high) if h is not None]
+        if highs:
+            marks = spark.createDataFrame([(int(max(highs)), closed_us)], "high_us long, closed_us long")
+            keyed.write_batch(marks, self.progress, batch_id)
 
     def flush(self, spark: SparkSession, batch_id: int = 1 << 40) -> None:
         """At the end of a bounded run: close and post every window not posted yet."""
@@ -114,14 +116,13 @@ class DashboardStream:
             self._post(spark, self._closed_between(spark, prev_closed, None), batch_id)
 
     def record_late_rows(self, spark: SparkSession, query) -> None:
-        """Write the rows the watermark dropped, per batch, from the query's progress."""
-        rows = []
-        for p in query.recentProgress:
-            dropped = sum(int(op.get("numRowsDroppedByWatermark", 0)) for op in p.get("stateOperators", []))
-            rows.append((int(p["batchId"]), dropped))
-        if rows:
-            df = spark.createDataFrame(rows, "batch_id long, n_late long")
-            df.write.mode("append").parquet(self.late)
+        """Write how many rows the watermark left out: rows read less rows that reached a window."""
+        read = sum(int(p["numInputRows"]) for p in query.recentProgress)
+        kept = 0
+        if keyed.table_exists(spark, self.windows):
+            kept = keyed.read_keyed(spark, self.windows, ["window_start"]).agg(F.sum("_rows")).first()[0] or 0
+        df = spark.createDataFrame([(int(read), int(kept), int(read - kept))], "n_read long, n_kept long, n_late long")
+        df.write.mode("append").parquet(self.late)
 
     def start(self, events: DataFrame, watermark: str = "10 minutes", duration: str = "5 seconds",
               available_now: bool = True, processing_time: str | None = None):

@@ -184,3 +184,59 @@ def test_elapsed_blocks_dense_feeds(spark, block_s, seed):
     got = sorted((r.feed, r.s - epoch, r.e - epoch, r.n) for r in windows_from_scan(scan).selectExpr(
         "feed", "unix_micros(window_start) s", "unix_micros(window_end) e", "n").collect())
     assert got == sorted(expected)
+
+
+def _staged_feed(spark, sf01, parts):
+    """The feed split by seq into ``parts`` files of a new folder, in a shuffled file order."""
+    folder = new_run_dir(spark, "test_staged") + "/feed"
+    feed = spark.read.parquet(f"{sf01}/feed_events.parquet")
+    bounds = feed.agg(F.min("seq"), F.max("seq")).first()
+    step = (bounds[1] - bounds[0]) // parts + 1
+    for i in (2, 0, 3, 1)[:parts] if parts == 4 else range(parts):
+        lo = bounds[0] + i * step
+        feed.filter((F.col("seq") >= lo) & (F.col("seq") < lo + step)).coalesce(1) \
+            .write.mode("append").parquet(folder)
+    return folder, feed
+
+
+def test_dashboard_stream_many_batches(spark, sf01):
+    from eventide.streaming.dashboard import DashboardStream
+    from eventide.streaming.runs import run_to_end
+    folder, feed = _staged_feed(spark, sf01, 4)
+    events = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    root = new_run_dir(spark, "test_dash_stream")
+    dash = DashboardStream(root, sender=RecordingSender(root + "/requests"))
+    q = run_to_end(dash.start(events))
+    assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 4
+    dash.record_late_rows(spark, q)
+    dash.flush(spark)
+    got = dash.current(spark)
+    posted = keyed.read_batches(spark, dash.posted)
+    assert posted.count() == posted.select("window_start").distinct().count() == got.count()
+    assert read_recorded(spark, root + "/requests").count() == got.count()
+    batch = dashboard.run_change_dashboard(spark, sf01)
+    cols = ["window_start", "wikidata", "wiktionary", "wikipedia", "wikimedia"]
+    joined = got.select(*cols).alias("s").join(batch.select(*cols).alias("b"), "window_start")
+    assert joined.filter(" OR ".join(f"s.{c} > b.{c}" for c in cols[1:])).count() == 0
+    late = spark.read.parquet(dash.late).agg(F.sum("n_late")).first()[0]
+    differing = joined.filter(" OR ".join(f"s.{c} != b.{c}" for c in cols[1:])).count()
+    missing = batch.join(got, "window_start", "left_anti").count()
+    assert differing + missing <= late
+
+
+def test_archive_resumes_without_duplicates(spark, sf01):
+    from eventide.plans.streams import archive_rows
+    from eventide.sources.topic import ParquetLog, topic_scan_resume
+    log = spark.read.parquet(f"{sf01}/topic_log.parquet").filter("topic = 'wiki.relay'")
+    folder = new_run_dir(spark, "test_archive") + "/log"
+    log.filter("offset % 2 = 0").coalesce(1).write.parquet(folder)
+    table, ckpt = folder + "-archive", folder + "-checkpoint"
+    for part in range(2):
+        if part == 1:
+            log.filter("offset % 2 = 1").coalesce(1).write.mode("append").parquet(folder)
+        stream = topic_scan_resume(spark, ["wiki.relay"], ParquetLog((folder,)))
+        keyed.stream_table_sink(stream, table, ["testid"], ["partition", "offset"], ckpt,
+                                prepare=archive_rows).awaitTermination()
+    resumed = keyed.read_keyed(spark, table, ["testid"], ["partition", "offset"]).select("testid", "time1")
+    once = streams.run_raw_archive(spark, sf01).select("testid", "time1")
+    assert resumed.count() == once.count() and resumed.exceptAll(once).count() == 0
