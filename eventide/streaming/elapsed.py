@@ -99,8 +99,10 @@ def _frame(parts: list[pd.DataFrame], schema: str = SCAN_SCHEMA) -> pd.DataFrame
     return pd.DataFrame(out)
 
 
-# Length of the blocks a feed is cut into for the parallel batch scan.
-BLOCK_US = 3600 * 1_000_000
+# Rows aimed at per block of a feed in the parallel batch scan, and the bounds on a block's length.
+BLOCK_ROWS = 1_000_000
+MIN_BLOCK_US = 60 * 1_000_000
+MAX_BLOCK_US = 86400 * 1_000_000
 
 
 def _groups(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[tuple[tuple, dict]]:
@@ -130,9 +132,10 @@ def _groups(batches: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[tup
 
 
 BLOCK_SUMMARY_SCHEMA = "feed string, block long, run_end array<long>, run_out array<long>"
+BLOCK_INPUT = ["ts_us", "block_us"]
 
 
-def block_candidates(delay_us: int, block_us: int):
+def block_candidates(delay_us: int):
     """``mapInPandas``: per (feed, block), the window start open at the block's end, per entry.
 
     A candidate is a row that can be the block's first close: a row within ``delay_us`` of
@@ -143,9 +146,10 @@ def block_candidates(delay_us: int, block_us: int):
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out_rows: list[tuple] = []
-        for (feed, block), g in _groups(batches, ["ts_us"]):
+        for (feed, block), g in _groups(batches, BLOCK_INPUT):
             ts = g["ts_us"].astype(np.int64)
             n = len(ts)
+            block_us = int(g["block_us"][0])
             last = min(int(np.searchsorted(ts, block * block_us + delay_us, side="left")), n - 1)
             pos = np.arange(last + 1)
             while True:
@@ -262,8 +266,24 @@ class _ScanOutput:
         return _frame(parts or [pd.DataFrame({"kind": []})])
 
 
+def block_lengths(rows: DataFrame, block_us: int | None = None) -> DataFrame:
+    """``feed, block_us``: each feed's block length, about ``BLOCK_ROWS`` rows per block.
+
+    Computed from each feed's row count and time span (one partial aggregate), bounded by
+    ``MIN_BLOCK_US`` and ``MAX_BLOCK_US``; ``block_us`` forces one length for every feed.
+    """
+    stats = rows.groupBy("feed").agg(F.count(F.lit(1)).alias("n"),
+                                     (F.max("ts_us") - F.min("ts_us") + 1).alias("span"))
+    if block_us is not None:
+        length = F.lit(int(block_us))
+    else:
+        length = F.least(F.lit(MAX_BLOCK_US), F.greatest(
+            F.lit(MIN_BLOCK_US), (F.col("span").cast("double") * F.lit(float(BLOCK_ROWS)) / F.col("n")).cast("long")))
+    return stats.select("feed", length.cast("long").alias("block_us"))
+
+
 def elapsed_scan(changes: DataFrame, delay_us: int = 5_000_000, partitions: int | None = None,
-                 materialize: bool = True, block_us: int = BLOCK_US) -> DataFrame:
+                 materialize: bool = True, block_us: int | None = None) -> DataFrame:
     """Tag rows with their window start and emit close markers (batch, blocks in parallel).
 
     With ``materialize`` (the default) the visited rows and the scan are each written once,
@@ -271,21 +291,23 @@ def elapsed_scan(changes: DataFrame, delay_us: int = 5_000_000, partitions: int
     runs again for each branch that reads them.
     """
     spark = changes.sparkSession
-    visited = filter_computed(_scan_input(changes), ~(F.col("is_message") & ~F.col("valid")))
-    rows = visited.withColumn("block", F.floor(F.col("ts_us") / F.lit(block_us)))
+    rows = filter_computed(_scan_input(changes), ~(F.col("is_message") & ~F.col("valid")))
     run = None
     if materialize:
         from eventide.sources.tables import new_run_dir
         run = new_run_dir(spark, "elapsed_scan")
+        # Parsed once: the block sizing, both passes over the blocks and the tagging read these rows.
         rows.write.parquet(f"{run}/visited")
         rows = spark.read.parquet(f"{run}/visited")
+    lengths = block_lengths(rows, block_us)
+    rows = rows.join(lengths, "feed").withColumn("block", F.floor(F.col("ts_us") / F.col("block_us")))
     n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-    times = rows.select("feed", "block", "ts_us").repartition(n, "feed", "block") \
+    times = rows.select("feed", "block", "ts_us", "block_us").repartition(n, "feed", "block") \
         .sortWithinPartitions("feed", "block", "ts_us")
-    summaries = times.mapInPandas(block_candidates(delay_us, block_us), BLOCK_SUMMARY_SCHEMA)
+    summaries = times.mapInPandas(block_candidates(delay_us), BLOCK_SUMMARY_SCHEMA)
     entries = summaries.groupBy("feed").applyInPandas(block_entries(delay_us),
                                                       "feed string, block long, entry_us long")
-    tagged = rows.join(entries, ["feed", "block"]).repartition(n, "feed", "block") \
+    tagged = rows.drop("block_us").join(entries, ["feed", "block"]).repartition(n, "feed", "block") \
         .sortWithinPartitions("feed", "block", "ts_us", "seq")
     scan = tagged.mapInPandas(scan_blocks(delay_us), SCAN_SCHEMA)
     if materialize:
