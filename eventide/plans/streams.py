@@ -305,3 +305,14 @@ def run_window_counts_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.col("wikimedia").alias("wiki_commons"), F.col("wikidata").alias("wiki_data"))
     append_once(rows, f"{run}/window_counts", ["date"])
     return spark.read.parquet(f"{run}/window_counts")
+
+
+# DuckDB reference SQL (tables registered as views under their names).
+TOPIC_SCAN_EARLIEST_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType"
+FROM topic_log WHERE topic IN ('wiki.relay', 'app.pings')
+"""
+
+RUNNING_COUNT_SQL = """
+SELECT count(*) AS n FROM feed_events
+"""
