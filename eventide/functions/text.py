@@ -61,9 +61,30 @@ def language_name(code: Column | str, mapping: dict[str, str] | None = None,
     return F.coalesce(F.try_element_at(lookup, _col(code)), F.lit(default))
 
 
-def utc_text(ts: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> Column:
-    """Format a timestamp in UTC whatever the session time zone."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), _col(ts)), pattern)
+_DAY_US = 86_400_000_000
+
+
+def utc_text(ts: Column | str, fraction_digits: int = 6) -> Column:
+    """A timestamp as UTC text ``yyyy-MM-dd HH:mm:ss[.ffffff]``, whatever the session time zone.
+
+    Built from the epoch microseconds with integer arithmetic: time-zone conversions are avoided
+    because they can shift an hour around daylight-saving changes of the session zone.
+    """
+    us = F.unix_micros(_col(ts))
+    days = F.floor(us / F.lit(_DAY_US))
+    of_day = us - days * F.lit(_DAY_US)
+    date = F.date_from_unix_date(days.cast("int"))
+
+    def two(v: Column) -> Column:
+        return F.lpad(v.cast("string"), 2, "0")
+    text = F.concat(F.lpad(F.year(date).cast("string"), 4, "0"), F.lit("-"), two(F.month(date)), F.lit("-"),
+                    two(F.dayofmonth(date)), F.lit(" "), two(F.floor(of_day / F.lit(3_600_000_000))), F.lit(":"),
+                    two(F.floor((of_day % F.lit(3_600_000_000)) / F.lit(60_000_000))), F.lit(":"),
+                    two(F.floor((of_day % F.lit(60_000_000)) / F.lit(1_000_000))))
+    if fraction_digits:
+        fraction = F.lpad((of_day % F.lit(1_000_000)).cast("string"), 6, "0").substr(1, fraction_digits)
+        text = F.concat(text, F.lit("."), fraction)
+    return F.when(us.isNotNull(), text)
 
 
 def utc_date(ts: Column | str) -> Column:

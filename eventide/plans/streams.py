@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.json import is_json_value, json_object_strings, json_string_literal, utf8_text
+from eventide.functions.text import utc_text
 from eventide.operators import feed as feed_ops
 from eventide.operators import topic as topic_ops
 from eventide.plans.defaults import RUN_START, TOKEN_LENGTH, TOKEN_SEED
@@ -276,8 +277,7 @@ def run_http_post_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     windows = feed_ops.change_dashboard(read_table(spark, tables_dir, "feed_events"))
     http_post_sink(snapshot_requests(windows), "idempotency_key", "body", RecordingSender(f"{run}/requests"))
     log = read_recorded(spark, f"{run}/requests")
-    keys = windows.select("window_start", F.date_format(
-        F.convert_timezone(None, F.lit("UTC"), F.col("window_start")), "yyyy-MM-dd HH:mm:ss").alias("idempotency_key"))
+    keys = windows.select("window_start", utc_text("window_start", fraction_digits=0).alias("idempotency_key"))
     return keys.join(log, "idempotency_key").select("window_start", "idempotency_key", "body")
 
 
@@ -300,8 +300,7 @@ def run_window_counts_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     from eventide.sinks.table import append_once
     run = new_run_dir(spark, "window_counts_sink")
     windows = feed_ops.change_dashboard(read_table(spark, tables_dir, "feed_events"))
-    rows = windows.select(F.date_format(F.convert_timezone(None, F.lit("UTC"), F.col("window_start")),
-                                        "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("date"),
+    rows = windows.select(utc_text("window_start").alias("date"),
                           F.col("wikimedia").alias("wiki_commons"), F.col("wikidata").alias("wiki_data"))
     append_once(rows, f"{run}/window_counts", ["date"])
     return spark.read.parquet(f"{run}/window_counts")

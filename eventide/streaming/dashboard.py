@@ -38,7 +38,7 @@ def dashboard_updates(events: DataFrame, watermark: str = "10 minutes", duration
 def snapshot_requests(windows: DataFrame) -> DataFrame:
     """Idempotency key and JSON body for every window row."""
     body = snapshot_document({p: F.col(p) for p in PROJECTS}, F.col("languages"), F.col("wordcloud"))
-    return windows.select("window_start", utc_text("window_start", "yyyy-MM-dd HH:mm:ss").alias("idempotency_key"),
+    return windows.select("window_start", utc_text("window_start", fraction_digits=0).alias("idempotency_key"),
                           body.alias("body"))
 
 

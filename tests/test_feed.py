@@ -156,3 +156,15 @@ def test_quality_counts_add_up(spark, odd):
     q = dashboard.run_feed_quality_per_window(spark, odd)
     assert q.filter("n_message + n_error + n_other != n_rows OR n_malformed > n_message").count() == 0
     assert q.agg(F.sum("n_rows")).first()[0] == spark.read.parquet(f"{odd}/feed_events.parquet").count()
+
+
+def test_utc_text_across_daylight_saving(spark):
+    from eventide.functions.text import utc_text
+    # Instants around the 2024 spring-forward change of the session zone, and before 1970.
+    instants = [1710036090000000, 1710064890123456, 1710061200000000, 0, -1, 951782400000001]
+    df = spark.createDataFrame([(u,) for u in instants], "us long").select(F.timestamp_micros("us").alias("ts"))
+    got = [tuple(r) for r in df.select(utc_text("ts"), utc_text("ts", fraction_digits=0)).collect()]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    want = [((epoch + dt.timedelta(microseconds=u)).strftime("%Y-%m-%d %H:%M:%S.%f"),
+             (epoch + dt.timedelta(microseconds=u)).strftime("%Y-%m-%d %H:%M:%S")) for u in instants]
+    assert got == want

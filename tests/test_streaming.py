@@ -240,3 +240,13 @@ def test_archive_resumes_without_duplicates(spark, sf01):
     resumed = keyed.read_keyed(spark, table, ["testid"], ["partition", "offset"]).select("testid", "time1")
     once = streams.run_raw_archive(spark, sf01).select("testid", "time1")
     assert resumed.count() == once.count() and resumed.exceptAll(once).count() == 0
+
+
+def test_http_post_sink_requests(spark, sf001):
+    requests = streams.run_http_post_sink(spark, sf001).collect()
+    bodies = {r.window_start: r.body for r in dashboard.run_snapshot_document(spark, sf001).collect()}
+    assert len(requests) == len(bodies) == len({r.idempotency_key for r in requests})
+    for r in requests:
+        start = r.window_start.astimezone(UTC) if r.window_start.tzinfo else r.window_start
+        assert r.idempotency_key == start.strftime("%Y-%m-%d %H:%M:%S")
+        assert r.body == bodies[r.window_start]
