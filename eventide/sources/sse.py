@@ -97,3 +97,18 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     return rows.select(F.regexp_extract(F.col("file"), "([^/]*)$", 1).alias("capture"),
                        (F.col("prior") + F.col("local") + F.col("lead") + 1).cast("bigint").alias("line_no"),
                        frame.alias("frame")).filter(F.length("frame") > 0)
+
+
+def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Capture files as a stream of frames: ``capture, frame``, split at blank lines.
+
+    New capture files in ``path`` are picked up as they appear. Line numbers need a prefix sum
+    over a whole file, so only the batch reader provides them; frames parse the same way.
+    """
+    reader = spark.readStream.option("lineSep", "\n\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.text(path).select(F.regexp_extract(F.col("_metadata.file_path"), "([^/]*)$", 1).alias("capture"),
+                                   F.col("value").alias("chunk"))
+    frame = F.regexp_replace(F.col("chunk"), "^\n+", "")
+    return raw.select("capture", frame.alias("frame")).filter(F.length("frame") > 0)

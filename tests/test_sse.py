@@ -20,6 +20,9 @@ FRAMES = [
 ]
 
 
+FRAMES_TEXT = [f for _, _, f in FRAMES if not f.endswith("\n")]
+
+
 def test_parse_rules(spark):
     df = spark.createDataFrame(FRAMES, "capture string, line_no long, frame string")
     got = {r.line_no: (r.seq, r.ts, r.event, r.data) for r in parse_frames(df).collect()}
@@ -50,3 +53,24 @@ def test_capture_files_round_trip(spark):
             expected.append((name, line, f))
             line += f.count("\n") + 2
     assert got == sorted(expected)
+
+
+def test_capture_stream_parses_like_batch(spark):
+    from eventide.sinks import keyed
+    from eventide.sources.sse import read_capture_stream
+    from eventide.sources.tables import new_run_dir
+    from eventide.streaming.runs import micro_batch_run, run_to_end
+    folder = tempfile.mkdtemp(prefix="captures-stream-")
+    # Made-up capture files written for the test.
+    for name, items in {"a.sse": FRAMES_TEXT[:3], "b.sse": FRAMES_TEXT[3:]}.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n\n".join(items) + "\n\n")
+    run = new_run_dir(spark, "test_capture_stream")
+    parsed = parse_frames(read_capture_stream(spark, folder, max_files_per_trigger=1))
+    writer = parsed.writeStream.foreachBatch(lambda b, i: keyed.write_batch(b, run + "/out", i))
+    run_to_end(micro_batch_run(writer, run + "/checkpoint", available_now=True))
+    def key(r):
+        return (r.capture, -1 if r.seq is None else r.seq, r.event, r.data)
+    streamed = sorted(key(r) for r in keyed.read_batches(spark, run + "/out").collect())
+    batch = sorted(key(r) for r in parse_frames(read_capture_files(spark, folder)).collect())
+    assert streamed == batch and len(batch) == 5
