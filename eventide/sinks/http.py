@@ -98,3 +98,8 @@ def read_recorded(spark: SparkSession, folder: str) -> DataFrame:
     """Requests a :class:`RecordingSender` received, one row per idempotency key."""
     log = spark.read.schema("idempotency_key string, body string").json(folder)
     return log.groupBy("idempotency_key").agg(F.min("body").alias("body"))
+
+
+def read_recorded_table(spark: SparkSession, path: str) -> DataFrame:
+    """A request log written as a Parquet table, one row per idempotency key."""
+    return spark.read.parquet(path).groupBy("idempotency_key").agg(F.min("body").alias("body"))
