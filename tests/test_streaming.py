@@ -250,3 +250,31 @@ def test_http_post_sink_requests(spark, sf001):
         start = r.window_start.astimezone(UTC) if r.window_start.tzinfo else r.window_start
         assert r.idempotency_key == start.strftime("%Y-%m-%d %H:%M:%S")
         assert r.body == bodies[r.window_start]
+
+
+def test_append_once_and_compaction(spark):
+    from eventide.sinks.table import append_once
+    root = new_run_dir(spark, "test_append")
+    rows = spark.createDataFrame([("2024-01-01 00:00:00.000000", 1, 2), ("2024-01-01 00:00:05.000000", 0, 1)],
+                                 "date string, wiki_commons long, wiki_data long")
+    append_once(rows, root + "/counts", ["date"])
+    replay = append_once(rows.unionByName(spark.createDataFrame([("2024-01-01 00:00:10.000000", 3, 3)],
+                                                                rows.schema)), root + "/counts", ["date"])
+    assert replay.count() == 1
+    assert spark.read.parquet(root + "/counts").count() == 3
+    table = root + "/keyed"
+    df = spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], "k string, v int, o int")
+    keyed.upsert_batch(df, table, 0, ["k"], ["o"])
+    keyed.upsert_batch(spark.createDataFrame([("a", 5, 2)], df.schema), table, 1, ["k"], ["o"])
+    keyed.compact(spark, table, ["k"], ["o"], root + "/compacted")
+    merged = keyed.read_keyed(spark, root + "/compacted", ["k"], ["o"])
+    assert sorted((r.k, r.v) for r in merged.collect()) == [("a", 5), ("b", 2)]
+
+
+def test_window_counts_sink_matches_dashboard(spark, sf001):
+    out = {r.date: (r.wiki_commons, r.wiki_data) for r in streams.run_window_counts_sink(spark, sf001).collect()}
+    dash = dashboard.run_change_dashboard(spark, sf001).collect()
+    assert len(out) == len(dash)
+    for r in dash:
+        start = r.window_start.astimezone(UTC) if r.window_start.tzinfo else r.window_start
+        assert out[start.strftime("%Y-%m-%d %H:%M:%S.%f")] == (r.wikimedia, r.wikidata)
