@@ -278,3 +278,21 @@ def test_window_counts_sink_matches_dashboard(spark, sf001):
     for r in dash:
         start = r.window_start.astimezone(UTC) if r.window_start.tzinfo else r.window_start
         assert out[start.strftime("%Y-%m-%d %H:%M:%S.%f")] == (r.wikimedia, r.wikidata)
+
+
+def test_topic_publish_round_trip_and_no_repeats(spark, sf001):
+    from eventide.operators import topic as topic_ops
+    from eventide.sinks.topic import publish_stream
+    from eventide.sources.tables import read_table_stream
+    from eventide.streaming.runs import run_to_end
+    run = new_run_dir(spark, "test_publish")
+    for _ in range(2):
+        employees = read_table_stream(spark, sf001, "employee")
+        messages = topic_ops.to_messages(employees, topic_ops.employee_json(employees), "staff.snapshot")
+        run_to_end(publish_stream(messages, run + "/checkpoint", log_path=run + "/log"))
+    published = spark.read.parquet(run + "/log").collect()
+    rows = {r.name: (r.salary, r.married) for r in spark.read.parquet(f"{sf001}/employee.parquet").collect()}
+    assert len(published) == len(rows)
+    for r in published:
+        o = json.loads(bytes(r.value).decode("utf-8"))
+        assert r.key is None and r.topic == "staff.snapshot" and rows[o["name"]] == (o["salary"], o["married"])
