@@ -296,3 +296,36 @@ def test_topic_publish_round_trip_and_no_repeats(spark, sf001):
     for r in published:
         o = json.loads(bytes(r.value).decode("utf-8"))
         assert r.key is None and r.topic == "staff.snapshot" and rows[o["name"]] == (o["salary"], o["married"])
+
+
+def test_batch_counts_across_restart(spark, sf01):
+    from eventide.plans.streams import batch_counter
+    from eventide.sources.topic import ParquetLog, topic_scan_resume
+    from eventide.streaming.runs import micro_batch_run, run_to_end
+    pings = spark.read.parquet(f"{sf01}/topic_log.parquet").filter("topic = 'app.pings'")
+    root = new_run_dir(spark, "test_counts")
+    pings.filter("partition = 0").coalesce(1).write.parquet(root + "/log")
+    for part in range(2):
+        if part == 1:
+            pings.filter("partition != 0").coalesce(1).write.mode("append").parquet(root + "/log")
+        stream = topic_scan_resume(spark, ["app.pings"], ParquetLog((root + "/log",)))
+        run_to_end(micro_batch_run(stream.writeStream.foreachBatch(batch_counter(root + "/counts")),
+                                   root + "/checkpoint", available_now=True))
+    counts = keyed.read_batches(spark, root + "/counts").collect()
+    assert sum(r.n for r in counts) == pings.count() and len({r.batch_id for r in counts}) == len(counts) >= 2
+
+
+def test_fixed_interval_run(spark, sf001):
+    from eventide.plans.streams import batch_counter
+    from eventide.sources.topic import ParquetLog, topic_scan_earliest
+    from eventide.streaming.runs import micro_batch_run
+    root = new_run_dir(spark, "test_interval")
+    stream = topic_scan_earliest(spark, ["app.pings"], ParquetLog((f"{sf001}/topic_log.parquet",)))
+    q = micro_batch_run(stream.writeStream.foreachBatch(batch_counter(root + "/counts")), root + "/checkpoint",
+                        seconds=1)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    total = keyed.read_batches(spark, root + "/counts").agg(F.sum("n")).first()[0]
+    assert total == spark.read.parquet(f"{sf001}/topic_log.parquet").filter("topic = 'app.pings'").count()
