@@ -329,3 +329,10 @@ def test_fixed_interval_run(spark, sf001):
         q.stop()
     total = keyed.read_batches(spark, root + "/counts").agg(F.sum("n")).first()[0]
     assert total == spark.read.parquet(f"{sf001}/topic_log.parquet").filter("topic = 'app.pings'").count()
+
+
+def test_fan_out_branches_each_see_everything(spark, sf001):
+    out = {r.branch: (r.rows, r.batches) for r in streams.run_stream_fan_out(spark, sf001).collect()}
+    assert out["relay"][0] == spark.read.parquet(f"{sf001}/feed_events.parquet").count()
+    assert out["dashboard"][0] == dashboard.run_change_dashboard(spark, sf001).count()
+    assert out["relay"][1] >= 1 and out["dashboard"][1] >= 1
