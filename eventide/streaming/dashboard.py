@@ -14,8 +14,11 @@ watermark are dropped by Spark and counted from the query's progress into a late
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from eventide.functions.snapshot import snapshot_document
 from eventide.functions.text import PROJECTS, utc_text
@@ -42,6 +45,31 @@ def snapshot_requests(windows: DataFrame) -> DataFrame:
                           body.alias("body"))
 
 
+class _InputRows(StreamingQueryListener):
+    """Rows read by each micro-batch of one named query, kept for the whole run.
+
+    The query's own progress history is bounded, so a long run records every batch here.
+    """
+
+    def __init__(self, name: str):
+        self.name = name
+        self.rows: dict[int, int] = {}
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if progress.name == self.name:
+            self.rows[int(progress.batchId)] = int(progress.numInputRows)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
 class DashboardStream:
     """Tables of one dashboard deployment: windows, progress, posted windows and late-row counts."""
 
@@ -56,6 +84,7 @@ class DashboardStream:
         self.sender = sender
         self.delay_us = delay_us
         self.timeout = timeout
+        self._input_rows: _InputRows | None = None
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest value of every window holding a valid change."""
@@ -117,7 +146,12 @@ class DashboardStream:
 
     def record_late_rows(self, spark: SparkSession, query) -> None:
         """Write how many rows the watermark left out: rows read less rows that reached a window."""
-        read = sum(int(p["numInputRows"]) for p in query.recentProgress)
+        per_batch = {int(p["batchId"]): int(p["numInputRows"]) for p in query.recentProgress}
+        if self._input_rows is not None:
+            per_batch.update(self._input_rows.rows)
+            spark.streams.removeListener(self._input_rows)
+            self._input_rows = None
+        read = sum(per_batch.values())
         kept = 0
         if keyed.table_exists(spark, self.windows):
             kept = keyed.read_keyed(spark, self.windows, ["window_start"]).agg(F.sum("_rows")).first()[0] or 0
@@ -127,8 +161,11 @@ class DashboardStream:
     def start(self, events: DataFrame, watermark: str = "10 minutes", duration: str = "5 seconds",
               available_now: bool = True, processing_time: str | None = None):
         """Start the dashboard query over an event stream; returns the query."""
+        name = f"dashboard_{uuid.uuid4().hex}"
+        self._input_rows = _InputRows(name)
+        events.sparkSession.streams.addListener(self._input_rows)
         writer = dashboard_updates(events, watermark, duration).writeStream.outputMode("update") \
-            .foreachBatch(self.write_batch).option("checkpointLocation", self.checkpoint)
+            .foreachBatch(self.write_batch).option("checkpointLocation", self.checkpoint).queryName(name)
         writer = writer.trigger(processingTime=processing_time) if processing_time else \
             writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
