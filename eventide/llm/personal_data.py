@@ -157,15 +157,15 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
 
     def step(acc: Column, span: Column) -> Column:
-        before = F.substr("text", acc["at"] + 1, span["start"] - acc["at"])
+        before = F.substr(docs.text, acc["at"] + 1, span["start"] - acc["at"])
         fresh = span["start"] >= acc["at"]
         return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), F.when(fresh, F.concat(
             acc["out"], before, F.get(names, span["kind"]))).otherwise(acc["out"]).alias("out"))
 
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                         lambda acc: F.concat(acc["out"], F.substr("text", acc["at"] + 1, F.char_length("text"))))
+    masked = F.aggregate(marked.spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
+                         lambda acc: F.concat(acc["out"], F.substr(docs.text, acc["at"] + 1, F.char_length(docs.text))))
     key = F.struct(docs.doc_id.cast("long").alias("doc_id"),
                    F.xxhash64(F.coalesce(docs.text.cast("string"), F.lit(""))).alias("text_hash"))
     joined = docs.join(marked, key.eqNullSafe(marked.marked_key), "left")
-    return joined.select(*[F.when(F.col("spans").isNotNull(), masked).otherwise(docs.text).alias("text")
+    return joined.select(*[F.when(marked.spans.isNotNull(), masked).otherwise(docs.text).alias("text")
                            if name == "text" else docs[name] for name in docs.columns])

@@ -91,9 +91,10 @@ def spaceless_ids(tokenizer_file: str) -> Callable[[str], bytes]:
 
     def encode(word: str) -> bytes:
         # A word of Latin letters is one match of the split pattern, so its merges can be applied at once.
-        if word.isalpha() and max(word) < "\u0250":
-            return packed([t.id for t in tokenize("".join([symbols[b] for b in word.lower().encode()]))])
-        if word[-1:] in {",", "."} and word[:-1].isalpha():
+        lowered = word.lower()
+        if lowered.isalpha() and max(lowered) < "\u0250":
+            return packed([t.id for t in tokenize("".join([symbols[b] for b in lowered.encode()]))])
+        if word[-1:] in {",", "."} and lowered[:-1].isalpha():
             return words[word[:-1]] + words[word[-1]]
         return packed(tokenizer.encode(word, add_special_tokens=False).ids)
 
