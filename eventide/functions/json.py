@@ -3,10 +3,11 @@
 Spark's JSON reader is lenient: it accepts an object followed by junk, and in its default
 configuration single-quoted strings. The feeds handled here must be read the way a strict
 parser reads them, so every decode goes through one trick: the text is wrapped as
-``[<text>,<sentinel>]`` and parsed as an array. A text that is exactly one JSON value yields a
-two-element array whose second element is the sentinel; trailing junk either breaks the parse
-or closes the array early, leaving fewer elements. Everything stays inside Spark's JSON reader
-(no Python), so the parse runs JVM-side at scan speed.
+``[<text>,<end mark>]`` and parsed as an array. A text that is exactly one JSON value yields a
+two-element array that ends in the mark; trailing junk either breaks the parse or closes the
+array early. The mark is a hash of the text, so a text cannot close the array and supply the mark
+itself. Everything stays inside Spark's JSON reader (no Python), so the parse runs JVM-side at
+scan speed.
 
 Field values are read as VARIANT so that a JSON string can be told apart from a number or an
 object whose text happens to look the same.
@@ -40,20 +41,42 @@ def utf8_text(binary: Column | str) -> Column:
     return F.try_validate_utf8(_col(binary).cast("string"))
 
 
+def _end_mark(text: Column) -> Column:
+    """What a wrapped text's array must end in: a hash of the text, which the text cannot hold."""
+    return F.hex(F.xxhash64(text, F.length(text)))
+
+
+def _plain_numbers(text: Column) -> Column:
+    """False for texts with number words that the reader takes but strict JSON doesn't: INF and +Infinity."""
+    words = r"INF|\+Inf"
+    outside_strings = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', "")
+    return ~F.when(text.rlike(words), outside_strings.rlike(words)).otherwise(False)
+
+
 def json_value_texts(text: Column | str) -> Column:
-    """Parse ``text`` as any sequence of comma-separated JSON values, each kept as JSON text.
+    """The one JSON value that ``text`` holds, as ``array<string>`` with the value's text and the end mark.
 
-    Returns ``array<string>`` whose last element is the sentinel ``"0"``, or null when the text
-    is not valid JSON. Used by :func:`is_json_value`.
+    Null or an array of another form when the text isn't exactly one value; see :func:`is_json_value`.
     """
-    wrapped = F.concat(F.lit("["), _col(text), F.lit("\n,0]"))
+    c = _col(text)
+    wrapped = F.concat(F.lit("["), c, F.lit('\n,"'), _end_mark(c), F.lit('"]'))
     return F.from_json(wrapped, "array<string>", STRICT_JSON_OPTIONS)
 
 
 def is_json_value(text: Column | str) -> Column:
     """True when ``text`` is exactly one strict JSON value with only white space around it."""
-    arr = json_value_texts(text)
-    return F.coalesce((F.size(arr) == 2) & (F.try_element_at(arr, F.lit(2)) == F.lit("0")), F.lit(False))
+    c, arr = _col(text), json_value_texts(text)
+    return F.coalesce((F.size(arr) == 2) & (F.try_element_at(arr, F.lit(2)) == _end_mark(c)) & _plain_numbers(c),
+                      F.lit(False))
+
+
+def parse_single_object(text: Column, fields: str) -> tuple[Column, Column]:
+    """(ok, value) of a text that must be exactly one strict JSON object; ``fields`` are its SQL fields."""
+    wrapped = F.concat(F.lit("["), text, F.lit('\n,{"end mark":"'), _end_mark(text), F.lit('"}]'))
+    arr = F.from_json(wrapped, f"array<struct<{fields},`end mark`:string>>", STRICT_JSON_OPTIONS)
+    value = F.try_element_at(arr, F.lit(1))
+    marked = F.try_element_at(arr, F.lit(2)).getField("end mark") == _end_mark(text)
+    return F.coalesce((F.size(arr) == 2) & value.isNotNull() & marked & _plain_numbers(text), F.lit(False)), value
 
 
 def parse_json_object(text: Column | str, fields: Sequence[str]) -> Column:
@@ -64,10 +87,7 @@ def parse_json_object(text: Column | str, fields: Sequence[str]) -> Column:
     A repeated key keeps its last value.
     """
     inner = ",".join(f"`{f}`:variant" for f in fields)
-    wrapped = F.concat(F.lit("["), _col(text), F.lit("\n,{}]"))
-    arr = F.from_json(wrapped, f"array<struct<{inner}>>", STRICT_JSON_OPTIONS)
-    head = F.try_element_at(arr, F.lit(1))
-    ok = F.coalesce((F.size(arr) == 2) & head.isNotNull(), F.lit(False))
+    ok, head = parse_single_object(_col(text), inner)
     return F.struct(ok.alias("ok"), *[head.getField(f).alias(f) for f in fields])
 
 
@@ -126,10 +146,8 @@ def json_unwrap_string(text: Column | str) -> Column:
     This undoes :func:`json_string_literal`, the relay's second encoding. A single JSON value
     whose first non-blank character is a double quote is a string, so no type test is needed.
     """
-    arr = json_value_texts(text)
-    single = F.coalesce((F.size(arr) == 2) & (F.try_element_at(arr, F.lit(2)) == F.lit("0")), F.lit(False))
     is_string = _col(text).rlike('^[ \\t\\n\\r]*"')
-    return F.when(single & is_string, F.try_element_at(arr, F.lit(1)))
+    return F.when(is_json_value(text) & is_string, F.try_element_at(json_value_texts(text), F.lit(1)))
 
 
 # Escapes Python's json module writes for these characters; all other characters below

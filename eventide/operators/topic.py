@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions.json import (STRICT_JSON_OPTIONS, is_json_value, json_encode, json_object_strings,
+from eventide.functions.json import (is_json_value, json_encode, json_object_strings, parse_single_object,
                                      json_unwrap_string, utf8_text, variant_boolean, variant_is_null,
                                      variant_kind, variant_long, variant_string)
 from eventide.operators.rows import filter_computed
@@ -92,10 +92,7 @@ def split_payload(df: DataFrame, sep: str = ",") -> DataFrame:
 def _employee_parse(text: Column) -> Column:
     """``struct<ok, employee struct<name, salary, married variants>>`` of a payload text."""
     inner = ",".join(f"`{f}`:variant" for f in EMPLOYEE_FIELDS)
-    wrapped = F.concat(F.lit("["), text, F.lit("\n,{}]"))
-    arr = F.from_json(wrapped, f"array<struct<employee:struct<{inner}>>>", STRICT_JSON_OPTIONS)
-    head = F.try_element_at(arr, F.lit(1))
-    ok = F.coalesce((F.size(arr) == 2) & head.isNotNull(), F.lit(False))
+    ok, head = parse_single_object(text, f"employee:struct<{inner}>")
     return F.struct(ok.alias("ok"), head.getField("employee").alias("employee"))
 
 
