@@ -71,6 +71,10 @@ def change_events(frames: DataFrame) -> DataFrame:
     return ev.filter(F.col("seq").isNotNull() & F.col("ts").isNotNull()).select("seq", "ts", "event", "data")
 
 
+#: A line end and a blank line that ends in CRLF, which part two frames.
+CRLF_BLANK = "\r?\n\r\n"
+
+
 def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     """Capture files split into frames at blank lines: ``capture, line_no, frame``.
 
@@ -80,14 +84,17 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     task ever holds a whole file.
     """
     raw = (spark.read.option("lineSep", "\n\n").text(path)
-           .select(F.col("value").alias("chunk"), F.col("_metadata.file_path").alias("file"),
+           .select("value", F.col("_metadata.file_path").alias("file"),
                    F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("rid")))
+                   F.monotonically_increasing_id().alias("record"))
+           # The source splits at blank lines that end in LF; those that end in CRLF are split here.
+           .select("file", "block", "record", F.posexplode(F.split("value", CRLF_BLANK)).alias("part", "chunk")))
     # A chunk with leading newlines came after extra blank lines; the frame starts below them.
-    stripped = F.regexp_extract(F.col("chunk"), "^(\n*)", 1)
+    stripped = F.regexp_extract(F.col("chunk"), "^((?:\r?\n)*)", 1)
     lines_used = F.length(F.col("chunk")) - F.length(F.replace(F.col("chunk"), F.lit("\n"), F.lit(""))) + 2
-    rows = raw.withColumn("lead", F.length(stripped)).withColumn("used", lines_used)
-    in_block = Window.partitionBy("file", "block").orderBy("rid").rowsBetween(Window.unboundedPreceding, -1)
+    rows = raw.withColumn("lead", F.length(stripped)).withColumn("used", lines_used).withColumn(
+        "lead_lines", F.length(F.replace(stripped, F.lit("\r"), F.lit(""))))
+    in_block = Window.partitionBy("file", "block").orderBy("record", "part").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("local", F.coalesce(F.sum("used").over(in_block), F.lit(0)))
     blocks = rows.groupBy("file", "block").agg(F.sum("used").alias("total"))
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -95,7 +102,7 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     rows = rows.join(blocks, ["file", "block"])
     frame = F.substring(F.col("chunk"), F.col("lead") + 1, F.length(F.col("chunk")))
     return rows.select(F.regexp_extract(F.col("file"), "([^/]*)$", 1).alias("capture"),
-                       (F.col("prior") + F.col("local") + F.col("lead") + 1).cast("bigint").alias("line_no"),
+                       (F.col("prior") + F.col("local") + F.col("lead_lines") + 1).cast("bigint").alias("line_no"),
                        frame.alias("frame")).filter(F.length("frame") > 0)
 
 
@@ -109,6 +116,6 @@ def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.text(path).select(F.regexp_extract(F.col("_metadata.file_path"), "([^/]*)$", 1).alias("capture"),
-                                   F.col("value").alias("chunk"))
-    frame = F.regexp_replace(F.col("chunk"), "^\n+", "")
+                                   F.explode(F.split("value", CRLF_BLANK)).alias("chunk"))
+    frame = F.regexp_replace(F.col("chunk"), "^(?:\r?\n)+", "")
     return raw.select("capture", frame.alias("frame")).filter(F.length("frame") > 0)

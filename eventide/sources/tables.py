@@ -16,28 +16,21 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of ``<tables_dir>/<name>.parquet``, spread over the cluster's cores if tiny."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    """Batch read of ``<tables_dir>/<name>.parquet``, as the files are split."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer splits than the cluster has cores.
+def read_for_parsing(spark: SparkSession, tables_dir: str, name: str, suffix: str = ".parquet") -> DataFrame:
+    """``read_table`` for jobs with heavy work per row (JSON, regular expressions): a table that fits
+    into one split is dealt to all cores first, larger ones are left as they are.
 
-    The jobs here do their heavy per-row work (JSON parsing, regular expressions) right after
-    the scan. A large table arrives in thousands of splits and is left alone; a table stored
-    as one Parquet row group would otherwise run that work in a single task. The check reads
-    only the planned split count, not the data. The round-robin split is deterministic on
-    retry because Spark sorts each input partition before distributing it.
+    The deal moves at most one split's bytes, whatever the cluster's size.
     """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (such as Spark Connect) keep the input as it is.
-        return df
-    return df if splits >= cores else df.repartition(cores)
+    location = f"{tables_dir.rstrip('/')}/{name}{suffix}"
+    df, path = spark.read.parquet(location), spark._jvm.org.apache.hadoop.fs.Path(location)
+    held = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    split = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return df.repartition(spark.sparkContext.defaultParallelism) if held <= split else df
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

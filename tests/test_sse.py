@@ -6,7 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
-from eventide.sources.sse import parse_frames, read_capture_files
+from eventide.sources.sse import parse_frames, read_capture_files, sse_event_scan
 
 # Made-up frames exercising each parsing rule.
 FRAMES = [
@@ -74,3 +74,10 @@ def test_capture_stream_parses_like_batch(spark):
     streamed = sorted(key(r) for r in keyed.read_batches(spark, run + "/out").collect())
     batch = sorted(key(r) for r in parse_frames(read_capture_files(spark, folder)).collect())
     assert streamed == batch and len(batch) == 5
+
+
+def test_blank_lines_may_end_in_crlf(spark, tmp_path):
+    (tmp_path / "mixed.sse").write_bytes(b"data: one\r\n\r\ndata: two\r\ndata: three\r\n\r\n\r\ndata: four\n\ndata: five\n")
+    frames = read_capture_files(spark, str(tmp_path))
+    assert sorted((r.line_no, r.data) for r in sse_event_scan(frames).collect()) == [
+        (1, "one"), (3, "two\nthree"), (7, "four"), (9, "five")]
