@@ -14,7 +14,7 @@ from eventide.functions.snapshot import snapshot_document
 from eventide.functions.text import PROJECTS, host_prefix, language_name, run_timestamp
 from eventide.operators import feed as ops
 from eventide.operators.rows import filter_computed
-from eventide.sources.tables import read_table
+from eventide.sources.tables import read_for_parsing, read_table
 
 # The dashboard's flush period.
 DASHBOARD_PERIOD = "5 seconds"
@@ -22,33 +22,33 @@ DASHBOARD_PERIOD = "5 seconds"
 
 def run_change_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 5-second window of the change feed: the snapshot the dashboard receives."""
-    return ops.change_dashboard(read_table(spark, tables_dir, "feed_events"), DASHBOARD_PERIOD)
+    return ops.change_dashboard(read_for_parsing(spark, tables_dir, "feed_events"), DASHBOARD_PERIOD)
 
 
 def run_change_dashboard_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5-second dashboard split by capture feed, so no window row holds every feed's titles."""
-    changes = ops.with_changes(read_table(spark, tables_dir, "feed_events"))
+    changes = ops.with_changes(read_for_parsing(spark, tables_dir, "feed_events"))
     return ops.windowed_dashboard(changes, DASHBOARD_PERIOD, by=["feed"])
 
 
 def run_project_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid changes per capture feed for each of the four projects."""
-    return ops.project_counts(read_table(spark, tables_dir, "feed_events"), by=["feed"])
+    return ops.project_counts(read_for_parsing(spark, tables_dir, "feed_events"), by=["feed"])
 
 
 def run_language_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid Wikipedia changes per UTC day and language."""
-    return ops.language_counts(read_table(spark, tables_dir, "feed_events"))
+    return ops.language_counts(read_for_parsing(spark, tables_dir, "feed_events"))
 
 
 def run_language_counts_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day, Wikipedia language counts over all fourteen names, zero-filled."""
-    return ops.language_counts_dense(read_table(spark, tables_dir, "feed_events"))
+    return ops.language_counts_dense(read_for_parsing(spark, tables_dir, "feed_events"))
 
 
 def run_title_concat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wikipedia titles in arrival order per feed and UTC day."""
-    return ops.title_concat(read_table(spark, tables_dir, "feed_events"), by=["feed"])
+    return ops.title_concat(read_for_parsing(spark, tables_dir, "feed_events"), by=["feed"])
 
 
 def run_tumbling_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,20 +63,20 @@ def run_filter_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_filter_contains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events whose data mentions 'wikidata' (case-sensitive)."""
-    df = read_table(spark, tables_dir, "feed_events")
+    df = read_for_parsing(spark, tables_dir, "feed_events")
     return ops.filter_contains(df, "data", "wikidata").select("seq", "ts", "data")
 
 
 def run_drop_malformed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events whose data is exactly one strict JSON value."""
-    df = read_table(spark, tables_dir, "feed_events")
+    df = read_for_parsing(spark, tables_dir, "feed_events")
     return ops.drop_malformed_json(df, "data").select("seq", "feed", "ts", "event", "data")
 
 
 def run_host_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The host prefix of every event whose data is a JSON object with a string server_name."""
     from eventide.functions.json import json_object_strings
-    df = read_table(spark, tables_dir, "feed_events")
+    df = read_for_parsing(spark, tables_dir, "feed_events")
     rec = df.select("seq", json_object_strings(F.col("data"), ["server_name"]).alias("r"))
     rows = filter_computed(rec, F.col("r.ok") & F.col("r.server_name").isNotNull())
     return rows.select("seq", F.col("r.server_name").alias("server_name"),
@@ -91,7 +91,7 @@ def run_language_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_json_string_wrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event's data encoded as a JSON string literal, as the relay sends it."""
-    df = read_table(spark, tables_dir, "feed_events")
+    df = read_for_parsing(spark, tables_dir, "feed_events")
     return df.select("seq", json_string_literal(F.col("data")).alias("wrapped"))
 
 
@@ -114,26 +114,26 @@ def run_late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_feed_quality_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly data-quality counts of the change feed."""
-    return ops.feed_quality_per_window(read_table(spark, tables_dir, "feed_events"), "1 hour")
+    return ops.feed_quality_per_window(read_for_parsing(spark, tables_dir, "feed_events"), "1 hour")
 
 
 def run_run_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event with the run's start time as UTC text (run start fixed for reproducibility)."""
     from eventide.plans.defaults import RUN_START
-    df = read_table(spark, tables_dir, "feed_events")
+    df = read_for_parsing(spark, tables_dir, "feed_events")
     return df.select("seq", run_timestamp(RUN_START).alias("run_ts"))
 
 
 def run_sse_event_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Captured SSE frames parsed into change-feed events."""
     from eventide.sources.sse import sse_event_scan
-    return sse_event_scan(read_table(spark, tables_dir, "feed_frames"))
+    return sse_event_scan(read_for_parsing(spark, tables_dir, "feed_frames"))
 
 
 def run_capture_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change dashboard run on captured SSE frames."""
     from eventide.sources.sse import change_events
-    return ops.change_dashboard(change_events(read_table(spark, tables_dir, "feed_frames")), DASHBOARD_PERIOD)
+    return ops.change_dashboard(change_events(read_for_parsing(spark, tables_dir, "feed_frames")), DASHBOARD_PERIOD)
 
 
 def run_feed_event_dedup_written(spark: SparkSession, tables_dir: str) -> DataFrame:

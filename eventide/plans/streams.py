@@ -7,8 +7,11 @@ storage. Every run gets a fresh folder under the session's ``spark.checkpoint.di
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.json import is_json_value, json_object_strings, json_string_literal, utf8_text
 from eventide.functions.text import utc_text
@@ -19,11 +22,11 @@ from eventide.sinks import keyed
 from eventide.sinks.console import print_lines
 from eventide.sinks.http import RecordingSender, http_post_sink, read_recorded, read_recorded_table, urllib_sender
 from eventide.sinks.topic import publish_stream
-from eventide.sources.tables import new_run_dir, read_table, read_table_stream, table_path
-from eventide.sources.topic import ParquetLog, topic_scan_earliest
+from eventide.sources.tables import new_run_dir, read_for_parsing, read_table, read_table_stream, table_path
+from eventide.sources.topic import KafkaLog, ParquetLog, topic_scan_earliest
 from eventide.streaming import elapsed
 from eventide.streaming.dashboard import DashboardStream, snapshot_requests
-from eventide.streaming.runs import batch_progress, micro_batch_run, run_to_end, stream_fan_out
+from eventide.streaming.runs import micro_batch_run, run_to_end, stream_fan_out
 
 PINGS_TOPIC = "app.pings"
 RELAY_TOPIC = "wiki.relay"
@@ -31,8 +34,8 @@ STAFF_TOPIC = "staff.updates"
 SNAPSHOT_TOPIC = "staff.snapshot"
 
 
-def _log(tables_dir: str) -> ParquetLog:
-    return ParquetLog((table_path(tables_dir, "topic_log"),))
+def _log(tables_dir: str, name: str = "topic_log") -> ParquetLog:
+    return ParquetLog((table_path(tables_dir, name),))
 
 
 # Spark setting naming the dashboard endpoint that closed windows are posted to.
@@ -120,20 +123,39 @@ def run_topic_observer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.read_batches(spark, f"{run}/batches").select(F.col("batch_id").cast("bigint"), "n", "line")
 
 
-def archive_rows(batch: DataFrame) -> DataFrame:
+def archive_rows(batch: DataFrame, started: dt.datetime = RUN_START) -> DataFrame:
     """Audit rows of relay messages, keyed by testid."""
-    return topic_ops.audit_row(batch, RUN_START, TOKEN_SEED, TOKEN_LENGTH) \
+    return topic_ops.audit_row(batch, started, TOKEN_SEED, TOKEN_LENGTH) \
         .select("testid", "date", "time1", "time2", "partition", "offset")
 
 
+#: A later run's rows replace an earlier one's; within a run the last message wins.
+ARCHIVE_ORDER = ("time1", "partition", "offset")
+
+
+def start_archive(spark: SparkSession, log: ParquetLog | KafkaLog, root: str, started: dt.datetime = RUN_START,
+                  interval: str | None = None) -> StreamingQuery:
+    """Archive the relay topic of ``log`` under ``root``, from where the last call with that root stopped.
+
+    ``interval`` (such as "5 seconds") keeps the query running until it is stopped; without it,
+    the query ends when the topic is drained. :func:`read_archive` reads the result.
+    """
+    return keyed.stream_table_sink(
+        topic_scan_earliest(spark, [RELAY_TOPIC], log), f"{root}/archive", ["testid"], list(ARCHIVE_ORDER),
+        f"{root}/checkpoint", prepare=lambda batch: archive_rows(batch, started), processing_time=interval)
+
+
+def read_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The archive under ``root``: one row per distinct message text."""
+    return keyed.read_keyed(spark, f"{root}/archive", ["testid"], list(ARCHIVE_ORDER)).select(
+        "testid", "date", "time1", "time2")
+
+
 def run_raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every relay message stored as an audit row keyed by its (key, value) text."""
-    run = new_run_dir(spark, "raw_archive")
-    stream = topic_scan_earliest(spark, [RELAY_TOPIC], _log(tables_dir))
-    keyed.stream_table_sink(stream, f"{run}/archive", ["testid"], ["partition", "offset"], f"{run}/checkpoint",
-                            prepare=archive_rows).awaitTermination()
-    return keyed.read_keyed(spark, f"{run}/archive", ["testid"], ["partition", "offset"]) \
-        .select("testid", "date", "time1", "time2")
+    root = new_run_dir(spark, "raw_archive")
+    run_to_end(start_archive(spark, _log(tables_dir), root))
+    return read_archive(spark, root)
 
 
 def seed_employee_table(spark: SparkSession, employee: DataFrame, table: str) -> None:
@@ -163,24 +185,49 @@ def employee_writer(table: str, quarantine: str | None):
     return write
 
 
-def employee_ingest(spark: SparkSession, tables_dir: str, quarantine: bool) -> DataFrame:
-    run = new_run_dir(spark, "employee_ingest")
-    table = f"{run}/employee"
-    seed_employee_table(spark, read_table(spark, tables_dir, "employee"), table)
-    stream = topic_scan_earliest(spark, [STAFF_TOPIC], _log(tables_dir))
-    q_table = f"{run}/quarantine" if quarantine else None
-    _drain(stream.writeStream.foreachBatch(employee_writer(table, q_table)), f"{run}/checkpoint")
-    return keyed.read_keyed(spark, table, ["name"], list(topic_ops.LOG_ORDER)).select("name", "salary", "married")
+def start_employee_ingest(spark: SparkSession, employee: DataFrame, log: ParquetLog | KafkaLog, root: str,
+                          quarantine: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Load the staff topic of ``log`` into the employee table under ``root``, from where the last call stopped.
+
+    The first call starts the table from ``employee``. ``interval`` keeps the query running until
+    it is stopped; without it, the query ends when the topic is drained.
+    """
+    table = f"{root}/employee"
+    if not keyed.table_exists(spark, table):
+        seed_employee_table(spark, employee, table)
+    writer = topic_scan_earliest(spark, [STAFF_TOPIC], log).writeStream.foreachBatch(
+        employee_writer(table, f"{root}/quarantine" if quarantine else None))
+    if interval:
+        writer = writer.trigger(processingTime=interval)
+    return micro_batch_run(writer, f"{root}/checkpoint", available_now=interval is None)
+
+
+def read_employees(spark: SparkSession, root: str) -> DataFrame:
+    """The employee table under ``root``."""
+    return keyed.read_keyed(spark, f"{root}/employee", ["name"], list(topic_ops.LOG_ORDER)).select(
+        "name", "salary", "married")
+
+
+def _employees_after(spark: SparkSession, tables_dir: str, log: str, quarantine: bool) -> DataFrame:
+    root = new_run_dir(spark, "employee_ingest")
+    run_to_end(start_employee_ingest(spark, read_table(spark, tables_dir, "employee"), _log(tables_dir, log), root,
+                                     quarantine))
+    return read_employees(spark, root)
 
 
 def run_employee_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee table after loading the staff topic; any malformed message fails the job."""
-    return employee_ingest(spark, tables_dir, quarantine=False)
+    return _employees_after(spark, tables_dir, "topic_log", quarantine=False)
+
+
+def run_employee_ingest_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Employee table after the same fail-fast load of a staff log without malformed messages."""
+    return _employees_after(spark, tables_dir, "staff_log", quarantine=False)
 
 
 def run_employee_ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee table after loading the staff topic, malformed messages quarantined."""
-    return employee_ingest(spark, tables_dir, quarantine=True)
+    return _employees_after(spark, tables_dir, "topic_log", quarantine=True)
 
 
 def ping_records(batch: DataFrame) -> DataFrame:
@@ -215,11 +262,8 @@ def run_micro_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "micro_batch_run")
     log = ParquetLog((table_path(tables_dir, "topic_log"),), max_files_per_trigger=1)
     stream = topic_scan_earliest(spark, ["wiki.relay", "staff.updates", "app.pings", "misc.raw"], log)
-    q = _drain(stream.writeStream.foreachBatch(batch_counter(f"{run}/counts")), f"{run}/checkpoint")
-    progress = spark.createDataFrame(batch_progress(q), "batch_id long, input_rows long")
-    counts = keyed.read_batches(spark, f"{run}/counts").select(F.col("batch_id").cast("bigint"), "n")
-    return progress.join(counts, "batch_id", "left").select("batch_id", "input_rows", F.coalesce("n", F.lit(0))
-                                                               .alias("n"))
+    _drain(stream.writeStream.foreachBatch(batch_counter(f"{run}/counts")), f"{run}/checkpoint")
+    return keyed.read_batches(spark, f"{run}/counts").select(F.col("batch_id").cast("bigint"), "n")
 
 
 def run_console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,8 +293,8 @@ def _relay_fan_out(spark: SparkSession, tables_dir: str, job: str):
     dash = DashboardStream(f"{run}/dashboard")
 
     def relay_branch(stream: DataFrame):
-        return relay_messages(stream).writeStream.format("parquet").partitionBy("topic") \
-            .option("path", f"{run}/relay")
+        return relay_messages(stream).writeStream.foreachBatch(
+            lambda batch, batch_id: keyed.write_batch(batch, f"{run}/relay", batch_id))
 
     def dashboard_branch(stream: DataFrame):
         from eventide.streaming.dashboard import dashboard_updates
@@ -270,14 +314,17 @@ def run_feed_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One feed stream sent to a relay and to the dashboard: rows each branch wrote, and its batches."""
-    run, queries, dash = _relay_fan_out(spark, tables_dir, "stream_fan_out")
-    relay = spark.read.parquet(f"{run}/relay").agg(F.count(F.lit(1)).alias("rows")) \
-        .withColumn("branch", F.lit("relay"))
-    windows = dash.current(spark).agg(F.count(F.lit(1)).alias("rows")).withColumn("branch", F.lit("dashboard"))
-    batches = spark.createDataFrame([(k, len(q.recentProgress)) for k, q in queries.items()],
-                                    "branch string, batches int")
-    return relay.unionByName(windows).join(batches, "branch").select("branch", "rows", "batches")
+    """One feed stream sent to a relay and to the dashboard: rows each branch wrote, in how many batches."""
+    run, _, dash = _relay_fan_out(spark, tables_dir, "stream_fan_out")
+    windows = dash.current(spark).agg(F.count(F.lit(1)).alias("rows"))
+
+    def batches(table: str) -> DataFrame:
+        return keyed.read_batches(spark, table).agg(F.count_distinct("batch_id").cast("int").alias("batches"))
+
+    relay = keyed.read_batches(spark, f"{run}/relay").agg(F.count(F.lit(1)).alias("rows"))
+    return relay.crossJoin(batches(f"{run}/relay")).withColumn("branch", F.lit("relay")).unionByName(
+        windows.crossJoin(batches(dash.windows)).withColumn("branch", F.lit("dashboard"))).select(
+        "branch", "rows", "batches")
 
 
 def run_change_dashboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,7 +346,7 @@ def run_http_post_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     themselves are written as the log.
     """
     run = new_run_dir(spark, "http_post_sink")
-    windows = feed_ops.change_dashboard(read_table(spark, tables_dir, "feed_events"))
+    windows = feed_ops.change_dashboard(read_for_parsing(spark, tables_dir, "feed_events"))
     requests = snapshot_requests(windows)
     url = spark.conf.get(DASHBOARD_URL_CONF, None)
     if url:
@@ -326,14 +373,14 @@ def run_change_dashboard_elapsed(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_elapsed_flush_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed, the elapsed flush windows and their valid-row counts."""
-    return elapsed.elapsed_flush_window(read_table(spark, tables_dir, "feed_events"))
+    return elapsed.elapsed_flush_window(read_for_parsing(spark, tables_dir, "feed_events"))
 
 
 def run_window_counts_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-window wikimedia and wikidata counts appended once per window to a table."""
     from eventide.sinks.table import append_once
     run = new_run_dir(spark, "window_counts_sink")
-    windows = feed_ops.change_dashboard(read_table(spark, tables_dir, "feed_events"))
+    windows = feed_ops.change_dashboard(read_for_parsing(spark, tables_dir, "feed_events"))
     rows = windows.select(utc_text("window_start").alias("date"),
                           F.col("wikimedia").alias("wiki_commons"), F.col("wikidata").alias("wiki_data"))
     append_once(rows, f"{run}/window_counts", ["date"])

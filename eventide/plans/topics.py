@@ -12,7 +12,10 @@ from eventide.operators import feed as feed_ops
 from eventide.operators import topic as ops
 from eventide.operators.rows import filter_computed
 from eventide.plans.defaults import RUN_START, TOKEN_LENGTH, TOKEN_SEED
-from eventide.sources.tables import read_table
+from eventide.sinks import keyed
+from eventide.sources.tables import new_run_dir, read_for_parsing, read_table, table_path
+from eventide.sources.topic import ParquetLog, topic_scan_earliest
+from eventide.streaming.runs import micro_batch_run, run_to_end
 
 # Topics of the message log.
 RELAY_TOPIC = "wiki.relay"
@@ -22,7 +25,7 @@ RAW_TOPIC = "misc.raw"
 
 
 def _log(spark: SparkSession, tables_dir: str, *topics: str) -> DataFrame:
-    log = read_table(spark, tables_dir, "topic_log")
+    log = read_for_parsing(spark, tables_dir, "topic_log")
     return ops.of_topic(log, *topics) if topics else log
 
 
@@ -91,8 +94,15 @@ def run_json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_relay_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard rebuilt from the relay topic, windowed by message time."""
-    return relay_dashboard(_log(spark, tables_dir, RELAY_TOPIC))
+    """The dashboard rebuilt from the relay topic, windowed by message time.
+
+    The topic is read as a stream and kept as a table of its own, so a restart reads only what is new.
+    """
+    run = new_run_dir(spark, "relay_dashboard")
+    stream = topic_scan_earliest(spark, [RELAY_TOPIC], ParquetLog((table_path(tables_dir, "topic_log"),)))
+    received = stream.writeStream.format("parquet").option("path", f"{run}/messages")
+    run_to_end(micro_batch_run(received, f"{run}/checkpoint", available_now=True))
+    return relay_dashboard(read_for_parsing(spark, run, "messages", suffix=""))
 
 
 def relay_dashboard(relay: DataFrame, duration: str = "5 seconds") -> DataFrame:
@@ -107,18 +117,11 @@ def relay_dashboard(relay: DataFrame, duration: str = "5 seconds") -> DataFrame:
 
 
 def run_keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed staff messages compacted to the last value per key, written as a keyed table.
-
-    The batch is written twice under the same batch id to show that a replay leaves the table
-    unchanged.
-    """
-    from eventide.sinks import keyed
-    from eventide.sources.tables import new_run_dir
+    """Keyed staff messages compacted to the last value per key, written as a keyed table."""
     table = f"{new_run_dir(spark, 'keyed_upsert')}/compacted"
     rows = _log(spark, tables_dir, STAFF_TOPIC).filter(F.col("key").isNotNull()) \
         .select("key", "value", *ops.LOG_ORDER, F.col("value").isNull().alias("deleted"))
-    for _ in range(2):
-        keyed.upsert_batch(rows, table, 0, ["key"], list(ops.LOG_ORDER))
+    keyed.upsert_batch(rows, table, 0, ["key"], list(ops.LOG_ORDER))
     merged = keyed.read_keyed(spark, table, ["key"], list(ops.LOG_ORDER), deleted="deleted")
     return merged.select(F.col("key").cast("string").alias("key"), "value", *ops.LOG_ORDER)
 

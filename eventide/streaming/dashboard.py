@@ -70,6 +70,10 @@ class _InputRows(StreamingQueryListener):
         pass
 
 
+#: Added to the last batch's id for what a flush after it wrote.
+FLUSHED = 1 << 40
+
+
 class DashboardStream:
     """Tables of one dashboard deployment: windows, progress, posted windows and late-row counts."""
 
@@ -113,7 +117,8 @@ class DashboardStream:
     def _progress_before(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
         if not keyed.table_exists(spark, self.progress):
             return None, None
-        row = keyed.read_batches(spark, self.progress).filter(F.col(keyed.BATCH_COLUMN) < batch_id) \
+        # A flush counts from the batch after which it ran.
+        row = keyed.read_batches(spark, self.progress).filter(F.col(keyed.BATCH_COLUMN) % FLUSHED < batch_id) \
             .agg(F.max("high_us"), F.max("closed_us")).first()
         return row[0], row[1]
 
@@ -138,23 +143,37 @@ class DashboardStream:
             marks = spark.createDataFrame([(int(max(highs)), closed_us)], "high_us long, closed_us long")
             keyed.write_batch(marks, self.progress, batch_id)
 
-    def flush(self, spark: SparkSession, batch_id: int = 1 << 40) -> None:
-        """At the end of a bounded run: close and post every window not posted yet."""
-        if keyed.table_exists(spark, self.windows):
-            _, prev_closed = self._progress_before(spark, batch_id)
-            self._post(spark, self._closed_between(spark, prev_closed, None), batch_id)
+    def flush(self, spark: SparkSession) -> None:
+        """At the end of a bounded run: close and post every window not posted yet.
+
+        What it closed is recorded, so neither a second flush nor a restarted stream posts a window again.
+        """
+        if not keyed.table_exists(spark, self.progress):
+            return
+        last = keyed.read_batches(spark, self.progress).agg(F.max(F.col(keyed.BATCH_COLUMN) % FLUSHED)).first()[0]
+        if keyed.table_exists(spark, keyed.batch_path(self.progress, FLUSHED + last)):
+            return
+        end_us = keyed.read_batches(spark, self.windows).agg(F.max(F.unix_micros("window_end"))).first()[0]
+        high, closed = self._progress_before(spark, last + 1)
+        self._post(spark, self._closed_between(spark, closed, None), FLUSHED + last)
+        marks = spark.createDataFrame([(high, max(end_us, closed or end_us))], "high_us long, closed_us long")
+        keyed.write_batch(marks, self.progress, FLUSHED + last)
 
     def record_late_rows(self, spark: SparkSession, query) -> None:
-        """Write how many rows the watermark left out: rows read less rows that reached a window."""
+        """Write how many of this run's rows the watermark left out: rows read less rows that reached a window.
+
+        Every run adds its own row, so the sums over the table hold for all runs together.
+        """
         per_batch = {int(p["batchId"]): int(p["numInputRows"]) for p in query.recentProgress}
         if self._input_rows is not None:
             per_batch.update(self._input_rows.rows)
             spark.streams.removeListener(self._input_rows)
             self._input_rows = None
-        read = sum(per_batch.values())
-        kept = 0
+        read, kept = sum(per_batch.values()), 0
         if keyed.table_exists(spark, self.windows):
             kept = keyed.read_keyed(spark, self.windows, ["window_start"]).agg(F.sum("_rows")).first()[0] or 0
+        if keyed.table_exists(spark, self.late):
+            kept -= spark.read.parquet(self.late).agg(F.sum("n_kept")).first()[0] or 0
         df = spark.createDataFrame([(int(read), int(kept), int(read - kept))], "n_read long, n_kept long, n_late long")
         df.write.mode("append").parquet(self.late)
 

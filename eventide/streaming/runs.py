@@ -43,11 +43,6 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> Streami
     return query
 
 
-def batch_progress(query: StreamingQuery) -> list[tuple[int, int]]:
-    """(batch id, input rows) of the query's recent micro-batches."""
-    return [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
-
-
 def stream_fan_out(stream: DataFrame, branches: dict[str, Callable[[DataFrame], DataStreamWriter]],
                    checkpoint_root: str, available_now: bool = True) -> dict[str, StreamingQuery]:
     """Send one input stream to several sinks, each query with its own checkpoint and progress."""

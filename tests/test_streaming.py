@@ -336,3 +336,47 @@ def test_fan_out_branches_each_see_everything(spark, sf001):
     assert out["relay"][0] == spark.read.parquet(f"{sf001}/feed_events.parquet").count()
     assert out["dashboard"][0] == dashboard.run_change_dashboard(spark, sf001).count()
     assert out["relay"][1] >= 1 and out["dashboard"][1] >= 1
+
+
+def test_dashboard_posts_once_over_restarts(spark, sf01):
+    from eventide.streaming.dashboard import DashboardStream
+    from eventide.streaming.runs import run_to_end
+    feed = spark.read.parquet(f"{sf01}/feed_events.parquet")
+    root = new_run_dir(spark, "test_dash_restart")
+    middle = feed.approxQuantile("seq", [0.5], 0.01)[0]
+    for part in (F.col("seq") <= middle, F.col("seq") > middle):
+        feed.filter(part).coalesce(1).write.mode("append").parquet(root + "/feed")
+        dash = DashboardStream(root)
+        q = run_to_end(dash.start(spark.readStream.schema(feed.schema).parquet(root + "/feed")))
+        dash.record_late_rows(spark, q)
+        dash.flush(spark)
+        dash.flush(spark)
+    posted = keyed.read_batches(spark, dash.posted)
+    assert posted.count() == posted.select("window_start").distinct().count() > 0
+    read, kept, late = spark.read.parquet(dash.late).agg(F.sum("n_read"), F.sum("n_kept"), F.sum("n_late")).first()
+    in_windows = keyed.read_keyed(spark, dash.windows, ["window_start"]).agg(F.sum("_rows")).first()[0]
+    assert (read, kept, late) == (feed.count(), in_windows, feed.count() - in_windows) and late >= 0
+
+
+def test_every_batch_is_reported(spark, sf001, tmp_path):
+    log = spark.read.parquet(f"{sf001}/topic_log.parquet")
+    log.repartition(6).write.parquet(f"{tmp_path}/topic_log.parquet")
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        batches = streams.run_micro_batch_run(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+    assert len(batches) == 6 and sum(r.n for r in batches) == log.count()
+
+
+def test_loaders_continue_from_their_root(spark, sf001):
+    from eventide.sources.topic import ParquetLog
+    from eventide.streaming.runs import run_to_end
+    root, log = new_run_dir(spark, "test_root"), spark.read.parquet(f"{sf001}/staff_log.parquet")
+    employee = spark.read.parquet(f"{sf001}/employee.parquet")
+    for part in ("offset % 2 = 0", "offset % 2 = 1"):
+        log.filter(part).coalesce(1).write.mode("append").parquet(root + "/log")
+        run_to_end(streams.start_employee_ingest(spark, employee, ParquetLog((root + "/log",)), root))
+    got, once = streams.read_employees(spark, root), streams.run_employee_ingest_clean(spark, sf001)
+    assert got.count() == once.count() > employee.count() and got.exceptAll(once).count() == 0
