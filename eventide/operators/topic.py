@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.json import (is_json_value, json_encode, json_object_strings, parse_single_object,
@@ -214,3 +214,20 @@ def to_messages(df: DataFrame, value_text: Column, topic: str) -> DataFrame:
     """Keyless UTF-8 messages for ``topic`` (key null, value the encoded text)."""
     return df.select(F.lit(None).cast("binary").alias("key"), F.encode(value_text, "UTF-8").alias("value"),
                      F.lit(topic).alias("topic"))
+
+
+def employee_history(log: DataFrame) -> DataFrame:
+    """Versions of each employee's (salary, married), with the time span in which each one held.
+
+    Malformed messages are ignored. Of a name's messages with equal timestamps only the last counts;
+    a version starts where salary or married differs from the message before.
+    """
+    good = filter_computed(with_employee_checks(log), F.col("reason").isNull())
+    last = latest_per_key(good.select("name", "salary", "married", *LOG_ORDER), ["name", "timestamp"],
+                          ["partition", "offset"], ["salary", "married"])
+    by_time = Window.partitionBy("name").orderBy("timestamp")
+    state = F.struct("salary", "married")
+    starts = last.withColumn("_before", F.lag(state).over(by_time)).filter(
+        F.col("_before").isNull() | ~state.eqNullSafe(F.col("_before")))
+    return starts.select("name", "salary", "married", F.col("timestamp").alias("valid_from"),
+                         F.lead("timestamp").over(by_time).alias("valid_to"))

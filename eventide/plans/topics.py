@@ -82,6 +82,13 @@ def run_employee_reject_report(spark: SparkSession, tables_dir: str) -> DataFram
     return ops.employee_rejects(_log(spark, tables_dir, STAFF_TOPIC))
 
 
+def run_employee_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each employee's salary and marital history from the staff topic, written as a table."""
+    out = f"{new_run_dir(spark, 'employee_history')}/history"
+    ops.employee_history(_log(spark, tables_dir, STAFF_TOPIC)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def run_topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: counts, offset range, gaps, repeats and time range."""
     return ops.topic_partition_offsets(_log(spark, tables_dir))

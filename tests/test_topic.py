@@ -140,3 +140,19 @@ def test_json_encode_round_trip(spark, sf01):
         o = json.loads(r.json)
         assert list(o) == ["name", "salary", "married"] and (o["salary"], o["married"]) == emp[o["name"]]
         assert r.json == json.dumps(o)
+
+
+def test_employee_history_equals_a_plain_walk(spark, sf01):
+    good = ops.with_employee_checks(spark.read.parquet(f"{sf01}/topic_log.parquet").filter("topic = 'staff.updates'"))
+    rows = sorted((r.name, r.timestamp, r.partition, r.offset, r.salary, r.married) for r in
+                  good.filter("reason IS NULL").dropDuplicates(["partition", "offset"]).collect())
+    last = {(name, ts): (salary, married) for name, ts, _, _, salary, married in rows}
+    expected = []
+    for (name, ts), state in last.items():
+        if expected and expected[-1][0] == name:
+            if expected[-1][1:3] == state:
+                continue
+            expected[-1] = (*expected[-1][:4], ts)
+        expected.append((name, *state, ts, None))
+    got = topics.run_employee_history(spark, sf01).collect()
+    assert len(got) == len(expected) and set(map(tuple, got)) == set(expected)
