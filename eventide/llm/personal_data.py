@@ -9,6 +9,8 @@ identifiers. All of it is DataFrame work: one pass over the texts, then grouped
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,30 +33,55 @@ CANDIDATE = rf"(?:\G|(?<![{_WORD}@]))(?=[A-Za-z._%+@-]*+[0-9])[{_WORD}@]{{6,}}+"
 #: Distinct seeds a pattern needs, the share of its identifiers that must be known, and the turns taken.
 SUPPORT, CONFIDENCE, TURNS = 3, 0.6, 3
 _SPAN = "struct<start:int,kind:int,end:int>"
+_HITS = "array<struct<start:int,end:int,value:string,before:string>>"
+#: Matches of a text that are handled in one go.
+STRETCH = 64
 
 
 def _found(text: Column, pattern: str) -> Column:
     """Matches from left to right: start and end in code points, the matched text, and up to 60 characters before."""
-    # Matches and the gaps between them take turns, so their lengths add up to the positions.
-    both = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"),
-                    F.split(text, pattern, -1).alias("gaps"))
-    kind = "array<struct<start:int,end:int,value:string,before:string>>"
-
     def step(acc: Column, pair: Column) -> Column:
         start = acc["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["hit"])
         hit = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"),
                        F.right(pair["gap"], F.lit(60)).alias("before"))
-        return F.struct(end.alias("at"), F.array_append(acc["out"], hit).cast(kind).alias("out"))
+        return F.struct(end.alias("at"), F.array_append(acc["out"], hit).cast(_HITS).alias("out"))
+
+    def walk(pairs: Column) -> Column:
+        return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(_HITS).alias("out")), step)
+
+    def moved(stretch: Column, by: Column) -> Column:
+        return F.transform(stretch["out"], lambda hit: F.struct(
+            (hit["start"] + by).alias("start"), (hit["end"] + by).alias("end"), hit["value"].alias("value"),
+            hit["before"].alias("before")))
+
+    # Matches and the gaps between them take turns, so their lengths add up to the positions. Appending
+    # copies what is there, so positions are counted in short stretches, which are then moved into place.
+    both = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"),
+                    F.split(text, pattern, -1).alias("gaps"))
+    pairs = _bound(both, lambda found: F.zip_with(
+        found["hits"], F.slice(found["gaps"], F.lit(1), F.size(found["hits"])),
+        lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap"))))
+    stretches = _bound(pairs, lambda found: F.transform(_stretches(found), walk))
+    return _bound(stretches, lambda walked: F.flatten(F.zip_with(walked, _sums_before(walked), moved)))
+
+
+def _stretches(items: Column) -> Column:
+    """``items`` in stretches of ``STRETCH``, so that work over pairs of them stays within short arrays."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(STRETCH))
+    return F.transform(starts, lambda first: F.slice(items, first + 1, F.lit(STRETCH)))
 
-    def walk(found: Column) -> Column:
-        pairs = F.zip_with(found["hits"], F.slice(found["gaps"], F.lit(1), F.size(found["hits"])),
-                           lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
-        return F.aggregate(pairs, start, step, lambda acc: acc["out"])
 
-    # A one-element array binds the matches to a name, so the text is searched once.
-    return F.element_at(F.transform(F.array(both), walk), 1)
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _sums_before(stretches: Column) -> Column:
+    """For every stretch, the characters in all stretches before it."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("out"))
+    return F.aggregate(stretches, start, lambda acc, stretch: F.struct(
+        (acc["at"] + stretch["at"]).alias("at"), F.array_append(acc["out"], acc["at"]).alias("out")), lambda acc: acc["out"])
 
 
 def _luhn(digits: Column) -> Column:
@@ -99,7 +126,11 @@ def _searched(docs: DataFrame) -> DataFrame:
 
 def _occurrences(searched: DataFrame) -> DataFrame:
     """One row per candidate with two words before it: its pattern, its text, and its kind if that is known."""
-    each = searched.filter(F.size("candidates") > 0).select("row", "base", F.explode("candidates").alias("c"))
+    stretches = searched.filter(F.size("candidates") > 0).select(
+        "row", "base", F.explode(_stretches(F.col("candidates"))).alias("stretch"))
+    first, last = F.element_at("stretch", 1), F.element_at("stretch", -1)
+    near = F.filter("base", lambda s: (s["start"] < last["end"]) & (s["end"] > first["start"]))
+    each = stretches.select("row", near.alias("base"), "stretch").select("row", "base", F.explode("stretch").alias("c"))
     seed = F.filter("base", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start")))
     pattern = F.lower(F.regexp_extract("c.before", r"(\S+\s+\S*[\s=:(\"'])$", 1))
     return each.select("row", F.col("c.start").alias("start"), F.col("c.end").alias("end"),
@@ -155,15 +186,25 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     marked = find_personal_data(docs).filter(F.size("spans") > 0).groupBy("doc_id", "text_hash").agg(
         F.first("spans").alias("spans")).select(F.struct("doc_id", "text_hash").alias("marked_key"), "spans")
     names = F.array(*[F.lit(f"<{kind.upper()}>") for kind in KINDS])
+    cuts = "array<struct<after:int,start:int,kind:int>>"
 
     def step(acc: Column, span: Column) -> Column:
-        before = F.substr(docs.text, acc["at"] + 1, span["start"] - acc["at"])
-        fresh = span["start"] >= acc["at"]
-        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), F.when(fresh, F.concat(
-            acc["out"], before, F.get(names, span["kind"]))).otherwise(acc["out"]).alias("out"))
-
-    masked = F.aggregate(marked.spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                         lambda acc: F.concat(acc["out"], F.substr(docs.text, acc["at"] + 1, F.char_length(docs.text))))
+        cut = F.struct(acc["at"].alias("after"), span["start"].alias("start"), span["kind"].alias("kind"))
+        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), F.when(
+            span["start"] >= acc["at"], F.array_append(acc["out"], cut)).otherwise(acc["out"]).alias("out"))
+
+    def replaced_stretch(stretch: Column) -> Column:
+        # Positions are found by counting from the front, so a stretch first takes its own part of the text.
+        begin = F.element_at(stretch, 1)["after"]
+        own = F.substr(docs.text, begin + 1, F.element_at(stretch, -1)["start"] - begin)
+        return _bound(own, lambda part: F.array_join(F.transform(stretch, lambda cut: F.concat(
+            F.substr(part, cut["after"] - begin + 1, cut["start"] - cut["after"]), F.get(names, cut["kind"]))), ""))
+
+    def replaced(walked: Column) -> Column:
+        parts = F.transform(_stretches(walked["out"]), replaced_stretch)
+        return F.concat(F.array_join(parts, ""), F.substr(docs.text, walked["at"] + 1, F.char_length(docs.text)))
+
+    masked = F.aggregate(marked.spans, F.struct(F.lit(0).alias("at"), F.array().cast(cuts).alias("out")), step, replaced)
     key = F.struct(docs.doc_id.cast("long").alias("doc_id"),
                    F.xxhash64(F.coalesce(docs.text.cast("string"), F.lit(""))).alias("text_hash"))
     joined = docs.join(marked, key.eqNullSafe(marked.marked_key), "left")

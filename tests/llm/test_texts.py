@@ -116,7 +116,8 @@ def test_identifiers_by_form(documents, odd_documents, no_documents):
     parts = ["a@b.c", "x.y@", "@", "d-e.f", "1.2.3.4", "256.1.1.1", ".", "4111 1111 1111 1111", "4111-1111-1111-1112",
              "+1 (555) 010-9999", "+", "12", " ", " ", "é", "🙂", "_", "-", "n@m.o_p@q.r", "\n"]
     rng = random.Random(9)
-    docs = odd_documents.unionByName(documents([(100 + i, "".join(rng.choices(parts, k=rng.randrange(14)))) for i in range(1500)]))
+    docs = odd_documents.unionByName(documents([(100 + i, "".join(rng.choices(parts, k=rng.randrange(14)))) for i in range(1500)] +
+                                               [(5000, "".join(rng.choices(parts, k=60_000)))]))
     found = personal_data.find_personal_data(docs)
     got = sorted((r.doc_id, r.s) for r in found.select("doc_id", personal_data.span_text(found.base).alias("s")).collect())
     assert got == sorted((r.doc_id, plain_spans(r.text or "")) for r in docs.collect())
@@ -132,6 +133,12 @@ def test_contexts_discover_unseen_identifiers(documents):
     assert masked[51] == "The lot has 5550199 parts."
 
 
+def test_masking_of_a_long_text(documents):
+    # Made-up addresses, many more than are located in one go.
+    docs = documents([(1, "é ".join(f"write to a{i}@b.example or" for i in range(5000)))])
+    assert personal_data.mask_personal_data(docs).first().text == "é ".join(["write to <EMAIL> or"] * 5000)
+
+
 def test_masking_keeps_rows_and_columns(odd_documents):
     masked = personal_data.mask_personal_data(odd_documents)
     assert masked.columns == odd_documents.columns
