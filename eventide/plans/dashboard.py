@@ -14,15 +14,25 @@ from eventide.functions.snapshot import snapshot_document
 from eventide.functions.text import PROJECTS, host_prefix, language_name, run_timestamp
 from eventide.operators import feed as ops
 from eventide.operators.rows import filter_computed
-from eventide.sources.tables import read_for_parsing, read_table
+from eventide.sinks.http import dashboard_sender, http_post_sink
+from eventide.sources.tables import new_run_dir, read_for_parsing, read_table
+from eventide.streaming.dashboard import snapshot_requests
 
 # The dashboard's flush period.
 DASHBOARD_PERIOD = "5 seconds"
 
 
+def post_dashboard(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The dashboard's windows, and the log of posting each one's snapshot once."""
+    root = new_run_dir(spark, "change_dashboard")
+    ops.change_dashboard(read_for_parsing(spark, tables_dir, "feed_events"), DASHBOARD_PERIOD).write.parquet(f"{root}/windows")
+    windows = spark.read.parquet(f"{root}/windows")
+    return windows, http_post_sink(snapshot_requests(windows), dashboard_sender(spark), f"{root}/requests")
+
+
 def run_change_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per 5-second window of the change feed: the snapshot the dashboard receives."""
-    return ops.change_dashboard(read_for_parsing(spark, tables_dir, "feed_events"), DASHBOARD_PERIOD)
+    """Per 5-second window of the change feed: the snapshot the dashboard receives, posted once."""
+    return post_dashboard(spark, tables_dir)[0]
 
 
 def run_change_dashboard_per_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

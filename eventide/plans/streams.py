@@ -17,15 +17,17 @@ from eventide.functions.json import is_json_value, json_object_strings, json_str
 from eventide.functions.text import utc_text
 from eventide.operators import feed as feed_ops
 from eventide.operators import topic as topic_ops
+from eventide.plans.dashboard import post_dashboard
 from eventide.plans.defaults import RUN_START, TOKEN_LENGTH, TOKEN_SEED
 from eventide.sinks import keyed
 from eventide.sinks.console import print_lines
-from eventide.sinks.http import RecordingSender, http_post_sink, read_recorded, read_recorded_table, urllib_sender
+from eventide.sinks.http import dashboard_sender
 from eventide.sinks.topic import publish_stream
 from eventide.sources.tables import new_run_dir, read_for_parsing, read_table, read_table_stream, table_path
 from eventide.sources.topic import KafkaLog, ParquetLog, topic_scan_earliest
 from eventide.streaming import elapsed
-from eventide.streaming.dashboard import DashboardStream, snapshot_requests
+from eventide.streaming.dashboard import DashboardStream
+from eventide.streaming.elapsed_dashboard import ElapsedDashboard
 from eventide.streaming.runs import micro_batch_run, run_to_end, stream_fan_out
 
 PINGS_TOPIC = "app.pings"
@@ -38,26 +40,6 @@ def _log(tables_dir: str, name: str = "topic_log") -> ParquetLog:
     return ParquetLog((table_path(tables_dir, name),))
 
 
-# Spark setting naming the dashboard endpoint that closed windows are posted to.
-DASHBOARD_URL_CONF = "spark.eventide.dashboard.url"
-
-
-def _local_folder(path: str) -> str | None:
-    """``path`` as a plain file-system path when it is one (executors write there directly)."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return None if "://" in path else path
-
-
-def dashboard_sender(spark: SparkSession, run: str):
-    """The configured endpoint; else a recording receiver when the run folder is a local path."""
-    url = spark.conf.get(DASHBOARD_URL_CONF, None)
-    if url:
-        return urllib_sender(url)
-    local = _local_folder(run)
-    return RecordingSender(f"{local}/requests") if local is not None else None
-
-
 def _drain(writer, checkpoint: str):
     return run_to_end(micro_batch_run(writer, checkpoint, available_now=True))
 
@@ -331,7 +313,7 @@ def run_change_dashboard_stream(spark: SparkSession, tables_dir: str) -> DataFra
     """The live dashboard over the feed as a stream: one snapshot per closed 5-second window."""
     run = new_run_dir(spark, "change_dashboard_stream")
     events = read_table_stream(spark, tables_dir, "feed_events")
-    dash = DashboardStream(run, sender=dashboard_sender(spark, run))
+    dash = DashboardStream(run, sender=dashboard_sender(spark))
     q = run_to_end(dash.start(events))
     dash.record_late_rows(spark, q)
     dash.flush(spark)
@@ -339,36 +321,15 @@ def run_change_dashboard_stream(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def run_http_post_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The request log of posting every dashboard window once, as a recording receiver keeps it.
-
-    With a configured endpoint the requests are also sent there. A recording receiver writes
-    from the executors, so it needs a local or mounted folder; on other storage the requests
-    themselves are written as the log.
-    """
-    run = new_run_dir(spark, "http_post_sink")
-    windows = feed_ops.change_dashboard(read_for_parsing(spark, tables_dir, "feed_events"))
-    requests = snapshot_requests(windows)
-    url = spark.conf.get(DASHBOARD_URL_CONF, None)
-    if url:
-        http_post_sink(requests, "idempotency_key", "body", urllib_sender(url))
-    local = _local_folder(run)
-    if local is not None:
-        http_post_sink(requests, "idempotency_key", "body", RecordingSender(f"{local}/requests"))
-        log = read_recorded(spark, f"{local}/requests")
-    else:
-        requests.select("idempotency_key", "body").write.parquet(f"{run}/requests")
-        log = read_recorded_table(spark, f"{run}/requests")
-    keys = windows.select("window_start", utc_text("window_start", fraction_digits=0).alias("idempotency_key"))
-    return keys.join(log, "idempotency_key").select("window_start", "idempotency_key", "body")
+    """The request log of posting every dashboard window once."""
+    return post_dashboard(spark, tables_dir)[1].select("window_start", "idempotency_key", "body")
 
 
 def run_change_dashboard_elapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard with the per-feed elapsed flush rule, state kept across micro-batches."""
-    run = new_run_dir(spark, "change_dashboard_elapsed")
-    changes = feed_ops.with_changes(read_table_stream(spark, tables_dir, "feed_events"))
-    scan = elapsed.elapsed_scan_stream(changes)
-    _drain(scan.writeStream.format("parquet").option("path", f"{run}/scan"), f"{run}/checkpoint")
-    return elapsed.dashboard_from_scan(spark.read.parquet(f"{run}/scan"))
+    """The dashboard with the per-feed elapsed flush rule, kept up to date by every micro-batch."""
+    dash = ElapsedDashboard(new_run_dir(spark, "change_dashboard_elapsed"))
+    run_to_end(dash.start(read_table_stream(spark, tables_dir, "feed_events")))
+    return dash.current(spark)
 
 
 def run_elapsed_flush_window(spark: SparkSession, tables_dir: str) -> DataFrame:

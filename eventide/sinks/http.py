@@ -1,24 +1,26 @@
 """Best-effort HTTP delivery of snapshots, one POST per row, from the executors.
 
 Each request carries an idempotency key (the window start), so a retried task that sends
-again is recognised by the receiver. Sends have a timeout; failures and non-success statuses
-are counted in an accumulator and never stop the query. The sender is injectable: tests and
-offline runs use :class:`RecordingSender`, which appends requests to files instead.
+again is recognised by the receiver. Sends have a timeout and never stop the query. Spark
+writes every request with its status to a log table, which also shows the failed ones.
 """
 
 from __future__ import annotations
 
-import json
-import os
 import urllib.request
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.sinks import keyed
+
 Sender = Callable[[str, str, float], int]
 
+# Spark setting naming the dashboard endpoint that closed windows are posted to.
+DASHBOARD_URL_CONF = "spark.eventide.dashboard.url"
+
 
 def urllib_sender(url: str, headers: dict[str, str] | None = None) -> Sender:
     """A sender that POSTs JSON to ``url``; returns the HTTP status (0 on connection errors)."""
@@ -34,72 +36,37 @@ def urllib_sender(url: str, headers: dict[str, str] | None = None) -> Sender:
     return send
 
 
-class RecordingSender:
-    """Records each request as a JSON line in a new file under ``folder`` (one file per task run).
-
-    A stand-in receiver for tests and offline runs. Executors write with plain file I/O, so
-    ``folder`` must be a local path or a mount every executor shares (``file:`` URIs accepted).
-    """
-
-    def __init__(self, folder: str):
-        if "://" in folder and not folder.startswith("file:"):
-            raise ValueError(f"recording folder must be a shared file-system mount, not {folder!r}")
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
-
-    def open(self) -> "_RecordingSend":
-        os.makedirs(self.folder, exist_ok=True)
-        return _RecordingSend(os.path.join(self.folder, f"requests-{uuid.uuid4().hex}.jsonl"))
-
+def record_only(key: str, body: str, timeout: float) -> int:
+    """Accepts every request without sending it: the log table alone receives it."""
+    return 200
 
-class _RecordingSend:
-    def __init__(self, path: str):
-        self.fh = open(path, "a", encoding="utf-8")
 
-    def __call__(self, key: str, body: str, timeout: float) -> int:
-        self.fh.write(json.dumps({"idempotency_key": key, "body": body}) + "\n")
-        self.fh.flush()
-        return 200
+def dashboard_sender(spark: SparkSession) -> Sender:
+    """The endpoint that ``DASHBOARD_URL_CONF`` names; without one, requests are only recorded."""
+    url = spark.conf.get(DASHBOARD_URL_CONF, None)
+    return urllib_sender(url) if url else record_only
 
-    def close(self) -> None:
-        self.fh.close()
 
+def http_post_sink(requests: DataFrame, sender: Sender, log: str, batch_id: int = 0, timeout: float = 5.0) -> DataFrame:
+    """POST every row's ``body`` with its ``idempotency_key`` and write the rows, with a ``status``, to ``log``.
 
-def post_rows(rows: Iterable, sender_factory, timeout: float, failures) -> None:
-    send = sender_factory()
-    try:
-        for row in rows:
-            try:
-                status = send(row["idempotency_key"], row["body"], timeout)
-            except Exception:
-                status = 0
-            if not (200 <= status < 300):
-                failures.add(1)
-    finally:
-        close = getattr(send, "close", None)
-        if close:
-            close()
-
-
-def http_post_sink(df: DataFrame, key: str, body: str, sender: Sender | RecordingSender,
-                   timeout: float = 5.0, failures=None):
-    """POST every row's ``body`` with idempotency key ``key``; returns the failure accumulator.
-
-    Rows are sent from the executors, a partition at a time; nothing passes through the driver.
+    Returns the log's rows of this batch. The status is 0 if the sender failed.
     """
-    spark = df.sparkSession
-    acc = failures if failures is not None else spark.sparkContext.accumulator(0)
-    factory = sender.open if isinstance(sender, RecordingSender) else (lambda: sender)
-    rows = df.select(F.col(key).alias("idempotency_key"), F.col(body).alias("body"))
-    rows.foreachPartition(lambda it: post_rows(it, factory, timeout, acc))
-    return acc
+    def attempt(key: str, body: str) -> int:
+        try:
+            return int(sender(key, body, timeout))
+        except Exception:
+            return 0
 
+    @F.pandas_udf("int")
+    def post(keys: pd.Series, bodies: pd.Series) -> pd.Series:
+        return pd.Series([attempt(key, body) for key, body in zip(keys, bodies)], dtype="int32")
 
-def read_recorded(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests a :class:`RecordingSender` received, one row per idempotency key."""
-    log = spark.read.schema("idempotency_key string, body string").json(folder)
-    return log.groupBy("idempotency_key").agg(F.min("body").alias("body"))
+    sent = requests.withColumn("status", post.asNondeterministic()("idempotency_key", "body"))
+    keyed.write_batch(sent, log, batch_id)
+    return requests.sparkSession.read.parquet(keyed.batch_path(log, batch_id))
 
 
-def read_recorded_table(spark: SparkSession, path: str) -> DataFrame:
-    """A request log written as a Parquet table, one row per idempotency key."""
-    return spark.read.parquet(path).groupBy("idempotency_key").agg(F.min("body").alias("body"))
+def failed_sends(log: DataFrame) -> DataFrame:
+    """The requests in a log that got no success status."""
+    return log.filter(~F.col("status").between(200, 299))

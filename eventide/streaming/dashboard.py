@@ -24,7 +24,7 @@ from eventide.functions.snapshot import snapshot_document
 from eventide.functions.text import PROJECTS, utc_text
 from eventide.operators import feed as feed_ops
 from eventide.sinks import keyed
-from eventide.sinks.http import RecordingSender, Sender, http_post_sink
+from eventide.sinks.http import Sender, http_post_sink
 
 
 def dashboard_updates(events: DataFrame, watermark: str = "10 minutes", duration: str = "5 seconds") -> DataFrame:
@@ -75,14 +75,15 @@ FLUSHED = 1 << 40
 
 
 class DashboardStream:
-    """Tables of one dashboard deployment: windows, progress, posted windows and late-row counts."""
+    """Tables of one dashboard deployment: windows, progress, posted windows, requests and late-row counts."""
 
-    def __init__(self, root: str, sender: Sender | RecordingSender | None = None,
+    def __init__(self, root: str, sender: Sender | None = None,
                  delay_us: int = 10 * 60 * 1_000_000, timeout: float = 5.0):
         self.root = root.rstrip("/")
         self.windows = f"{self.root}/windows"
         self.progress = f"{self.root}/progress"
         self.posted = f"{self.root}/posted"
+        self.requests = f"{self.root}/requests"
         self.late = f"{self.root}/late_rows"
         self.checkpoint = f"{self.root}/checkpoint"
         self.sender = sender
@@ -112,7 +113,7 @@ class DashboardStream:
         keyed.write_batch(closed, self.posted, batch_id)
         if self.sender is not None:
             posted = spark.read.parquet(keyed.batch_path(self.posted, batch_id))
-            http_post_sink(snapshot_requests(posted), "idempotency_key", "body", self.sender, self.timeout)
+            http_post_sink(snapshot_requests(posted), self.sender, self.requests, batch_id, self.timeout)
 
     def _progress_before(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
         if not keyed.table_exists(spark, self.progress):

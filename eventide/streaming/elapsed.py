@@ -9,17 +9,16 @@ last open window is never emitted.
 The rule is sequential within a feed, so the only Python step is a scan that carries one
 value (the open window's start) and tags rows: each valid row gets its window start, and
 each closing row emits a ``close`` marker with the window's end. Counting and title
-concatenation are then ordinary Spark aggregations joined on (feed, window start), and rows
-of a window that never closed drop out of the join.
+concatenation are then one ordinary Spark aggregation on (feed, window start), which leaves out
+the window that never closed.
 
-In batch, a feed is cut into time blocks that are scanned in parallel, so no task holds more
+A feed is cut into time blocks that are scanned in parallel, so no task holds more
 than one block of a feed however hot the feed is. Which window is open when the scan enters a
 block depends on earlier blocks, but only through the block's first closing row, and that row
 lies within ``delay`` of the block start (or is the first row after that). So each block first
 computes, for every such candidate, where its chain of windows ends (all candidates advance
 together, one vectorised binary search per window); a per-feed pass over these small block
-summaries then finds every block's true entry, and a second parallel pass tags the rows. In a
-stream, the open start survives across micro-batches in the state store.
+summaries then finds every block's true entry, and a second parallel pass tags the rows.
 """
 
 from __future__ import annotations
@@ -28,57 +27,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.operators import feed as feed_ops
 from eventide.operators.rows import filter_computed
+from eventide.sources.tables import new_run_dir
 
 # Columns the scan passes through for the downstream aggregate.
 _PAYLOAD = ("server_url", "title", "language")
 SCAN_SCHEMA = ("kind string, feed string, window_start_us long, window_end_us long, seq long, ts_us long, "
                "server_url string, title string, language string")
-STATE_SCHEMA = "start_us long"
-
-
-def _scan(feed: str, rows: pd.DataFrame, start: int | None, delay_us: int) -> tuple[list[pd.DataFrame], int | None]:
-    """Tag a feed's rows (already in (ts, seq) order); returns output frames and the open start.
-
-    Each window is found with one binary search over the visited times (the closing row is
-    the first visited row more than ``delay_us`` after the start), so the Python loop runs
-    once per window and row tagging is vectorised.
-    """
-    visited = rows[~(rows["is_message"].to_numpy(bool) & ~rows["valid"].to_numpy(bool))]
-    if visited.empty:
-        return [], start
-    ts = visited["ts_us"].to_numpy(np.int64)
-    if start is None:
-        start = int(ts[0])
-    starts = np.empty(len(ts), dtype=np.int64)
-    closes_start, closes_end = [], []
-    pos = 0
-    while pos < len(ts):
-        j = pos + int(np.searchsorted(ts[pos:], start + delay_us, side="right"))
-        if j >= len(ts):
-            break
-        starts[pos:j + 1] = start
-        closes_start.append(start)
-        closes_end.append(int(ts[j]))
-        start, pos = int(ts[j]), j + 1
-    starts[pos:] = start
-    valid = visited["valid"].to_numpy(bool)
-    out = []
-    if valid.any():
-        v = visited[valid]
-        out.append(pd.DataFrame({"kind": "row", "feed": feed, "window_start_us": starts[valid],
-                                 "seq": v["seq"].to_numpy(np.int64), "ts_us": v["ts_us"].to_numpy(np.int64),
-                                 "server_url": v["server_url"].to_numpy(), "title": v["title"].to_numpy(),
-                                 "language": v["language"].to_numpy()}))
-    if closes_start:
-        out.append(pd.DataFrame({"kind": "close", "feed": feed, "window_start_us": closes_start,
-                                 "window_end_us": closes_end}))
-    return out, start
 
 
 def _scan_input(changes: DataFrame) -> DataFrame:
@@ -282,91 +241,57 @@ def block_lengths(rows: DataFrame, block_us: int | None = None) -> DataFrame:
     return stats.select("feed", length.cast("long").alias("block_us"))
 
 
-def elapsed_scan(changes: DataFrame, delay_us: int = 5_000_000, partitions: int | None = None,
-                 materialize: bool = True, block_us: int | None = None) -> DataFrame:
-    """Tag rows with their window start and emit close markers (batch, blocks in parallel).
+def visited_rows(changes: DataFrame) -> DataFrame:
+    """The rows that the scan visits: all but malformed messages."""
+    return filter_computed(_scan_input(changes), ~(F.col("is_message") & ~F.col("valid")))
 
-    With ``materialize`` (the default) the visited rows and the scan are each written once,
-    eagerly, under the session's state folder, so neither the JSON parse nor the Python scan
-    runs again for each branch that reads them.
+
+def elapsed_scan(rows: DataFrame, delay_us: int = 5_000_000, block_us: int | None = None) -> DataFrame:
+    """Tag visited rows with their window start and emit close markers, blocks in parallel.
+
+    ``rows`` is read several times, so it should be a written table. What the passes find out
+    about the blocks is written under the session's state folder: Spark then knows how small
+    it is, and broadcasts it only if it is.
     """
-    spark = changes.sparkSession
-    rows = filter_computed(_scan_input(changes), ~(F.col("is_message") & ~F.col("valid")))
-    run = None
-    if materialize:
-        from eventide.sources.tables import new_run_dir
-        run = new_run_dir(spark, "elapsed_scan")
-        # Parsed once: the block sizing, both passes over the blocks and the tagging read these rows.
-        rows.write.parquet(f"{run}/visited")
-        rows = spark.read.parquet(f"{run}/visited")
-    lengths = block_lengths(rows, block_us)
-    rows = rows.join(lengths, "feed").withColumn("block", F.floor(F.col("ts_us") / F.col("block_us")))
-    n = int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
+    spark = rows.sparkSession
+    run = new_run_dir(spark, "elapsed_scan")
+    block_lengths(rows, block_us).write.parquet(f"{run}/lengths")
+    rows = rows.join(spark.read.parquet(f"{run}/lengths"), "feed").withColumn(
+        "block", F.floor(F.col("ts_us") / F.col("block_us")))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     times = rows.select("feed", "block", "ts_us", "block_us").repartition(n, "feed", "block") \
         .sortWithinPartitions("feed", "block", "ts_us")
     summaries = times.mapInPandas(block_candidates(delay_us), BLOCK_SUMMARY_SCHEMA)
-    entries = summaries.groupBy("feed").applyInPandas(block_entries(delay_us),
-                                                      "feed string, block long, entry_us long")
+    summaries.groupBy("feed").applyInPandas(
+        block_entries(delay_us), "feed string, block long, entry_us long").write.parquet(f"{run}/entries")
+    entries = spark.read.parquet(f"{run}/entries")
     tagged = rows.drop("block_us").join(entries, ["feed", "block"]).repartition(n, "feed", "block") \
         .sortWithinPartitions("feed", "block", "ts_us", "seq")
-    scan = tagged.mapInPandas(scan_blocks(delay_us), SCAN_SCHEMA)
-    if materialize:
-        scan.write.parquet(f"{run}/scan")
-        scan = spark.read.parquet(f"{run}/scan")
-    return scan
+    return tagged.mapInPandas(scan_blocks(delay_us), SCAN_SCHEMA)
 
 
-def stateful_scan(delay_us: int):
-    """``applyInPandasWithState`` function: the same scan, with the open start kept in state.
-
-    A feed's rows within one micro-batch are sorted before the scan; rows of a later batch are
-    expected not to precede rows already scanned.
-    """
-    def run(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        feed = key[0]
-        batch = pd.concat(list(pdfs), ignore_index=True).sort_values(["ts_us", "seq"], kind="stable")
-        start = int(state.get[0]) if state.exists else None
-        parts, start = _scan(feed, batch, start, delay_us)
-        if start is not None:
-            state.update((start,))
-        if parts:
-            yield _frame(parts)
-    return run
-
-
-def elapsed_scan_stream(changes: DataFrame, delay_us: int = 5_000_000) -> DataFrame:
-    """Tag rows with their window start and emit close markers (streaming, state per feed)."""
-    rows = _scan_input(changes)
-    return rows.groupBy("feed").applyInPandasWithState(
-        stateful_scan(delay_us), SCAN_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def _closed(scan: DataFrame, *values: Column) -> DataFrame:
+    """``values`` per window that has a close marker; a window's rows and its marker meet in one aggregate."""
+    out = scan.groupBy("feed", "window_start_us").agg(F.max("window_end_us").alias("window_end_us"), *values)
+    return out.filter(F.col("window_end_us").isNotNull()).select(
+        "feed", F.timestamp_micros("window_start_us").alias("window_start"),
+        F.timestamp_micros("window_end_us").alias("window_end"), *out.columns[3:])
 
 
 def windows_from_scan(scan: DataFrame) -> DataFrame:
     """Closed windows with their valid-row count: ``feed, window_start, window_end, n``."""
-    closes = scan.filter(F.col("kind") == "close").select("feed", "window_start_us", "window_end_us")
-    counts = scan.filter(F.col("kind") == "row").groupBy("feed", "window_start_us").agg(
-        F.count(F.lit(1)).alias("n"))
-    out = closes.join(counts, ["feed", "window_start_us"], "left")
-    return out.select("feed", F.timestamp_micros("window_start_us").alias("window_start"),
-                      F.timestamp_micros("window_end_us").alias("window_end"),
-                      F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    return _closed(scan, F.count_if(F.col("kind") == "row").alias("n"))
 
 
 def dashboard_from_scan(scan: DataFrame) -> DataFrame:
     """Closed windows with the dashboard's counters, dense languages and titles in visit order."""
-    closes = scan.filter(F.col("kind") == "close").select("feed", "window_start_us", "window_end_us")
-    rows = scan.filter(F.col("kind") == "row").select("feed", "window_start_us", "seq", "ts_us", *_PAYLOAD) \
-        .withColumn("wiki", F.col("server_url").contains("wikipedia"))
-    joined = closes.join(rows, ["feed", "window_start_us"], "left")
-    aggs = [*feed_ops.project_count_columns(), feed_ops.dense_language_map(F.coalesce(F.col("wiki"), F.lit(False)))
-            .alias("languages"),
-            feed_ops.ordered_concat(F.col("title"), [F.col("ts_us"), F.col("seq")], F.col("wiki")).alias("wordcloud")]
-    out = joined.groupBy("feed", "window_start_us", "window_end_us").agg(*aggs)
-    return out.select("feed", F.timestamp_micros("window_start_us").alias("window_start"),
-                      F.timestamp_micros("window_end_us").alias("window_end"),
-                      *feed_ops.PROJECTS, "languages", "wordcloud")
-
-
-def elapsed_flush_window(events: DataFrame, delay_us: int = 5_000_000) -> DataFrame:
+    wiki = F.coalesce(F.col("server_url").contains("wikipedia"), F.lit(False))
+    return _closed(scan, *feed_ops.project_count_columns(), feed_ops.dense_language_map(wiki).alias("languages"),
+                   feed_ops.ordered_concat(F.col("title"), [F.col("ts_us"), F.col("seq")], wiki).alias("wordcloud"))
+
+
+def elapsed_flush_window(events: DataFrame, delay_us: int = 5_000_000, block_us: int | None = None) -> DataFrame:
     """Closed elapsed-time windows per feed with their number of valid rows (batch)."""
-    return windows_from_scan(elapsed_scan(feed_ops.with_changes(events), delay_us))
+    visited = f"{new_run_dir(events.sparkSession, 'elapsed_flush_window')}/visited"
+    visited_rows(feed_ops.with_changes(events)).write.parquet(visited)  # JSON is parsed once
+    return windows_from_scan(elapsed_scan(events.sparkSession.read.parquet(visited), delay_us, block_us))

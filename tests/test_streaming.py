@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventide.plans import dashboard, streams
 from eventide.sinks import keyed
-from eventide.sinks.http import RecordingSender, http_post_sink, read_recorded
+from eventide.sinks.http import failed_sends, http_post_sink, record_only
 from eventide.sources.tables import new_run_dir
 from eventide.streaming.elapsed import elapsed_flush_window
 
@@ -58,6 +58,26 @@ def test_elapsed_stream_equals_batch(spark, sf01):
         batch.select("feed", "window_start", "window_end")).count() == 0
 
 
+def test_elapsed_stream_with_late_rows_and_a_restart(spark):
+    # A made-up feed, dense and with equal times, whose rows arrive in five batches in any order.
+    import random
+
+    from eventide.streaming.elapsed_dashboard import ElapsedDashboard
+    from eventide.streaming.runs import run_to_end
+    rnd, start = random.Random(5), dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [(i, rnd.choice("ab"), start + dt.timedelta(seconds=rnd.randrange(120)), "message", rnd.choice([GOOD, GOOD, "{"]))
+            for i in range(150)]
+    root = new_run_dir(spark, "test_elapsed_late")
+    for part in (slice(0, 60), slice(60, 150)):
+        for i in range(part.start, part.stop, 30):
+            spark.createDataFrame(rows[i:i + 30], SCHEMA).coalesce(1).write.mode("append").parquet(root + "/feed")
+        dash = ElapsedDashboard(root)
+        events = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(root + "/feed")
+        run_to_end(dash.start(events))
+    got = sorted(map(tuple, dash.current(spark).select("feed", "window_start", "window_end", "wikidata").collect()))
+    assert len(got) > 20 and got == sorted(map(tuple, elapsed_flush_window(spark.createDataFrame(rows, SCHEMA)).collect()))
+
+
 def test_dashboard_stream_equals_batch(spark, sf01):
     batch = dashboard.run_change_dashboard(spark, sf01)
     stream = streams.run_change_dashboard_stream(spark, sf01)
@@ -109,13 +129,13 @@ def test_http_sink_counts_failures_and_keeps_going(spark):
         if key == "k2":
             raise OSError("connection refused")
         return 500 if key == "k3" else 200
-    acc = http_post_sink(df.coalesce(1), "idempotency_key", "body", flaky)
-    assert acc.value == 2
-    folder = tempfile.mkdtemp(prefix="requests-")
-    http_post_sink(df, "idempotency_key", "body", RecordingSender(folder))
-    http_post_sink(df, "idempotency_key", "body", RecordingSender(folder))
-    assert len(os.listdir(folder)) > 0
-    assert read_recorded(spark, folder).count() == 3
+    log = new_run_dir(spark, "test_requests")
+    sent = http_post_sink(df.coalesce(1), flaky, log)
+    assert {r.idempotency_key: r.status for r in sent.collect()} == {"k1": 200, "k2": 0, "k3": 500}
+    assert failed_sends(sent).count() == 2
+    for _ in range(2):  # a replayed batch overwrites its own requests
+        http_post_sink(df, record_only, log, batch_id=1)
+    assert keyed.read_batches(spark, log).count() == 6
 
 
 def test_employee_ingest_quarantine_keeps_untouched_rows(spark, sf01):
@@ -151,8 +171,6 @@ def test_elapsed_blocks_dense_feeds(spark, block_s, seed):
     # scanned with blocks both shorter and longer than the delay, against the sequential rule.
     import random
 
-    from eventide.operators.feed import with_changes
-    from eventide.streaming.elapsed import elapsed_scan, windows_from_scan
     rnd = random.Random(seed)
     rows, seq = [], 0
     for feed in ("a", "b"):
@@ -179,9 +197,8 @@ def test_elapsed_blocks_dense_feeds(spark, block_s, seed):
                 expected.append((feed, start, us, n))
                 start, n = us, 0
     df = spark.createDataFrame(rows, SCHEMA)
-    scan = elapsed_scan(with_changes(df), 5_000_000, block_us=block_s * 1_000_000)
     epoch = int(dt.datetime(2024, 1, 1, tzinfo=UTC).timestamp() * 1e6)
-    got = sorted((r.feed, r.s - epoch, r.e - epoch, r.n) for r in windows_from_scan(scan).selectExpr(
+    got = sorted((r.feed, r.s - epoch, r.e - epoch, r.n) for r in elapsed_flush_window(df, block_us=block_s * 1_000_000).selectExpr(
         "feed", "unix_micros(window_start) s", "unix_micros(window_end) e", "n").collect())
     assert got == sorted(expected)
 
@@ -205,7 +222,7 @@ def test_dashboard_stream_many_batches(spark, sf01):
     folder, feed = _staged_feed(spark, sf01, 4)
     events = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(folder)
     root = new_run_dir(spark, "test_dash_stream")
-    dash = DashboardStream(root, sender=RecordingSender(root + "/requests"))
+    dash = DashboardStream(root, sender=record_only)
     q = run_to_end(dash.start(events))
     assert len([p for p in q.recentProgress if p["numInputRows"] > 0]) == 4
     dash.record_late_rows(spark, q)
@@ -213,7 +230,7 @@ def test_dashboard_stream_many_batches(spark, sf01):
     got = dash.current(spark)
     posted = keyed.read_batches(spark, dash.posted)
     assert posted.count() == posted.select("window_start").distinct().count() == got.count()
-    assert read_recorded(spark, root + "/requests").count() == got.count()
+    assert keyed.read_batches(spark, dash.requests).count() == got.count()
     batch = dashboard.run_change_dashboard(spark, sf01)
     cols = ["window_start", "wikidata", "wiktionary", "wikipedia", "wikimedia"]
     joined = got.select(*cols).alias("s").join(batch.select(*cols).alias("b"), "window_start")
