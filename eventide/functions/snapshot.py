@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from eventide.functions.json import json_map_text, json_object_text, json_scalar, json_string_literal
 from eventide.functions.text import PROJECTS
@@ -22,9 +21,3 @@ def snapshot_document(projects: dict[str, Column], languages: Column, wordcloud:
         ("languages", json_map_text(languages, "integer")),
         ("wordcloud", json_string_literal(wordcloud)),
     ])
-
-
-def snapshot_struct(projects: dict[str, Column], languages: Column, wordcloud: Column) -> Column:
-    """The same snapshot as a nested struct, for sinks that serialise it themselves."""
-    return F.struct(F.struct(*[projects[p].alias(p) for p in PROJECTS]).alias("linechart"),
-                    languages.alias("languages"), wordcloud.alias("wordcloud"))

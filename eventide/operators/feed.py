@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.json import is_json_value, json_object_strings
-from eventide.operators.rows import filter_computed
 from eventide.functions.text import LANGUAGE_NAMES, PROJECTS, host_prefix, language_name, utc_date
 
 CHANGE_FIELDS = ("server_url", "server_name", "title")
@@ -65,11 +64,6 @@ def with_changes(df: DataFrame, kind: str = "message", data: str = "data", event
         "language", F.when(wiki, language_name(host_prefix(F.col("server_name")))))
 
 
-def valid_changes(df: DataFrame, kind: str = "message") -> DataFrame:
-    """Only the valid changes of a feed, with the columns of :func:`with_changes`."""
-    return filter_computed(with_changes(filter_event_type(df, kind), kind), F.col("valid"))
-
-
 def project_count_columns(valid: Column | None = None, url: str = "server_url") -> list[Column]:
     """One independent conditional count per project word; a row may count for several."""
     v = F.lit(True) if valid is None else valid
@@ -96,12 +90,6 @@ def title_string(order: Sequence[Column] | None = None, keep: Column | None = No
     return ordered_concat(F.col("title"), order or [F.col("seq")], F.col("wiki") if keep is None else keep)
 
 
-def dashboard_aggregates(order: Sequence[Column] | None = None) -> list[Column]:
-    """The snapshot's aggregate columns over valid rows: 4 counters, dense languages, titles."""
-    return [*project_count_columns(), dense_language_map().alias("languages"),
-            title_string(order).alias("wordcloud")]
-
-
 DASHBOARD_COLUMNS = ["window_start", "window_end", *PROJECTS, "languages", "wordcloud"]
 
 
@@ -209,15 +197,15 @@ def late_event_report(events: DataFrame, delay_us: int = 10 * 60 * 1_000_000) ->
         Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)).alias("prior"))
     # Within a block: max over rows with strictly smaller seq (ties on seq excluded).
     in_block = Window.partitionBy("block").orderBy("seq").rangeBetween(Window.unboundedPreceding, -1)
-    with_high = rows.withColumn("local", F.max("ts").over(in_block)).join(F.broadcast(before), "block", "left")
+    with_high = rows.withColumn("local", F.max("ts").over(in_block)).join(before, "block", "left")
     high = F.greatest(F.col("local"), F.col("prior"))
     lag = F.unix_micros(high) - F.unix_micros(F.col("ts"))
     return (with_high.withColumn("high", high).filter(F.col("high").isNotNull() & (lag > F.lit(delay_us)))
             .select("seq", "feed", "ts", "high", lag.alias("lag_us")))
 
 
-# Sequence numbers per block for the high-water mark. The block maxima are one row per block,
-# so the broadcast side grows with max(seq) / _LATE_BLOCK, about 1e-6 of the feed.
+# Sequence numbers per block for the high-water mark. With dense numbers the block maxima are
+# about 1e-6 of the feed; sparse ones give more, so Spark decides whether to broadcast them.
 _LATE_BLOCK = 1 << 20
 
 

@@ -8,25 +8,6 @@ log, so a restart from the same checkpoint never publishes a batch twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def kafka_options(servers: list[str] | str, topic: str | None = None, **extra: str) -> dict[str, str]:
-    """Writer or reader options for Kafka; every listed broker is tried in turn by the client."""
-    hosts = servers if isinstance(servers, str) else ",".join(servers)
-    opts = {"kafka.bootstrap.servers": hosts}
-    if topic:
-        opts["topic"] = topic
-    opts.update(extra)
-    return opts
-
-
-def publish_batch(messages: DataFrame, log_path: str | None = None, kafka: dict[str, str] | None = None) -> None:
-    """Append ``key, value, topic`` rows to a Kafka topic or to a Parquet log folder."""
-    if kafka is not None:
-        messages.select("key", "value", "topic").write.format("kafka").options(**kafka).save()
-    else:
-        messages.write.mode("append").partitionBy("topic").parquet(log_path)
 
 
 def publish_stream(messages: DataFrame, checkpoint: str, log_path: str | None = None,
@@ -41,9 +22,3 @@ def publish_stream(messages: DataFrame, checkpoint: str, log_path: str | None =
     writer = writer.trigger(processingTime=processing_time) if processing_time else \
         writer.trigger(availableNow=available_now) if available_now else writer
     return writer.start()
-
-
-def with_envelope(messages: DataFrame, seq: str | None = None) -> DataFrame:
-    """Keep the publishable columns; ``seq`` (when given) is carried along for lineage."""
-    cols = [c for c in (seq, "key", "value", "topic") if c]
-    return messages.select(*cols).withColumn("key", F.col("key").cast("binary"))

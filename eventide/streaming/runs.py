@@ -7,11 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Micro-batch intervals of the original jobs: archive and dashboard every 5 s, observer every 6 s.
-ARCHIVE_INTERVAL = "5 seconds"
-OBSERVER_INTERVAL = "6 seconds"
-
-
 def micro_batch_run(writer: DataStreamWriter, checkpoint: str, seconds: float | None = None,
                     available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
     """Start ``writer`` with its checkpoint, in fixed ``seconds`` batches or draining available input.
