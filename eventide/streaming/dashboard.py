@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 from eventide.functions.snapshot import snapshot_document
 from eventide.functions.text import PROJECTS, utc_text
 from eventide.operators import feed as feed_ops
+from eventide.operators.topic import latest_per_key
 from eventide.sinks import keyed
 from eventide.sinks.http import Sender, http_post_sink
 
@@ -103,7 +104,6 @@ class DashboardStream:
         if high_us is not None:
             rows = rows.filter(F.col("window_end") <= F.timestamp_micros(F.lit(high_us)))
         values = [c for c in rows.columns if c not in ("window_start", keyed.BATCH_COLUMN)]
-        from eventide.operators.topic import latest_per_key
         last = latest_per_key(rows, ["window_start"], [keyed.BATCH_COLUMN], values)
         return last.filter(F.col("_valid") > 0).select(*feed_ops.DASHBOARD_COLUMNS)
 
@@ -116,11 +116,13 @@ class DashboardStream:
             http_post_sink(snapshot_requests(posted), self.sender, self.requests, batch_id, self.timeout)
 
     def _progress_before(self, spark: SparkSession, batch_id: int) -> tuple[int | None, int | None]:
-        if not keyed.table_exists(spark, self.progress):
+        # Every entry carries on from the one before, so the previous batch's and that of a flush
+        # after it say it all, however many batches there were.
+        previous = [keyed.batch_path(self.progress, n) for n in (batch_id - 1, FLUSHED + batch_id - 1)]
+        held = [path for path in previous if keyed.table_exists(spark, path)]
+        if not held:
             return None, None
-        # A flush counts from the batch after which it ran.
-        row = keyed.read_batches(spark, self.progress).filter(F.col(keyed.BATCH_COLUMN) % FLUSHED < batch_id) \
-            .agg(F.max("high_us"), F.max("closed_us")).first()
+        row = spark.read.parquet(*held).agg(F.max("high_us"), F.max("closed_us")).first()
         return row[0], row[1]
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
