@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.tables import stored
@@ -28,11 +28,15 @@ PATTERNS = {
 }
 #: What a text must hold for a kind to be looked for at all.
 _HINTS = {"email": "@", "ip": ".", "phone": "+"}
-#: Anything that may be an identifier: six or more characters of a word, a digit among them.
-CANDIDATE = rf"(?:\G|(?<![{_WORD}@]))(?=[A-Za-z._%+@-]*+[0-9])[{_WORD}@]{{6,}}+"
+#: Anything that may be an identifier: six or more characters of a word, a digit or an @ among them.
+CANDIDATE = rf"(?:\G|(?<![{_WORD}@]))(?=[A-Za-z._%+-]*+[0-9@])[{_WORD}@]{{6,}}+"
+#: The same for numbers written in groups, as in (017) 555-7713, and the digits they may have in all.
+GROUPED = r"(?<![0-9A-Za-z])\+?\(?[0-9]{1,5}+(?![0-9])(?:\)?+[\x20.-]?+\(?+[0-9]++)++"
+GROUPED_DIGITS = 6, 19
 #: Distinct seeds a pattern needs, the share of its identifiers that must be known, and the turns taken.
 SUPPORT, CONFIDENCE, TURNS = 3, 0.6, 3
 _SPAN = "struct<start:int,kind:int,end:int>"
+_SEEDS = "array<struct<start:int,kind:int,end:int,value:string,before:string>>"
 _HITS = "array<struct<start:int,end:int,value:string,before:string>>"
 #: Matches of a text that are handled in one go.
 STRETCH = 64
@@ -44,7 +48,7 @@ def _found(text: Column, pattern: str) -> Column:
         start = acc["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["hit"])
         hit = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"),
-                       F.right(pair["gap"], F.lit(60)).alias("before"))
+                       pair["before"].alias("before"))
         return F.struct(end.alias("at"), F.array_append(acc["out"], hit).cast(_HITS).alias("out"))
 
     def walk(pairs: Column) -> Column:
@@ -59,9 +63,9 @@ def _found(text: Column, pattern: str) -> Column:
     # copies what is there, so positions are counted in short stretches, which are then moved into place.
     both = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"),
                     F.split(text, pattern, -1).alias("gaps"))
-    pairs = _bound(both, lambda found: F.zip_with(
-        found["hits"], F.slice(found["gaps"], F.lit(1), F.size(found["hits"])),
-        lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap"))))
+    pairs = _bound(both, lambda found: F.transform(found["hits"], lambda hit, i: F.struct(
+        hit.alias("hit"), F.get(found["gaps"], i).alias("gap"), F.right(F.concat_ws(
+            "", F.get(found["gaps"], i - 1), F.get(found["hits"], i - 1), F.get(found["gaps"], i)), F.lit(60)).alias("before"))))
     stretches = _bound(pairs, lambda found: F.transform(_stretches(found), walk))
     return _bound(stretches, lambda walked: F.flatten(F.zip_with(walked, _sums_before(walked), moved)))
 
@@ -102,41 +106,55 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def identifier_spans(text: Column) -> Column:
-    """Spans of the four kinds in ``text``, by start, then kind: start, kind (its place in ``KINDS``) and end."""
+def identifiers(text: Column) -> Column:
+    """Identifiers of the four kinds in ``text``, by start, then kind (its place in ``KINDS``), with the words before."""
     def spans(kind: str) -> Column:
         valid = F.filter(_found(text, PATTERNS[kind]), lambda hit: _valid(kind, hit["value"]))
         listed = F.transform(valid, lambda hit: F.struct(
-            hit["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), hit["end"].alias("end")))
+            hit["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), hit["end"].alias("end"),
+            hit["value"].alias("value"), hit["before"].alias("before")))
         hint = F.contains(text, F.lit(_HINTS[kind])) if kind in _HINTS else text.rlike("[0-9]")
-        return F.when(hint, listed).otherwise(F.array().cast(f"array<{_SPAN}>"))
+        return F.when(hint, listed).otherwise(F.array().cast(_SEEDS))
 
     return F.array_sort(F.concat(*[spans(kind) for kind in KINDS]))
 
 
+def _candidates(text: Column) -> Column:
+    """What may be an identifier, in stretches: unbroken words, then numbers written in groups."""
+    def grouped(hit: Column) -> Column:
+        digits = F.char_length(F.regexp_replace(hit["value"], "[^0-9]", ""))
+        return hit["value"].rlike(r"[\x20()]") & digits.between(*GROUPED_DIGITS)
+
+    words, numbers = _found(text, CANDIDATE), F.filter(_found(text, GROUPED), grouped)
+    return F.when(text.rlike("[0-9@]"), F.concat(_bound(words, _stretches), _bound(numbers, _stretches)))
+
+
 def _searched(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, a hash of the text, its identifiers, and what else might be one, with the words before."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"),
-        identifier_spans(F.col("text")).alias("base"),
-        F.when(F.col("text").rlike("[0-9]"), _found(F.col("text"), CANDIDATE)).alias("candidates"))
-    return stored(rows, "personal_data")
+        identifiers(F.col("text")).alias("seeds"), _candidates(F.col("text")).alias("candidates"))
+    return stored(rows, "personal_data").withColumn("base", F.transform(
+        "seeds", lambda s: F.struct(s["start"], s["kind"], s["end"]).cast(_SPAN)))
 
 
 def _occurrences(searched: DataFrame) -> DataFrame:
-    """One row per candidate with two words before it: its pattern, its text, and its kind if that is known."""
-    stretches = searched.filter(F.size("candidates") > 0).select(
-        "row", "base", F.explode(_stretches(F.col("candidates"))).alias("stretch"))
+    """One row per identifier, and per candidate apart from those: the two words before it as its pattern, its text and kind."""
+    stretches = searched.select("row", "base", F.explode("candidates").alias("stretch")).filter(F.size("stretch") > 0)
     first, last = F.element_at("stretch", 1), F.element_at("stretch", -1)
     near = F.filter("base", lambda s: (s["start"] < last["end"]) & (s["end"] > first["start"]))
     each = stretches.select("row", near.alias("base"), "stretch").select("row", "base", F.explode("stretch").alias("c"))
-    seed = F.filter("base", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start")))
+    apart = each.filter(~F.exists("base", lambda s: (s["start"] < F.col("c.end")) & (s["end"] > F.col("c.start"))))
+    seeds = searched.select("row", F.explode("seeds").alias("c"))
     pattern = F.lower(F.regexp_extract("c.before", r"(\S+\s+\S*[\s=:(\"'])$", 1))
-    return each.select("row", F.col("c.start").alias("start"), F.col("c.end").alias("end"),
-                       F.regexp_replace(F.trim(pattern), r"\s+", " ").alias("pattern"),
-                       F.xxhash64(F.lower("c.value")).alias("identifier"),
-                       F.get(seed, F.lit(0))["kind"].alias("kind")).filter("pattern != ''")
+
+    def described(rows: DataFrame, kind: Column) -> DataFrame:
+        return rows.select("row", F.col("c.start").alias("start"), F.col("c.end").alias("end"),
+                           F.regexp_replace(F.trim(pattern), r"\s+", " ").alias("pattern"),
+                           F.xxhash64(F.lower("c.value")).alias("identifier"), kind.alias("kind"))
+
+    return described(seeds, F.col("c.kind")).unionByName(described(apart, F.lit(None).cast("int"))).filter("pattern != ''")
 
 
 def _bootstrapped(occurrences: DataFrame) -> DataFrame:
@@ -154,7 +172,10 @@ def _bootstrapped(occurrences: DataFrame) -> DataFrame:
         graph = stored(graph.join(learned, "identifier", "left").select(
             "pattern", "identifier", F.coalesce("kind", "learned").alias("kind")), "personal_data_graph")
     found = graph.filter("kind IS NOT NULL").groupBy("identifier").agg(F.min("kind").alias("found"))
-    return occurrences.filter("kind IS NULL").join(found, "identifier").select(
+    spans = occurrences.filter("kind IS NULL").drop("kind").join(found, "identifier")
+    # A number in groups stands for its parts.
+    earlier = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    return spans.withColumn("reached", F.max("end").over(earlier)).filter("reached IS NULL OR end > reached").select(
         "row", "start", F.col("found").alias("kind"), "end")
 
 

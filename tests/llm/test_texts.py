@@ -133,6 +133,19 @@ def test_contexts_discover_unseen_identifiers(documents):
     assert masked[51] == "The lot has 5550199 parts."
 
 
+def test_contexts_discover_identifiers_in_groups_and_without_digits(documents):
+    # Made-up numbers and addresses; the ones from 50 on have a form that says nothing by itself.
+    rows = [(i, f"You can call me on +1 (017) 555-77{i:02d} today.") for i in range(6)]
+    rows += [(10 + i, f"Please write mail to {name}.doe@example.com today.") for i, name in enumerate(("jane", "john", "jim"))]
+    rows += [(20 + i, f"It was paid with card 4111 1111 1111 {last} today.") for i, last in enumerate((1111, 1129, 1137))]
+    docs = documents(rows + [(50, "You can call me on (017) 555-7799 today."), (51, "Please write mail to jane.doe@intranet today."),
+                             (52, "It was paid with card 4111 1111 1111 today."), (53, "You can call me on 017 5557 today.")])
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert [masked[i] for i in range(50, 54)] == [
+        "You can call me on <PHONE> today.", "Please write mail to <EMAIL> today.", "It was paid with card <CARD> today.",
+        "You can call me on <PHONE> today."]
+
+
 def test_masking_of_a_long_text(documents):
     # Made-up addresses, many more than are located in one go.
     docs = documents([(1, "é ".join(f"write to a{i}@b.example or" for i in range(5000)))])
