@@ -140,7 +140,10 @@ def _searched(docs: DataFrame) -> DataFrame:
 
 
 def _occurrences(searched: DataFrame) -> DataFrame:
-    """One row per identifier, and per candidate apart from those: the two words before it as its pattern, its text and kind."""
+    """One row per identifier, and per candidate apart from those: its pattern, its text, and its kind if that is known.
+
+    The pattern is the two words before it, or empty if there are fewer.
+    """
     stretches = searched.select("row", "base", F.explode("candidates").alias("stretch")).filter(F.size("stretch") > 0)
     first, last = F.element_at("stretch", 1), F.element_at("stretch", -1)
     near = F.filter("base", lambda s: (s["start"] < last["end"]) & (s["end"] > first["start"]))
@@ -154,7 +157,7 @@ def _occurrences(searched: DataFrame) -> DataFrame:
                            F.regexp_replace(F.trim(pattern), r"\s+", " ").alias("pattern"),
                            F.xxhash64(F.lower("c.value")).alias("identifier"), kind.alias("kind"))
 
-    return described(seeds, F.col("c.kind")).unionByName(described(apart, F.lit(None).cast("int"))).filter("pattern != ''")
+    return described(seeds, F.col("c.kind")).unionByName(described(apart, F.lit(None).cast("int")))
 
 
 def _bootstrapped(occurrences: DataFrame) -> DataFrame:
@@ -162,7 +165,7 @@ def _bootstrapped(occurrences: DataFrame) -> DataFrame:
     graph = stored(occurrences.groupBy("pattern", "identifier").agg(F.max("kind").alias("kind")), "personal_data_graph")
     for _ in range(TURNS):
         # Identifiers vouch for patterns: enough of them known, and most of one kind.
-        per_kind = graph.groupBy("pattern", "kind").count()
+        per_kind = graph.filter("pattern != ''").groupBy("pattern", "kind").count()
         known = F.struct(F.when(F.col("kind").isNotNull(), F.col("count")).alias("count"), F.col("kind").alias("kind"))
         accepted = per_kind.groupBy("pattern").agg(F.max(known).alias("most"), F.sum("count").alias("all")).filter(
             (F.col("most.count") >= SUPPORT) & (F.col("most.count") >= CONFIDENCE * F.col("all"))

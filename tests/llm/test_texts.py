@@ -146,6 +146,15 @@ def test_contexts_discover_identifiers_in_groups_and_without_digits(documents):
         "You can call me on <PHONE> today."]
 
 
+def test_learned_identifiers_are_masked_wherever_they_occur(documents):
+    # Made-up phone numbers; 5550177 is learned from row 50 alone.
+    rows = [(i, f"Please call me on {'+'}1555010{i:04d} soon.") for i in range(8)]
+    docs = documents(rows + [(50, "Please call me on 5550177 soon."), (51, "5550177 is mine."), (52, "Phone: 5550177"),
+                             (53, "AB-123456 5550177"), (54, "5550199 is not.")])
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert [masked[i] for i in range(51, 55)] == ["<PHONE> is mine.", "Phone: <PHONE>", "AB-123456 <PHONE>", "5550199 is not."]
+
+
 def test_masking_of_a_long_text(documents):
     # Made-up addresses, many more than are located in one go.
     docs = documents([(1, "é ".join(f"write to a{i}@b.example or" for i in range(5000)))])
