@@ -4,7 +4,7 @@ Four kinds of identifier are found by their form. They seed a bootstrap: the wor
 are a pattern, and a pattern that introduces identifiers of one kind again and again will do so
 where the form alone says nothing. Patterns and the identifiers behind them make up a graph,
 which Spark scores in turns: identifiers vouch for patterns, accepted patterns for further
-identifiers. All of it is DataFrame work: one pass over the texts, then grouped counts and joins.
+identifiers, until a turn adds none. All of it is DataFrame work: one pass over the texts, then grouped counts and joins.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ CANDIDATE = rf"(?:\G|(?<![{_WORD}@]))(?=[A-Za-z._%+-]*+[0-9@])[{_WORD}@]{{6,}}+"
 #: The same for numbers written in groups, as in (017) 555-7713, and the digits they may have in all.
 GROUPED = r"(?<![0-9A-Za-z])\+?\(?[0-9]{1,5}+(?![0-9])(?:\)?+[\x20.-]?+\(?+[0-9]++)++"
 GROUPED_DIGITS = 6, 19
-#: Distinct seeds a pattern needs, the share of its identifiers that must be known, and the turns taken.
-SUPPORT, CONFIDENCE, TURNS = 3, 0.6, 3
+#: Distinct seeds a pattern needs, and the share of its identifiers that must be known.
+SUPPORT, CONFIDENCE = 3, 0.6
 _SPAN = "struct<start:int,kind:int,end:int>"
 _SEEDS = "array<struct<start:int,kind:int,end:int,value:string,before:string>>"
 _HITS = "array<struct<start:int,end:int,value:string,before:string>>"
@@ -163,18 +163,21 @@ def _occurrences(searched: DataFrame) -> DataFrame:
 def _bootstrapped(occurrences: DataFrame) -> DataFrame:
     """Spans (row, start, kind, end) of identifiers that only their contexts give away."""
     graph = stored(occurrences.groupBy("pattern", "identifier").agg(F.max("kind").alias("kind")), "personal_data_graph")
-    for _ in range(TURNS):
+    found = stored(graph.filter("kind IS NOT NULL").groupBy("identifier").agg(F.min("kind").alias("found")), "personal_data_found")
+    edges, size, before = graph.filter("pattern != ''").select("pattern", "identifier"), found.count(), 0
+    while size > before:
         # Identifiers vouch for patterns: enough of them known, and most of one kind.
-        per_kind = graph.filter("pattern != ''").groupBy("pattern", "kind").count()
-        known = F.struct(F.when(F.col("kind").isNotNull(), F.col("count")).alias("count"), F.col("kind").alias("kind"))
+        labelled = edges.join(found, "identifier", "left")
+        per_kind = labelled.groupBy("pattern", "found").count()
+        known = F.struct(F.when(F.col("found").isNotNull(), F.col("count")).alias("count"), F.col("found").alias("kind"))
         accepted = per_kind.groupBy("pattern").agg(F.max(known).alias("most"), F.sum("count").alias("all")).filter(
             (F.col("most.count") >= SUPPORT) & (F.col("most.count") >= CONFIDENCE * F.col("all"))
         ).select("pattern", F.col("most.kind").alias("pattern_kind"))
         # Accepted patterns vouch for the identifiers behind them, wherever those occur.
-        learned = graph.join(accepted, "pattern").groupBy("identifier").agg(F.min("pattern_kind").alias("learned"))
-        graph = stored(graph.join(learned, "identifier", "left").select(
-            "pattern", "identifier", F.coalesce("kind", "learned").alias("kind")), "personal_data_graph")
-    found = graph.filter("kind IS NOT NULL").groupBy("identifier").agg(F.min("kind").alias("found"))
+        learned = labelled.filter("found IS NULL").select("pattern", "identifier").join(accepted, "pattern").groupBy(
+            "identifier").agg(F.min("pattern_kind").alias("found"))
+        found = stored(found.unionByName(learned), "personal_data_found")
+        size, before = found.count(), size
     spans = occurrences.filter("kind IS NULL").drop("kind").join(found, "identifier")
     # A number in groups stands for its parts.
     earlier = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)

@@ -155,6 +155,16 @@ def test_learned_identifiers_are_masked_wherever_they_occur(documents):
     assert [masked[i] for i in range(51, 55)] == ["<PHONE> is mine.", "Phone: <PHONE>", "AB-123456 <PHONE>", "5550199 is not."]
 
 
+def test_contexts_are_learned_until_nothing_is_added(documents):
+    # Made-up numbers in layers of three: each layer is found only by patterns that the layer before vouches for.
+    layers = [[f"+1555010{i:04d}" for i in range(3)]] + [[f"{layer}55017{i}" for i in range(3)] for layer in range(1, 7)]
+    texts = []
+    for name, known, further in zip("abcdef", layers, layers[1:]):
+        texts += [f"{name}x number {n} ends." for n in known + further[:2]] + [f"{name}y number {n} ends." for n in known + further[2:]]
+    masked = personal_data.mask_personal_data(documents(list(enumerate(texts)))).collect()
+    assert {r.text[3:] for r in masked} == {"number <PHONE> ends."}
+
+
 def test_masking_of_a_long_text(documents):
     # Made-up addresses, many more than are located in one go.
     docs = documents([(1, "é ".join(f"write to a{i}@b.example or" for i in range(5000)))])
