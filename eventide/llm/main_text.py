@@ -48,24 +48,59 @@ CONTENT_WORDS = frozenset("article articlebody content entry main post story tex
 ADJACENT, SAME_CONTAINER = 1.0, 1.0
 
 
-def _evidence(name: str, attributes: str, in_article: bool) -> float:
+def _evidence(name: str, attributes: str, in_article: bool) -> tuple[float, float]:
+    """What an element says about its text, and what it says if it wraps the page's content.
+
+    Forms are put around whole pages, and class names such as ``has-sidebar`` describe a page's layout.
+    """
     weight = TAG_EVIDENCE.get(name, 0.0)
     if name == "header" and not in_article:
         weight = -9.0
+    wrapping = 0.0 if name == "form" else weight
     if attributes:
         words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
         if words & BOILERPLATE_WORDS:
             weight -= 9.0
         elif words & CONTENT_WORDS:
             weight += 2.0
-    return weight
+            wrapping += 2.0
+    return weight, wrapping
+
+
+def _inherited(elements: list[tuple[str, int, float, float]], sizes: list[int]) -> list[float]:
+    """Per element, the evidence of itself and all around it.
+
+    ``elements`` has each one's name, parent and evidence, parents first; ``sizes`` the characters right inside it.
+    """
+    whole, loose, marked = list(sizes), 0, [False] * len(elements)
+    for i in range(len(elements) - 1, 0, -1):
+        whole[elements[i][1]] += whole[i]
+    for i, (name, parent, weight, _) in enumerate(elements):
+        marked[i] = marked[parent] or weight < 0 and name not in ("html", "body")
+        loose += 0 if marked[i] else sizes[i]
+    # The article is the longest one, unless the page has more text outside of all boilerplate.
+    article = max((i for i, (name, _, weight, _) in enumerate(elements) if name in ("article", "main") and weight > 0),
+                  key=whole.__getitem__, default=0)
+    if marked[article] and whole[article] <= loose:
+        article = 0
+    around, at = {0}, article
+    while at:
+        at = elements[at][1]
+        around.add(at)
+    inside, total = [False] * len(elements), [0.0] * len(elements)
+    for i, (name, parent, weight, wrapping) in enumerate(elements):
+        inside[i] = i == article or inside[parent]
+        wraps = name in ("html", "body") or i in around or inside[i] and 2 * whole[i] > whole[0]
+        total[i] = (total[parent] if i else 0.0) + (wrapping if wraps else weight)
+    return total
 
 
 def text_blocks(html: str) -> list[tuple[str, float, int]]:
     """The page's blocks in order: text, evidence for content, and the number of its container."""
-    blocks: list[tuple[str, float, int]] = []
-    # Open elements: name, evidence so far, container, whether an article is around, whether a link is.
-    stack = [("", 0.0, 0, False, False)]
+    blocks: list[tuple[str, float, int, int]] = []
+    elements, sizes = [("", 0, 0.0, 0.0)], [0]
+    # Open elements: name, place in ``elements``, container, whether an article is around, whether a link is.
+    stack = [("", 0, 0, False, False)]
     parts: list[str] = []
     linked, containers, at = 0, 0, 0
 
@@ -75,7 +110,8 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
         if text:
             length = len(text)
             own = 0.5 + min(2.0, length / 80) - 4.0 * min(1.0, linked / length)
-            blocks.append((text, own + stack[-1][1], stack[-1][2]))
+            blocks.append((text, own, stack[-1][2], stack[-1][1]))
+            sizes[stack[-1][1]] += length
         parts.clear()
         linked = 0
 
@@ -110,15 +146,18 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
                     del stack[depth:]
                 elif stack[depth][0] in _SCOPE:
                     break
-        _, weight, container, in_article, in_link = stack[-1]
+        _, parent, container, in_article, in_link = stack[-1]
         if name in _SCOPE:
             containers += 1
             container = containers
-        stack.append((name, weight + _evidence(name, tag["attributes"], in_article), container,
+        elements.append((name, parent, *_evidence(name, tag["attributes"], in_article)))
+        sizes.append(0)
+        stack.append((name, len(sizes) - 1, container,
                       in_article or name == "article", in_link or name == "a"))
     add(html[at:])
     close_block()
-    return blocks
+    inherited = _inherited(elements, sizes)
+    return [(text, own + inherited[element], container) for text, own, container, element in blocks]
 
 
 def minimum_cut(costs: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:

@@ -76,6 +76,23 @@ def test_main_text(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+STORY = "<p>A long first paragraph of the story, which says what happened and to whom.</p><p>Then it ends.</p>"
+TOLD = "A long first paragraph of the story, which says what happened and to whom. Then it ends."
+
+
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><article>{}</article><aside>More.</aside></body>',
+    '<html class="no-banner"><body><div class="site no-comments"><nav>All</nav><article>{}</article></div></body></html>',
+    '<body><form action="/"><div class="menu">One two</div><div>{}</div></form></body>',
+    '<body><div class="with-sidebar"><div id="text">{}</div><div class="sidebar">More.</div></div><footer>Us.</footer></body>',
+    '<div class="no-sidebar"><article>{}</article></div><div class="comments">' + "<p>I liked this very much.</p>" * 20 + "</div>",
+    '<div>{}</div><div class="related"><article>Another story.</article></div>',
+    '<article><div class="share-text">{}</div></article>',
+])
+def test_wrappers_do_not_hide_the_main_text(page):
+    assert main_text.main_text(page.format(STORY)) == TOLD
+
+
 def test_minimum_cut_equals_trying_everything():
     rng = random.Random(6)
     for _ in range(300):
