@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
 _HIDDEN = "script|style|noscript|template|title|textarea|select|button|svg|math|iframe|object|canvas|audio|video"
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
+#: Of the hidden elements, only svg and math can close themselves.
 _TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{_HIDDEN})\b(?P<rest>[^>]*)>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/]){_ATTRIBUTES}(?<=/)>"
+    rf"|<(?P<hidden>{_HIDDEN})(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>"
     r"|</?[a-z!?][^>]*(?:>|\Z)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 

@@ -93,6 +93,13 @@ def test_wrappers_do_not_hide_the_main_text(page):
     assert main_text.main_text(page.format(STORY)) == TOLD
 
 
+@pytest.mark.parametrize("tag", [
+    '<svg class="icon" viewBox="0 0 1 1"/>', "<svg/>", '<math alt="a > b" />', "<video-player src=a></video-player>",
+    "<button-group><button>Send</button></button-group>", "<svg><path d=a /></svg>", "<SVG><title>Icon</title></SVG>"])
+def test_text_after_hidden_and_custom_elements_stays(tag):
+    assert main_text.main_text(f"<article>{tag}{STORY}{tag}<p>The end.</p></article>") == f"{TOLD} The end."
+
+
 def test_minimum_cut_equals_trying_everything():
     rng = random.Random(6)
     for _ in range(300):
