@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import (byte_bpe, exact_dedup, main_text, neighbours, packing, personal_data, sharding, simhash, token_files,
-                          toxicity)
+from eventide.llm import (byte_bpe, collocations, exact_dedup, main_text, neighbours, packing, personal_data, resampling,
+                          sharding, simhash, token_files, toxicity, web_archives)
 from eventide.sources.tables import new_run_dir, table_path
 
 
@@ -79,3 +79,20 @@ def run_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash over 3-word shingles, and its group at 3 or fewer differing bits."""
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, radius=3).withColumn(
         "fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def run_importance_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's weight against the benchmark texts, and its place in a draw of 5 % by weight."""
+    return resampling.importance_ranks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def run_web_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to WARC archives, equal payloads once, and read back."""
+    path = new_run_dir(spark, "web_archives")
+    web_archives.write_archives(_table(spark, tables_dir, "pages"), path)
+    return web_archives.read_archives(spark, path, keep_payload=False)
+
+
+def run_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of 2 to 4 words that stick together most."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))

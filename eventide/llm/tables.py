@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.sources.tables import new_run_dir
 
+_BREAK = re.compile(rb"[ \n]")
+
 
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` as a table in the cluster's shared state folder and read it back.
@@ -22,3 +27,13 @@ def texts(docs: DataFrame) -> DataFrame:
     """(doc_id, text) of ``docs``, a null text read as empty; every other column is left behind."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+
+
+def slices(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """``text`` in parts of about ``size`` bytes that end before a blank or a line break."""
+    at = 0
+    while at < len(text):
+        found = _BREAK.search(text, at + size)
+        end = found.start() if found else len(text)
+        yield text[at:end]
+        at = end
