@@ -4,10 +4,11 @@ Only the longest windows of words are counted: each word with the ``longest`` -
 its piece of text, padded where the piece ends. A phrase is the beginning of exactly one window per
 occurrence, so ROLLUP over the window's columns sums the counts of all shorter phrases.
 
-A phrase is at most as frequent as its rarest word. A first pass therefore counts words by a hash;
-words that are certainly too rare for any phrase end a window like the end of a piece does, which
-spares most windows of a large vocabulary. The hash filter has a fixed size. It never takes a frequent
-word for a rare one, so it changes no result.
+Most windows of a large vocabulary occur too rarely for any phrase. Two passes before the count
+therefore add up runs of words by a hash: words and pairs, then the longer runs made of frequent pairs.
+A run that is certainly too rare ends a window like the end of a piece does, so most windows are short
+and alike. The hash filter has a fixed size. It never takes a frequent run for a rare one, so it changes
+no result; it thins out less the fuller it gets.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from eventide.llm.tables import slices, stored
 
 #: A-Z in lower case, tabs as blanks, and every character that ends a piece as a line break.
 _FOLDED = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
-#: Bits of the filter for rare words (16 MB, whatever the size of the corpus).
+#: Bits of the filter for rare runs of words (16 MB, whatever the size of the corpus).
 FILTER_BITS = 1 << 27
+#: Neighbouring places of the filter that are counted together.
+PART = 1 << 15
 #: Stands for a word that is too rare to be in any phrase; no word is a blank.
 RARE = b" "
 
@@ -58,33 +61,81 @@ def _per_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator[bytes]]
         yield language, (text.as_py() for text, own in zip(texts, languages) if own == language)
 
 
-def _hashes(language: str, tokens: list[bytes]) -> np.ndarray:
-    codes = map(crc32, tokens, repeat(crc32(language.encode("utf-8", "surrogatepass"))))
-    return np.fromiter(codes, np.int64, len(tokens)) % FILTER_BITS
+def _places(language: str, tokens: list[bytes], longest: int) -> list[np.ndarray]:
+    """Where the runs of 1, 2, ... ``longest`` words from each token on are in the filter; -1 if a piece ends within one."""
+    seed = crc32(language.encode("utf-8", "surrogatepass"))
+    words = np.fromiter(map(crc32, tokens, repeat(seed)), np.uint64, len(tokens))
+    inside = np.fromiter(map(len, tokens), np.int64, len(tokens)) > 0
+    codes, whole, places = words, inside, []
+    for n in range(longest):
+        if n:
+            codes, whole = codes[:-1] * np.uint64(0xBF58476D1CE4E5B9) + words[n:], whole[:-1] & inside[n:]
+        mixed = codes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FILTER_BITS.bit_length() + 1)
+        places.append(np.where(whole, mixed.astype(np.int64), -1))
+    return places
 
 
-def _frequent_words(docs: DataFrame, least: int) -> np.ndarray:
-    """Bits, eight to a byte, set for the hash of every word that occurs ``least`` times in its language."""
+def _has(frequent: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (places >= 0) & (frequent[places >> 3] >> (places & 7) & 1 > 0)
+
+
+def _common_runs(docs: DataFrame, least: int, longest: int, pairs: np.ndarray | None = None) -> np.ndarray:
+    """Bits, eight to a byte, set for runs of words that occur ``least`` times in their language.
+
+    Without ``pairs``, these are words and pairs; with the bits of frequent pairs, the longer runs made of those.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, texts in _per_language(batch):
-                for tokens, _ in _tokens(texts, 0):
-                    codes, n = np.unique(_hashes(language, [t for t in tokens if t]), return_counts=True)
-                    yield pa.record_batch({"code": codes, "n": n})
+                for tokens, starts in _tokens(texts, longest - 1):
+                    runs = _places(language, tokens, longest)
+                    if pairs is not None:
+                        linked = two = _has(pairs, runs[1])
+                        for n in range(2, longest):
+                            linked = linked[:-1] & two[n - 1:]
+                            runs[n] = np.where(linked, runs[n], -1)
+                        runs = runs[2:]
+                    found = np.concatenate([places[:starts] for places in runs])
+                    found, n = np.unique(found[found >= 0], return_counts=True)
+                    found = np.repeat(found, np.minimum(n, least))  # No run needs a higher count to be frequent.
+                    part = found // PART
+                    begins = np.flatnonzero(np.diff(part, prepend=-1))
+                    ends = np.append(begins, len(found)).astype(np.int32) * 2
+                    yield pa.record_batch({"part": part[begins], "places": pa.Array.from_buffers(pa.binary(), len(begins), [
+                        None, pa.py_buffer(ends), pa.py_buffer((found % PART).astype("<u2"))])})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, held, counts = None, [], np.zeros(PART, np.int64)
+
+        def bits() -> pa.RecordBatch:
+            return pa.record_batch({"part": [at], "bits": [np.packbits(counts >= least, bitorder="little").tobytes()]})
 
-    common = docs.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    place = F.col("code") + 1  # Spark's bitmaps number their positions from 1.
-    parts = common.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, held in parts.toLocalIterator():
-        bits[(part - 1) * len(held):part * len(held)] = np.frombuffer(held, np.uint8)
-    return bits
+        for batch in batches:
+            for part, places in zip(batch["part"].to_pylist(), batch["places"].to_pylist()):
+                if part != at or len(held) > 10_000:
+                    counts += np.bincount(np.frombuffer(b"".join(held), "<u2"), minlength=PART)
+                    held = []
+                if part != at:
+                    if at is not None:
+                        yield bits()
+                    at, counts = part, np.zeros(PART, np.int64)
+                held.append(places)
+        if at is not None:
+            counts += np.bincount(np.frombuffer(b"".join(held), "<u2"), minlength=PART)
+            yield bits()
+
+    parts = docs.mapInArrow(count, "part long, places binary").repartition("part").sortWithinPartitions("part")
+    filled = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, held in parts.mapInArrow(add, "part long, bits binary").collect():  # no more bytes than the filter has
+        filled[part * PART // 8:(part + 1) * PART // 8] = np.frombuffer(held, np.uint8)
+    return filled
 
 
 def _windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """(lang, w1, w2, ...) per word of ``docs``, padded with empty text; too rare words are ``RARE`` and end a window."""
-    frequent = _frequent_words(docs, least)
+    """(lang, w1, w2, ..., n): windows padded with empty text from the first rare run on, and how many words start one."""
+    frequent = _common_runs(docs, least, 2)
+    if longest > 2:
+        frequent |= _common_runs(docs, least, longest, frequent)
     names = [f"w{i + 1}" for i in range(longest)]
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,18 +143,19 @@ def _windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
             for language, texts in _per_language(batch):
                 for tokens, starts in _tokens(texts, longest - 1):
                     tokens = tokens + [b""] * longest
-                    words, codes = pa.array(tokens, pa.binary()), _hashes(language, tokens)
-                    is_word = pc.binary_length(words).to_numpy() > 0
-                    common = is_word & (frequent[codes >> 3] >> (codes & 7) & 1).astype(bool)
-                    inside = common[:starts]
-                    columns = [pc.if_else(inside | ~is_word[:starts], words[:starts], RARE)]
-                    for i in range(1, longest):
-                        inside = inside & common[i:starts + i]
+                    words = pa.array(tokens, pa.binary())
+                    single, *runs = (_has(frequent, places[:starts]) for places in _places(language, tokens, longest))
+                    columns, inside = [pc.if_else(single, words[:starts], RARE)], True
+                    for i, run in enumerate(runs, 1):
+                        inside = inside & run
                         columns.append(pc.if_else(inside, words[i:starts + i], b""))
-                    yield pa.record_batch([pa.repeat(language, starts), *columns], names=["lang", *names])
+                    is_word = pc.binary_length(words[:starts]).to_numpy() > 0
+                    alike = pa.table(columns, names).filter(is_word).group_by(names, use_threads=False).aggregate([([], "count_all")])
+                    yield from alike.select([*names, "count_all"]).rename_columns([*names, "n"]).append_column(
+                        "lang", pa.repeat(language, len(alike))).to_batches()
 
-    found = docs.mapInArrow(lead, ", ".join(["lang string", *(f"{name} binary" for name in names)]))
-    return found.filter(F.octet_length("w1") > 0).select("lang", *(F.col(name).cast("string").alias(name) for name in names))
+    found = docs.mapInArrow(lead, ", ".join([*(f"{name} binary" for name in names), "n long", "lang string"]))
+    return found.select("lang", *(F.col(name).cast("string").alias(name) for name in names), "n")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFrame:
@@ -114,7 +166,7 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
     names = [f"w{i + 1}" for i in range(longest)]
-    counted = _windows(texts, longest, least).groupBy("lang", *names).agg(F.count("*").alias("n"))
+    counted = _windows(texts, longest, least).groupBy("lang", *names).agg(F.sum("n").alias("n"))
     columns = ", ".join(names)
     summed = docs.sparkSession.sql(
         f"SELECT lang, array_compact(array({columns})) AS words, sum(n) AS n FROM {{counted}} GROUP BY lang, ROLLUP ({columns})",
