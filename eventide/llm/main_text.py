@@ -9,7 +9,7 @@ is a minimum cut between a source (content) and a sink (boilerplate), found by m
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html import unescape
 
 import pandas as pd
@@ -47,26 +47,26 @@ BOILERPLATE_WORDS = frozenset(
     "promoted recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
     "subscription toolbar widget".split())
 CONTENT_WORDS = frozenset("article articlebody content entry main post story text".split())
+#: Names such as ``has-sidebar`` describe a page's layout, not the element's own text.
+_LAYOUT = re.compile(r"\b(?:has|with|no|without)[-_]+[a-z]+")
 #: Costs of labelling neighbours apart: next to each other on the page, and in one container.
 ADJACENT, SAME_CONTAINER = 1.0, 1.0
 
 
 def _evidence(name: str, attributes: str, in_article: bool) -> tuple[float, float]:
-    """What an element says about its text, and what it says if it wraps the page's content.
-
-    Forms are put around whole pages, and class names such as ``has-sidebar`` describe a page's layout.
-    """
+    """What an element says about its text, and what it says if it wraps the page's content."""
     weight = TAG_EVIDENCE.get(name, 0.0)
     if name == "header" and not in_article:
         weight = -9.0
     wrapping = 0.0 if name == "form" else weight
     if attributes:
-        words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower())}
+        words = {w for found in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", _LAYOUT.sub(" ", "".join(found).lower()))}
+        if words & CONTENT_WORDS:
+            wrapping += 2.0
         if words & BOILERPLATE_WORDS:
             weight -= 9.0
         elif words & CONTENT_WORDS:
             weight += 2.0
-            wrapping += 2.0
     return weight, wrapping
 
 
@@ -74,27 +74,45 @@ def _inherited(elements: list[tuple[str, int, float, float]], sizes: list[int])
     """Per element, the evidence of itself and all around it.
 
     ``elements`` has each one's name, parent and evidence, parents first; ``sizes`` the characters right inside it.
+    Boilerplate evidence counts, however much text it covers, unless the element is a mere wrapper: it lies around the
+    page's article, is a form around the headline, or its article has no text besides.
     """
-    whole, loose, marked = list(sizes), 0, [False] * len(elements)
+    whole, free = list(sizes), list(sizes)  # All text inside, and the part of it outside of inner boilerplate.
+    headed = [name == "h1" for name, *_ in elements]
+    lifted = [name in ("html", "body") for name, *_ in elements]
+    marked = [weight < 0 for _, _, weight, _ in elements]
     for i in range(len(elements) - 1, 0, -1):
-        whole[elements[i][1]] += whole[i]
-    for i, (name, parent, weight, _) in enumerate(elements):
-        marked[i] = marked[parent] or weight < 0 and name not in ("html", "body")
-        loose += 0 if marked[i] else sizes[i]
-    # The article is the longest one, unless the page has more text outside of all boilerplate.
+        name, parent, *_ = elements[i]
+        lifted[i] |= name == "form" and headed[i]
+        marked[i] &= not lifted[i]
+        whole[parent] += whole[i]
+        headed[parent] |= headed[i]
+        free[parent] += 0 if marked[i] else free[i]
+    covered = list(marked)
+    for i, (_, parent, _, _) in enumerate(elements):
+        covered[i] |= covered[parent]
+    # The article has the page's headline, or else lies outside of all boilerplate; of several, it is the longest.
     article = max((i for i, (name, _, weight, _) in enumerate(elements) if name in ("article", "main") and weight > 0),
-                  key=whole.__getitem__, default=0)
-    if marked[article] and whole[article] <= loose:
+                  key=lambda i: (headed[i], not covered[i], whole[i]), default=0)
+    if covered[article] and not headed[article] and free[0]:
         article = 0
-    around, at = {0}, article
+    at = article
     while at:
         at = elements[at][1]
-        around.add(at)
-    inside, total = [False] * len(elements), [0.0] * len(elements)
-    for i, (name, parent, weight, wrapping) in enumerate(elements):
-        inside[i] = i == article or inside[parent]
-        wraps = name in ("html", "body") or i in around or inside[i] and 2 * whole[i] > whole[0]
-        total[i] = (total[parent] if i else 0.0) + (wrapping if wraps else weight)
+        lifted[at] = True
+    # Outermost boilerplate within the article, or within other boilerplate, that may be a wrapper after all.
+    around, wrappers = [0] * len(elements), {}
+    for i, (name, parent, _, wrapping) in enumerate(elements):
+        around[i] = i if marked[i] or i == article else around[parent]
+        if i and marked[i] and (name == "form" or wrapping > 0):
+            wrappers[around[parent]] = max(wrappers.get(around[parent], i), i, key=whole.__getitem__)
+    at = article
+    while not free[at] and at in wrappers:
+        at = wrappers[at]
+        lifted[at] = True
+    total = [0.0] * len(elements)
+    for i, (_, parent, weight, wrapping) in enumerate(elements):
+        total[i] = (total[parent] if i else 0.0) + (wrapping if lifted[i] else weight)
     return total
 
 
@@ -104,6 +122,7 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
     elements, sizes = [("", 0, 0.0, 0.0)], [0]
     # Open elements: name, place in ``elements``, container, whether an article is around, whether a link is.
     stack = [("", 0, 0, False, False)]
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     linked, containers, at = 0, 0, 0
 
@@ -118,6 +137,10 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
         parts.clear()
         linked = 0
 
+    def leave(depth: int) -> None:
+        opened.subtract(element[0] for element in stack[depth:])
+        del stack[depth:]
+
     def add(text: str) -> None:
         nonlocal linked
         if text:
@@ -134,25 +157,24 @@ def text_blocks(html: str) -> list[tuple[str, float, int]]:
         if name not in INLINE:
             close_block()
         if tag["end"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            if opened[name]:
+                leave(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth][0] == name))
             continue
         if name in VOID:
             continue
         if name not in INLINE:
             # A new block ends an open paragraph, and an item the item before it.
             ends = {"p"} | _CLOSES.get(name, set())
-            for depth in range(len(stack) - 1, 0, -1):
+            for depth in range(len(stack) - 1, 0, -1) if any(opened[end] for end in ends) else ():
                 if stack[depth][0] in ends:
-                    del stack[depth:]
+                    leave(depth)
                 elif stack[depth][0] in _SCOPE:
                     break
         _, parent, container, in_article, in_link = stack[-1]
         if name in _SCOPE:
             containers += 1
             container = containers
+        opened[name] += 1
         elements.append((name, parent, *_evidence(name, tag["attributes"], in_article)))
         sizes.append(0)
         stack.append((name, len(sizes) - 1, container,
@@ -199,28 +221,40 @@ def _flow(near: dict[int, dict[int, float]], costs: list[float]) -> set[int]:
     source = {i: costs[i] for i in near if costs[i] > 0}
     sink = {i: -costs[i] for i in near if costs[i] < 0}
     while True:
-        before: dict[int, int | None] = {i: None for i, left in source.items() if left > 1e-9}
-        waiting, last = deque(before), None
-        while waiting and last is None:
+        # Nodes by their distance from the source; flow only moves to the next distance.
+        level = {i: 0 for i, left in source.items() if left > 1e-9}
+        starts, waiting, open_sink = list(level), deque(level), False
+        while waiting:
             node = waiting.popleft()
-            if sink.get(node, 0.0) > 1e-9:
-                last = node
+            open_sink |= sink.get(node, 0.0) > 1e-9
             for other, left in room[node].items():
-                if left > 1e-9 and other not in before:
-                    before[other] = node
+                if left > 1e-9 and other not in level:
+                    level[other] = level[node] + 1
                     waiting.append(other)
-        if last is None:
-            return set(before)
-        path = [last]
-        while before[path[-1]] is not None:
-            path.append(before[path[-1]])
-        steps = list(zip(path[1:], path))
-        least = min(source[path[-1]], sink[last], *(room[a][b] for a, b in steps))
-        source[path[-1]] -= least
-        sink[last] -= least
-        for a, b in steps:
-            room[a][b] -= least
-            room[b][a] += least
+        if not open_sink:
+            return set(level)
+        onward = {i: [other for other in room[i] if level.get(other) == level[i] + 1] for i in level}
+        for start in starts:
+            path = [start]
+            while path and source[start] > 1e-9:
+                node = path[-1]
+                if sink.get(node, 0.0) > 1e-9:
+                    steps = list(zip(path, path[1:]))
+                    least = min(source[start], sink[node], *(room[a][b] for a, b in steps))
+                    source[start] -= least
+                    sink[node] -= least
+                    for a, b in steps:
+                        room[a][b] -= least
+                        room[b][a] += least
+                    path = [start]
+                elif not onward[node]:
+                    path.pop()
+                    if path:
+                        onward[path[-1]].pop()
+                elif room[node][onward[node][-1]] > 1e-9:
+                    path.append(onward[node][-1])
+                else:
+                    onward[node].pop()
 
 
 def main_text(html: str | None) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import random
+import time
 
 import corpus_pipeline
 import pytest
@@ -93,6 +94,34 @@ def test_wrappers_do_not_hide_the_main_text(page):
     assert main_text.main_text(page.format(STORY)) == TOLD
 
 
+LONG = "<p>Somebody else wrote many more words than the story has, and then went on and on.</p>" * 9
+
+
+@pytest.mark.parametrize("page", [
+    '<body><article>{}<section class="comments">' + LONG + '</section></article></body>',
+    '<body><main>{}<div class="related">' + LONG + '</div><div class="sidebar">' + LONG + '</div></main></body>',
+    '<body><div>{}</div><div class="comments">' + LONG + '</div><div id="sidebar">' + LONG + '</div></body>',
+    '<body><div>{}</div><div class="comments"><article>' + LONG + '</article></div></body>',
+    '<body><div class="content-sidebar-wrap"><article><h1></h1>{}</article><ul class="replies">' + LONG + '</ul></div><div></div></body>',
+    '<body><form><div><h1></h1>{}</div><div class="comment-text">' + LONG + '</div></form><div class="footer">Us.</div></body>',
+])
+def test_boilerplate_longer_than_the_story_goes(page):
+    assert main_text.main_text(page.format(STORY)) == TOLD
+
+
+def test_a_page_without_a_story_has_no_text():
+    assert main_text.main_text(f'<nav>All</nav><div class="comments">{LONG}</div>') == ""
+
+
+@pytest.mark.parametrize("part", [
+    "<b>", "<div>", "<x></y>", "<li><a href=/a>One</a> and two", "<div><a href=/a>A link</a> text</div>", "<p>A few words.<div class=ad>",
+    "<ul><li>Some words<li><a href=/a>more</a></ul><p>And so on"])
+def test_long_odd_pages_take_seconds(part):
+    begun = time.process_time()
+    main_text.main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - begun < 60
+
+
 @pytest.mark.parametrize("tag", [
     '<svg class="icon" viewBox="0 0 1 1"/>', "<svg/>", '<math alt="a > b" />', "<video-player src=a></video-player>",
     "<button-group><button>Send</button></button-group>", "<svg><path d=a /></svg>", "<SVG><title>Icon</title></SVG>"])
