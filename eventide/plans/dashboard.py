@@ -107,7 +107,7 @@ def run_json_string_wrap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_snapshot_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each dashboard window's snapshot as the JSON body the endpoint receives."""
-    d = run_change_dashboard(spark, tables_dir)
+    d = ops.change_dashboard(read_for_parsing(spark, tables_dir, "feed_events"), DASHBOARD_PERIOD)
     body = snapshot_document({p: F.col(p) for p in PROJECTS}, F.col("languages"), F.col("wordcloud"))
     return d.select("window_start", body.alias("body"))
 
