@@ -79,16 +79,21 @@ def parse_single_object(text: Column, fields: str) -> tuple[Column, Column]:
     return F.coalesce((F.size(arr) == 2) & value.isNotNull() & marked & _plain_numbers(text), F.lit(False)), value
 
 
-def parse_json_object(text: Column | str, fields: Sequence[str]) -> Column:
+def parse_json_object(text: Column | str, fields: Sequence[str], nested: Mapping[str, Sequence[str]] | None = None) -> Column:
     """Parse ``text`` as exactly one strict JSON object and pick ``fields`` as VARIANT values.
 
+    ``nested`` names fields that hold objects, each with the keys to pick from it: these become structs of VARIANT
+    values, null if the field is no object.
+
     Returns ``struct<ok boolean, <field> variant, ...>``. ``ok`` is true only when the text is a
     single JSON object. An absent field is SQL null; an explicit JSON null is a VARIANT null.
     A repeated key keeps its last value.
     """
-    inner = ",".join(f"`{f}`:variant" for f in fields)
+    # A VARIANT can't hold an object that repeats a key, a struct can.
+    objects = {name: ",".join(f"`{key}`:variant" for key in keys) for name, keys in (nested or {}).items()}
+    inner = ",".join([*(f"`{f}`:variant" for f in fields), *(f"`{name}`:struct<{keys}>" for name, keys in objects.items())])
     ok, head = parse_single_object(_col(text), inner)
-    return F.struct(ok.alias("ok"), *[head.getField(f).alias(f) for f in fields])
+    return F.struct(ok.alias("ok"), *[head.getField(f).alias(f) for f in [*fields, *objects]])
 
 
 def variant_kind(v: Column) -> Column:

@@ -149,6 +149,8 @@ def seed_employee_table(spark: SparkSession, employee: DataFrame, table: str) ->
 
 def employee_writer(table: str, quarantine: str | None):
     """``foreachBatch`` body of the employee loader: validate, quarantine or fail, upsert."""
+    compaction = keyed.Compaction(table, ["name"], list(topic_ops.LOG_ORDER))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         if quarantine is None:
             good = topic_ops.employee_updates(batch, on_error="fail")
@@ -162,8 +164,9 @@ def employee_writer(table: str, quarantine: str | None):
                 keyed.upsert_batch(good, table, batch_id, ["name"], list(topic_ops.LOG_ORDER))
             finally:
                 checked.unpersist()
-            return
-        keyed.upsert_batch(good, table, batch_id, ["name"], list(topic_ops.LOG_ORDER))
+        if quarantine is None:
+            keyed.upsert_batch(good, table, batch_id, ["name"], list(topic_ops.LOG_ORDER))
+        compaction.after_batch(batch.sparkSession, batch_id)
     return write
 
 

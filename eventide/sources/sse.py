@@ -5,17 +5,21 @@ A capture file holds SSE frames separated by blank lines. Each frame may carry a
 time (UTC), an ``event:`` line (default type ``message``), ``data:`` lines joined by newlines,
 and other fields that are ignored.
 
-Parsing is a chain of higher-order SQL functions over the frame text; reading capture files
-uses Spark's text source with a blank-line record separator, so large captures split across
-tasks like any text file.
+Parsing is a chain of higher-order SQL functions over the frame text. Capture files are read line
+by line with Spark's text source, which splits large files by byte range under any line ending; what
+a split cuts in two is put together again afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.rows import filter_computed
+from eventide.sources.tables import new_run_dir
 
 # The capture comment carrying sequence number and arrival time.
 CAPTURE_COMMENT = r"^: seq=([0-9]+) ts=([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6})$"
@@ -71,39 +75,91 @@ def change_events(frames: DataFrame) -> DataFrame:
     return ev.filter(F.col("seq").isNotNull() & F.col("ts").isNotNull()).select("seq", "ts", "event", "data")
 
 
-#: A line end and a blank line that ends in CRLF, which part two frames.
-CRLF_BLANK = "\r?\n\r\n"
+_FRAGMENT = "file string, block long, first long, text string, closed boolean, edge boolean, lines long"
 
 
-def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
-    """Capture files split into frames at blank lines: ``capture, line_no, frame``.
+def _fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of non-empty lines from (file, block, line) in file order.
 
-    The text source splits files into blocks; each frame is read by the task of the block it
-    starts in. ``line_no`` (1-based line where the frame starts) comes from a prefix sum of
-    line counts inside each block plus the total of all earlier blocks of the same file, so no
-    task ever holds a whole file.
+    ``first`` is the run's first line in its block and ``closed`` tells whether an empty line follows. A run at either
+    end of a block is an ``edge``, which can belong to a frame of the neighbouring block. The last row of a block has
+    its number of ``lines``. Edges without any line have no text.
     """
-    raw = (spark.read.option("lineSep", "\n\n").text(path)
-           .select("value", F.col("_metadata.file_path").alias("file"),
-                   F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("record"))
-           # The source splits at blank lines that end in LF; those that end in CRLF are split here.
-           .select("file", "block", "record", F.posexplode(F.split("value", CRLF_BLANK)).alias("part", "chunk")))
-    # A chunk with leading newlines came after extra blank lines; the frame starts below them.
-    stripped = F.regexp_extract(F.col("chunk"), "^((?:\r?\n)*)", 1)
-    lines_used = F.length(F.col("chunk")) - F.length(F.replace(F.col("chunk"), F.lit("\n"), F.lit(""))) + 2
-    rows = raw.withColumn("lead", F.length(stripped)).withColumn("used", lines_used).withColumn(
-        "lead_lines", F.length(F.replace(stripped, F.lit("\r"), F.lit(""))))
-    in_block = Window.partitionBy("file", "block").orderBy("record", "part").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("local", F.coalesce(F.sum("used").over(in_block), F.lit(0)))
-    blocks = rows.groupBy("file", "block").agg(F.sum("used").alias("total"))
+    kinds = {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_()}
+    fields = [field.split() for field in _FRAGMENT.split(", ")]
+    schema = pa.schema([(name, kinds[kind]) for name, kind in fields])
+    place, at, first, held, edge, found = None, 0, 0, [], True, []
+
+    def add(closed: bool, edge: bool, lines: int | None) -> None:
+        found.append((*place, first, "\n".join(held) if held else None, closed, edge, lines))
+
+    def batch() -> pa.RecordBatch:
+        return pa.record_batch([pa.array([row[i] for row in found], field.type) for i, field in enumerate(schema)], schema=schema)
+
+    for rows in batches:
+        for file, block, line in zip(*(column.to_pylist() for column in rows.columns)):
+            if (file, block) != place:
+                if place:
+                    add(False, True, at)
+                place, at, held, edge = (file, block), 0, [], True
+            at += 1
+            if line:
+                first = first if held else at
+                held.append(line)
+            else:
+                if held or edge:
+                    add(True, edge, None)
+                held, edge = [], False
+        yield batch()
+        found.clear()
+    if place:
+        add(False, True, at)
+        yield batch()
+
+
+def _frames(lines: DataFrame, unclosed: bool) -> DataFrame:
+    """``capture, line_no, frame`` from (file, block, line) whose rows are in file order."""
+    spark = lines.sparkSession
+    stored = f"{new_run_dir(spark, 'capture_fragments')}/fragments"
+    lines.mapInArrow(_fragments, _FRAGMENT).write.parquet(stored)  # the files are read once
+    fragments = spark.read.parquet(stored)
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("file", "block", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("prior"))
-    rows = rows.join(blocks, ["file", "block"])
-    frame = F.substring(F.col("chunk"), F.col("lead") + 1, F.length(F.col("chunk")))
-    return rows.select(F.regexp_extract(F.col("file"), "([^/]*)$", 1).alias("capture"),
-                       (F.col("prior") + F.col("local") + F.col("lead_lines") + 1).cast("bigint").alias("line_no"),
-                       frame.alias("frame")).filter(F.length("frame") > 0)
+    blocks = fragments.filter("lines IS NOT NULL").select(
+        "file", "block", F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("before"))
+    placed = fragments.join(blocks, ["file", "block"]).withColumn("line_no", F.col("before") + F.col("first"))
+    inner = placed.filter("NOT edge").select("file", "line_no", F.col("text").alias("frame"))
+    # At most two edges per block: those up to the next closed one form a frame.
+    in_file = Window.partitionBy("file").orderBy("block", F.asc_nulls_first("lines")).rowsBetween(Window.unboundedPreceding, -1)
+    parts = F.sort_array(F.collect_list(F.when(F.col("text").isNotNull(), F.struct("line_no", "text"))))
+    across = placed.filter("edge").withColumn("number", F.coalesce(F.sum(F.col("closed").cast("int")).over(in_file), F.lit(0))).groupBy(
+        "file", "number").agg(parts.alias("parts"), F.max("closed").alias("closed")).filter(
+        (F.size("parts") > 0) & (F.col("closed") | F.lit(unclosed))).select(
+        "file", F.col("parts")[0]["line_no"].alias("line_no"), F.array_join("parts.text", "\n").alias("frame"))
+    return inner.unionByName(across).select(F.regexp_extract("file", "([^/]*)$", 1).alias("capture"), "line_no", "frame")
+
+
+def read_capture_files(spark: SparkSession, path: str, unclosed: bool = True) -> DataFrame:
+    """Capture files split into frames at blank lines: ``capture, line_no, frame``.
+
+    Lines end in LF, CRLF or CR; those of a frame are joined by LF. Every task reads a byte range, so one large file is
+    read by many tasks. ``line_no`` is the file's line where the frame starts, from 1. ``unclosed`` includes a last frame
+    without a blank line behind it.
+    """
+    return _frames(spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"), unclosed)
+
+
+def split_capture_texts(captures: DataFrame, unclosed: bool = True) -> DataFrame:
+    """:func:`read_capture_files` for a table that has a capture file's name and text per row: ``file, content``."""
+    lines = F.split(F.regexp_replace("content", "^\ufeff", ""), "\r\n|\r|\n", -1)
+    # Behind the last line end there is either nothing or a line that was cut off.
+    whole = F.when(F.element_at("lines", -1) == "", F.slice("lines", 1, F.size("lines") - 1)).otherwise(F.col("lines"))
+    return _frames(captures.select("file", lines.alias("lines")).select(
+        "file", F.lit(0).cast("long").alias("block"), F.explode(whole).alias("value")), unclosed)
+
+
+#: A line end and a blank line that ends in CRLF, which part two frames.
+CRLF_BLANK = "\r?\n\r\n"
 
 
 def read_capture_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The live change dashboard: windowed snapshots from a stream, posted once each window closes.
 
 The aggregate runs in update mode with a watermark, and every micro-batch writes the changed
-windows into a keyed table (one delta folder per batch id, so replays are harmless). Each
+windows into a keyed table (replays are harmless, and batches are merged as they pile up). Each
 window also carries the largest event time it has seen; the largest of these over all batches,
 less the watermark delay, is the point below which no window can change any more, because
 Spark drops rows older than that. After each batch, windows whose end falls between the
@@ -91,6 +91,7 @@ class DashboardStream:
         self.delay_us = delay_us
         self.timeout = timeout
         self._input_rows: _InputRows | None = None
+        self._compaction = keyed.Compaction(self.windows, ["window_start"])
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The latest value of every window holding a valid change."""
@@ -98,7 +99,7 @@ class DashboardStream:
         return rows.filter(F.col("_valid") > 0).select(*feed_ops.DASHBOARD_COLUMNS)
 
     def _closed_between(self, spark: SparkSession, low_us: int | None, high_us: int | None) -> DataFrame:
-        rows = keyed.read_batches(spark, self.windows)
+        rows = keyed.read_rows(spark, self.windows)
         if low_us is not None:
             rows = rows.filter(F.col("window_end") > F.timestamp_micros(F.lit(low_us)))
         if high_us is not None:
@@ -134,6 +135,7 @@ class DashboardStream:
         """
         spark = batch.sparkSession
         keyed.write_batch(batch, self.windows, batch_id)
+        self._compaction.after_batch(spark, batch_id)
         batch_high = spark.read.parquet(keyed.batch_path(self.windows, batch_id)) \
             .agg(F.max("max_ts_us")).first()[0]
         prev_high, prev_closed = self._progress_before(spark, batch_id)
@@ -156,7 +158,7 @@ class DashboardStream:
         last = keyed.read_batches(spark, self.progress).agg(F.max(F.col(keyed.BATCH_COLUMN) % FLUSHED)).first()[0]
         if keyed.table_exists(spark, keyed.batch_path(self.progress, FLUSHED + last)):
             return
-        end_us = keyed.read_batches(spark, self.windows).agg(F.max(F.unix_micros("window_end"))).first()[0]
+        end_us = keyed.read_rows(spark, self.windows).agg(F.max(F.unix_micros("window_end"))).first()[0]
         high, closed = self._progress_before(spark, last + 1)
         self._post(spark, self._closed_between(spark, closed, None), FLUSHED + last)
         marks = spark.createDataFrame([(high, max(end_us, closed or end_us))], "high_us long, closed_us long")

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
-from eventide.sources.sse import parse_frames, read_capture_files, sse_event_scan
+import pytest
+
+from eventide.sources.sse import parse_frames, read_capture_files, split_capture_texts, sse_event_scan
 
 # Made-up frames exercising each parsing rule.
 FRAMES = [
@@ -81,3 +84,37 @@ def test_blank_lines_may_end_in_crlf(spark, tmp_path):
     frames = read_capture_files(spark, str(tmp_path))
     assert sorted((r.line_no, r.data) for r in sse_event_scan(frames).collect()) == [
         (1, "one"), (3, "two\nthree"), (7, "four"), (9, "five")]
+
+
+def plain_frames(text: str, unclosed: bool) -> list[tuple[int, str]]:
+    lines = text.replace("\r\n", "\n").replace("\r", "\n").split("\n")
+    found, held = [], []
+    for number, line in enumerate(lines[:-1] if lines[-1] == "" else lines, 1):
+        if line:
+            held.append((number, line))
+        elif held:
+            found.append(held)
+            held = []
+    return [(frame[0][0], "\n".join(line for _, line in frame)) for frame in found + [held] * (unclosed and bool(held))]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+@pytest.mark.parametrize("unclosed", [True, False])
+def test_large_files_are_read_by_many_tasks_under_any_line_ending(spark, tmp_path, end, unclosed):
+    # Made-up captures with runs of blank lines, long frames, and ends within a frame.
+    pick = random.Random(len(end) + 2 * unclosed)
+    texts = {f"c{i}.sse": end.join(pick.choice(["", "", "data: ü", ": seq=1", "data: " + "x" * pick.randrange(400), "event: e"])
+                                   for _ in range(size)) + end * (i % 2) for i, size in enumerate([1500, 900, 3, 0, 1])}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    expected = sorted((name, *frame) for name, text in texts.items() for frame in plain_frames(text, unclosed))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2001")
+    try:
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 20
+        frames = read_capture_files(spark, str(tmp_path), unclosed).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, frames)) == expected
+    table = spark.createDataFrame([(name, ("﻿" if "1" in name else "") + text) for name, text in texts.items()], "file string, content string")
+    assert sorted(map(tuple, split_capture_texts(table, unclosed).collect())) == expected
