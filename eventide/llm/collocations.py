@@ -32,8 +32,8 @@ _FOLDED = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b + 32 i
 FILTER_BITS = 1 << 27
 #: Neighbouring places of the filter that are counted together.
 PART = 1 << 15
-#: Stands for a word that is too rare to be in any phrase; no word is a blank.
-RARE = b" "
+#: Stands for a word that is too rare to be in any phrase; no word is a tab.
+RARE = b"\t"
 
 
 def _tokens(texts: Iterable[bytes], ahead: int) -> Iterator[tuple[list[bytes], int]]:
@@ -132,11 +132,13 @@ def _common_runs(docs: DataFrame, least: int, longest: int, pairs: np.ndarray |
 
 
 def _windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
-    """(lang, w1, w2, ..., n): windows padded with empty text from the first rare run on, and how many words start one."""
+    """(lang, window, n): windows padded with empty text from the first rare run on, and how many words start one.
+
+    The words of a window are joined by blanks, which takes less room in the shuffle than a column for each.
+    """
     frequent = _common_runs(docs, least, 2)
     if longest > 2:
         frequent |= _common_runs(docs, least, longest, frequent)
-    names = [f"w{i + 1}" for i in range(longest)]
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,12 +152,13 @@ def _windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
                         inside = inside & run
                         columns.append(pc.if_else(inside, words[i:starts + i], b""))
                     is_word = pc.binary_length(words[:starts]).to_numpy() > 0
-                    alike = pa.table(columns, names).filter(is_word).group_by(names, use_threads=False).aggregate([([], "count_all")])
-                    yield from alike.select([*names, "count_all"]).rename_columns([*names, "n"]).append_column(
+                    windows = pa.table({"window": pc.binary_join_element_wise(*columns, b" ")}).filter(is_word)
+                    alike = windows.group_by("window", use_threads=False).aggregate([([], "count_all")])
+                    yield from alike.select(["window", "count_all"]).rename_columns(["window", "n"]).append_column(
                         "lang", pa.repeat(language, len(alike))).to_batches()
 
-    found = docs.mapInArrow(lead, ", ".join([*(f"{name} binary" for name in names), "n long", "lang string"]))
-    return found.select("lang", *(F.col(name).cast("string").alias(name) for name in names), "n")
+    found = docs.mapInArrow(lead, "window binary, n long, lang string")
+    return found.select("lang", F.col("window").cast("string").alias("window"), "n")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFrame:
@@ -166,7 +169,9 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
     names = [f"w{i + 1}" for i in range(longest)]
-    counted = _windows(texts, longest, least).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    words = F.split("window", " ", -1)
+    counted = _windows(texts, longest, least).groupBy("lang", "window").agg(F.sum("n").alias("n")).select(
+        "lang", *(words[i].alias(name) for i, name in enumerate(names)), "n")
     columns = ", ".join(names)
     summed = docs.sparkSession.sql(
         f"SELECT lang, array_compact(array({columns})) AS words, sum(n) AS n FROM {{counted}} GROUP BY lang, ROLLUP ({columns})",
