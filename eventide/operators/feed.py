@@ -129,8 +129,8 @@ def project_counts(events: DataFrame, by: Sequence[str] = ("feed",)) -> DataFram
 def language_counts(events: DataFrame) -> DataFrame:
     """Valid Wikipedia changes per UTC day and language, only languages seen."""
     rows = with_changes(filter_event_type(events)).select(utc_date("ts").alias("day"), "language")
-    out = rows.groupBy("day", "language").agg(F.count(F.lit(1)).alias("n"))
-    return out.filter(F.col("language").isNotNull())
+    # A filter on the language would be pushed below the aggregate and parse every record again.
+    return rows.groupBy("day", "language").agg(F.count("language").alias("n")).filter(F.col("n") > 0)
 
 
 def language_counts_dense(events: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from eventide.functions.json import is_json_value, json_object_strings, json_str
 from eventide.functions.text import utc_text
 from eventide.operators import feed as feed_ops
 from eventide.operators import topic as topic_ops
+from eventide.operators.rows import filter_computed
 from eventide.plans.dashboard import post_dashboard
 from eventide.plans.defaults import RUN_START, TOKEN_LENGTH, TOKEN_SEED
 from eventide.sinks import keyed
@@ -97,14 +98,19 @@ def observer_writer(table: str, out=print):
     return write
 
 
-def run_topic_observer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per micro-batch of the ping topic: the message count and its report line."""
+def observe_topic(spark: SparkSession, log: ParquetLog | KafkaLog, topic: str = PINGS_TOPIC, out=print) -> DataFrame:
+    """Per micro-batch of a topic: the message count and its report line; fails when any message is not JSON."""
     run = new_run_dir(spark, "topic_observer")
-    stream = topic_scan_earliest(spark, [PINGS_TOPIC], _log(tables_dir))
-    _drain(stream.writeStream.foreachBatch(observer_writer(f"{run}/batches")), f"{run}/checkpoint")
+    stream = topic_scan_earliest(spark, [topic], log)
+    _drain(stream.writeStream.foreachBatch(observer_writer(f"{run}/batches", out)), f"{run}/checkpoint")
     return keyed.read_batches(spark, f"{run}/batches").select(F.col("batch_id").cast("bigint"), "n", "line")
 
 
+def run_topic_observer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per micro-batch of the ping topic: the message count and its report line."""
+    return observe_topic(spark, _log(tables_dir))
+
+
 def archive_rows(batch: DataFrame, started: dt.datetime = RUN_START) -> DataFrame:
     """Audit rows of relay messages, keyed by testid."""
     return topic_ops.audit_row(batch, started, TOKEN_SEED, TOKEN_LENGTH) \
@@ -218,7 +224,7 @@ def run_employee_ingest_quarantine(spark: SparkSession, tables_dir: str) -> Data
 def ping_records(batch: DataFrame) -> DataFrame:
     """(user, app_name) records of ping messages that are JSON objects with a string user."""
     rec = json_object_strings(utf8_text("value"), ["user", "app_name"])
-    rows = batch.withColumn("_r", rec).filter(F.col("_r.ok") & F.col("_r.user").isNotNull())
+    rows = filter_computed(batch.withColumn("_r", rec), F.col("_r.ok") & F.col("_r.user").isNotNull())
     return rows.select(F.col("_r.user").alias("user"), F.col("_r.app_name").alias("app_name"),
                        *topic_ops.LOG_ORDER)
 
@@ -251,17 +257,22 @@ def run_micro_batch_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.read_batches(spark, f"{run}/counts").select(F.col("batch_id").cast("bigint"), "n")
 
 
+def line_printer(table: str, limit: int | None = 10, out=print):
+    """``foreachBatch`` body: keep every micro-batch in ``table`` and print the first ``limit`` of its lines."""
+    show = print_lines("line", out, limit)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keyed.write_batch(batch, table, batch_id)
+        # Printed from the table, so the batch is computed once.
+        show(batch.sparkSession.read.parquet(keyed.batch_path(table, batch_id)), batch_id)
+    return write
+
+
 def run_console_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each micro-batch's message report lines printed to the console (and kept as a table)."""
     run = new_run_dir(spark, "console_sink")
     stream = topic_scan_earliest(spark, [STAFF_TOPIC], _log(tables_dir))
-    lines = topic_ops.employee_lines(stream)
-    show = print_lines("line", limit=10)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        show(batch, batch_id)
-        keyed.write_batch(batch, f"{run}/printed", batch_id)
-    _drain(lines.writeStream.foreachBatch(write), f"{run}/checkpoint")
+    _drain(topic_ops.employee_lines(stream).writeStream.foreachBatch(line_printer(f"{run}/printed")), f"{run}/checkpoint")
     return keyed.read_batches(spark, f"{run}/printed").select("partition", "offset", "line")
 
 
