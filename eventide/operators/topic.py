@@ -15,7 +15,7 @@ from eventide.functions.json import (is_json_value, json_encode, json_object_str
                                      json_unwrap_string, utf8_text, variant_boolean, variant_is_null,
                                      variant_kind, variant_long, variant_string)
 from eventide.operators.rows import filter_computed
-from eventide.functions.text import format_line, random_token, record_repr, run_timestamp, split_fields
+from eventide.functions.text import format_line, random_token, record_repr, run_timestamp, split_fields, utc_date
 
 ENVELOPE = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 # Consumption order of a log: the last message per key in this order wins.
@@ -34,8 +34,9 @@ def message_value(df: DataFrame) -> DataFrame:
     return df.select("topic", "partition", "offset", utf8_text("value").alias("value"))
 
 
-def decode_messages(df: DataFrame, fields: Sequence[str], on_error: str = "fail") -> DataFrame:
-    """Decode each payload as one strict JSON object and keep its string ``fields``.
+def decode_messages(df: DataFrame, fields: Sequence[str], on_error: str = "fail",
+                    keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
+    """Decode each payload as one strict JSON object and keep its string ``fields``, beside the columns ``keep``.
 
     With ``on_error="fail"`` a null, undecodable, non-JSON or non-object payload fails the
     query, naming the message's topic, partition and offset.
@@ -53,7 +54,7 @@ def decode_messages(df: DataFrame, fields: Sequence[str], on_error: str = "fail"
     else:
         raise ValueError("on_error must be 'fail' or 'null'")
     out = df.withColumn("_m", checked)
-    return out.select("partition", "offset", *[F.col(f"_m.{f}").alias(f) for f in fields])
+    return out.select(*keep, *[F.col(f"_m.{f}").alias(f) for f in fields])
 
 
 def relay_data(value: Column | str = "value") -> Column:
@@ -231,3 +232,23 @@ def employee_history(log: DataFrame) -> DataFrame:
         F.col("_before").isNull() | ~state.eqNullSafe(F.col("_before")))
     return starts.select("name", "salary", "married", F.col("timestamp").alias("valid_from"),
                          F.lead("timestamp").over(by_time).alias("valid_to"))
+
+
+def app_usage_daily(pings: DataFrame) -> DataFrame:
+    """Per UTC day and app: pings, users, users new to the app, and users of the last seven days.
+
+    ``pings`` has timestamp, user and app_name, once per message; those without a user or an app don't count. A user's
+    pings of a day are one row before anything else, and a user counts for the days until their next one (at most
+    seven), so no step needs a distinct count and a busy user costs a row per day.
+    """
+    daily = pings.filter(F.col("user").isNotNull() & F.col("app_name").isNotNull()).groupBy(
+        utc_date("timestamp").alias("active"), "app_name", "user").agg(F.count("*").alias("n"))
+    by_day = Window.partitionBy("app_name", "user").orderBy("active")
+    last = F.least(F.date_add("active", 6), F.date_sub(F.lead("active").over(by_day), 1))  # least() skips nulls
+    spread = daily.select("app_name", "active", "n", F.lag("active").over(by_day).isNull().alias("is_new"), last.alias("last")).select(
+        "*", F.explode(F.sequence("active", "last")).alias("day"))
+    today = F.col("day") == F.col("active")
+    out = spread.groupBy("day", "app_name").agg(
+        F.sum(F.when(today, F.col("n"))).alias("n_pings"), F.count_if(today).alias("n_users"),
+        F.count_if(today & F.col("is_new")).alias("n_new_users"), F.count("*").alias("n_users_7d"))
+    return out.filter(F.col("n_users") > 0)
