@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from eventide.sinks import keyed
+from eventide.sinks.table import append_once
 from eventide.sources.tables import new_run_dir
 
 
@@ -74,3 +75,20 @@ def test_an_unfinished_merge_is_ignored(spark):
     fs, path = keyed._file_system(spark, f"{table}/merged/0_5_abc")
     fs.mkdirs(path)
     assert current(spark, table) == [("a", 1, "x")]
+
+
+def test_appending_once_reads_only_the_range_of_the_new_keys(spark):
+    table = f"{new_run_dir(spark, 'append_test')}/days"
+
+    def day(d, n=20):
+        return spark.createDataFrame([(f"2024-03-{d:02} {i:02}", i % 3, d) for i in range(n)], "date string, part int, n int").coalesce(1)
+
+    for d in (4, 5, 5, 6):
+        append_once(day(d), table, ["date", "part"])
+    assert spark.read.parquet(table).count() == 60
+    appended = append_once(day(6, 25), table, ["date", "part"])
+    assert sorted(r.date for r in appended.collect()) == [f"2024-03-06 {i}" for i in range(20, 25)]
+    plan = appended._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date,2024-03-06 00)" in plan and "LessThanOrEqual(date,2024-03-06 24)" in plan
+    assert append_once(day(7, 0), table, ["date", "part"]).count() == 0
+    assert spark.read.parquet(table).count() == 65
