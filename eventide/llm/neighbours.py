@@ -109,6 +109,14 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     return found
 
 
+def one_per_id(rows: pd.DataFrame) -> pd.DataFrame:
+    """Of rows that repeat a vec_id, the one with the smallest vector, component by component."""
+    if not rows["vec_id"].duplicated().any():
+        return rows
+    vectors = rows["embedding"].map(tuple).tolist()
+    return rows.iloc[sorted(range(len(rows)), key=vectors.__getitem__)].drop_duplicates("vec_id")
+
+
 def usable(vector: Column) -> Column:
     """True for vectors with a direction: no null or non-finite component, and not all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -121,7 +129,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, confide
 
     ``vectors`` has vec_id and embedding. A query is no candidate of its own; ties go to the
     smaller vec_id. Vectors without a direction or an id take no part, and only vectors with
-    equally many components are compared.
+    equally many components are compared. Rows that repeat a vec_id count once.
     """
     rows = vectors.withColumn("asked", F.coalesce(is_query, F.lit(False))).select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"),
@@ -140,6 +148,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, confide
     queries = dealt(rows.filter("asked"), "round", rounds, "block", blocks).groupBy(*keys)
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        left, right = one_per_id(left), one_per_id(right)  # all rows of a vec_id are in one block
         found = [] if left.empty or right.empty else search_block(
             left["vec_id"].to_numpy(), np.stack(left["embedding"]), right["vec_id"].to_numpy(),
             np.stack(right["embedding"]), k, confidence, seed)

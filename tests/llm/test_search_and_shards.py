@@ -37,6 +37,19 @@ def test_neighbours_find_nearly_all(spark, monkeypatch):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_count_once_and_scores_are_cosines(spark):
+    rng = np.random.default_rng(4)
+    vectors = {i: rng.standard_normal(8) for i in range(60)}
+    rows = [(i, v.tolist()) for i, v in vectors.items() for _ in range(1 + i % 3)] + [(7, [9.0] * 8)]
+    found = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0, k=59)
+    rows = found.collect()
+    assert len(rows) == len({(r.query_id, r.vec_id) for r in rows}) == 6 * 59
+    for r in rows:
+        a, b = vectors[r.query_id], vectors[r.vec_id]
+        if r.vec_id != 7:
+            assert abs(r.score - a @ b / np.sqrt((a @ a) * (b @ b))) < 1e-12
+
+
 def test_shards_are_balanced_and_gapless(documents, no_documents):
     rng = np.random.default_rng(2)
     # A third of all rows has the same text.
