@@ -10,6 +10,7 @@ identifiers, until a turn adds none. All of it is DataFrame work: one pass over
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,11 +29,18 @@ PATTERNS = {
 }
 #: What a text must hold for a kind to be looked for at all.
 _HINTS = {"email": "@", "ip": ".", "phone": "+"}
-#: Anything that may be an identifier: six or more characters of a word, a digit or an @ among them.
-CANDIDATE = rf"(?:\G|(?<![{_WORD}@]))(?=[A-Za-z._%+-]*+[0-9@])[{_WORD}@]{{6,}}+"
+#: Anything that may be an identifier: six or more characters of a word, a digit or an @ among them, up to its last
+#: letter or digit, so that a full stop behind it stays outside.
+CANDIDATE = rf"(?:\G|(?<![{_WORD}@]))(?=[A-Za-z._%+-]*+[0-9@])[{_WORD}@]{{5,}}[A-Za-z0-9]"
 #: The same for numbers written in groups, as in (017) 555-7713, and the digits they may have in all.
 GROUPED = r"(?<![0-9A-Za-z])\+?\(?[0-9]{1,5}+(?![0-9])(?:\)?+[\x20.-]?+\(?+[0-9]++)++"
 GROUPED_DIGITS = 6, 19
+#: What an identifier must look like for its context to tell that it is of a kind, in the order of ``KINDS``.
+_NUMBER = r"^(?=(?:[^0-9]*[0-9]){6})[\x20()+.0-9-]+$"
+FITTING = r"^[^@]+@[^@]+$", r"^[0-9a-f]+(?:[.:]+[0-9a-f]+)+$", _NUMBER, _NUMBER
+#: Dates are written in groups of digits too, but are nobody's number.
+DATE = (r"^(?:(?:19|20)[0-9]{2}([.-]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12][0-9]|3[01])"
+        r"|(?:0?[1-9]|[12][0-9]|3[01])([.-])(?:0?[1-9]|[12][0-9]|3[01])\2(?:19|20)[0-9]{2})$")
 #: Distinct seeds a pattern needs, and the share of its identifiers that must be known.
 SUPPORT, CONFIDENCE = 3, 0.6
 _SPAN = "struct<start:int,kind:int,end:int>"
@@ -142,7 +150,8 @@ def _searched(docs: DataFrame) -> DataFrame:
 def _occurrences(searched: DataFrame) -> DataFrame:
     """One row per identifier, and per candidate apart from those: its pattern, its text, and its kind if that is known.
 
-    The pattern is the two words before it, or empty if there are fewer.
+    The pattern is the two words before it, or empty if there are fewer. ``fits`` has a bit for every kind whose form
+    the identifier has.
     """
     stretches = searched.select("row", "base", F.explode("candidates").alias("stretch")).filter(F.size("stretch") > 0)
     first, last = F.element_at("stretch", 1), F.element_at("stretch", -1)
@@ -152,19 +161,24 @@ def _occurrences(searched: DataFrame) -> DataFrame:
     seeds = searched.select("row", F.explode("seeds").alias("c"))
     pattern = F.lower(F.regexp_extract("c.before", r"(\S+\s+\S*[\s=:(\"'])$", 1))
 
+    value = F.lower("c.value")
+    bits = [F.when(value.rlike(form), 1 << i).otherwise(0) for i, form in enumerate(FITTING)]
+    fits = F.when(value.rlike(DATE), 0).otherwise(reduce(Column.bitwiseOR, bits))
+
     def described(rows: DataFrame, kind: Column) -> DataFrame:
         return rows.select("row", F.col("c.start").alias("start"), F.col("c.end").alias("end"),
                            F.regexp_replace(F.trim(pattern), r"\s+", " ").alias("pattern"),
-                           F.xxhash64(F.lower("c.value")).alias("identifier"), kind.alias("kind"))
+                           F.xxhash64(value).alias("identifier"), fits.alias("fits"), kind.alias("kind"))
 
     return described(seeds, F.col("c.kind")).unionByName(described(apart, F.lit(None).cast("int")))
 
 
 def _bootstrapped(occurrences: DataFrame) -> DataFrame:
     """Spans (row, start, kind, end) of identifiers that only their contexts give away."""
-    graph = stored(occurrences.groupBy("pattern", "identifier").agg(F.max("kind").alias("kind")), "personal_data_graph")
+    graph = stored(occurrences.groupBy("pattern", "identifier").agg(
+        F.max("kind").alias("kind"), F.max("fits").alias("fits")), "personal_data_graph")
     found = stored(graph.filter("kind IS NOT NULL").groupBy("identifier").agg(F.min("kind").alias("found")), "personal_data_found")
-    edges, size, before = graph.filter("pattern != ''").select("pattern", "identifier"), found.count(), 0
+    edges, size, before = graph.filter("pattern != ''").select("pattern", "identifier", "fits"), found.count(), 0
     while size > before:
         # Identifiers vouch for patterns: enough of them known, and most of one kind.
         labelled = edges.join(found, "identifier", "left")
@@ -173,12 +187,13 @@ def _bootstrapped(occurrences: DataFrame) -> DataFrame:
         accepted = per_kind.groupBy("pattern").agg(F.max(known).alias("most"), F.sum("count").alias("all")).filter(
             (F.col("most.count") >= SUPPORT) & (F.col("most.count") >= CONFIDENCE * F.col("all"))
         ).select("pattern", F.col("most.kind").alias("pattern_kind"))
-        # Accepted patterns vouch for the identifiers behind them, wherever those occur.
-        learned = labelled.filter("found IS NULL").select("pattern", "identifier").join(accepted, "pattern").groupBy(
+        # Accepted patterns vouch for the identifiers behind them that have the kind's form, wherever those occur.
+        learned = labelled.filter("found IS NULL").select("pattern", "identifier", "fits").join(accepted, "pattern").filter(
+            "getbit(fits, pattern_kind) = 1").groupBy(
             "identifier").agg(F.min("pattern_kind").alias("found"))
         found = stored(found.unionByName(learned), "personal_data_found")
         size, before = found.count(), size
-    spans = occurrences.filter("kind IS NULL").drop("kind").join(found, "identifier")
+    spans = occurrences.filter("kind IS NULL").drop("kind", "fits").join(found, "identifier")
     # A number in groups stands for its parts.
     earlier = Window.partitionBy("row").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     return spans.withColumn("reached", F.max("end").over(earlier)).filter("reached IS NULL OR end > reached").select(
@@ -189,7 +204,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, base, spans) per row of ``docs``.
 
     ``base`` has the spans found by form, ``spans`` also those found by context; both as arrays
-    of (start, kind, end) in code points, by start. A null text is empty and has none.
+    of (start, kind, end) in code points, by start. A null text is empty and has none. Repeated rows
+    each get their result, and so do rows without a doc_id.
     """
     searched = _searched(docs)
     added = _bootstrapped(_occurrences(searched)).groupBy("row").agg(

@@ -48,12 +48,42 @@ def test_grammar_weighs_context():
     lexicon = toxicity.Lexicon({})
 
     def score(clause: str) -> float:
-        return toxicity.clause_score([lexicon[w] for w in clause.split()])
+        return sum(toxicity.clause_scores(clause.split(), lexicon))
 
     plain = score("what an idiot")
     assert score("you are an idiot") > plain > score("he said idiot was wrong") > 0
     assert plain > score("this is not an idiot") and score("they will kill you") > 3 * score("kill the lights")
     assert score("a quiet day") == 0
+    assert score("he said, you are an idiot") == score("he said you are an idiot") < score("he left, you are an idiot")
+    assert score("not now, you idiot") == score("you idiot") and score("you kill time") < score("kill you")
+
+
+# Invented sentences with invented insults and threats, made up for the test.
+def test_grammar_decides_where_words_do_not(documents, spark):
+    rng = random.Random(3)
+    rows, labels = [], []
+    for i in range(1200):
+        kind = rng.choice(["insult"] * 3 + ["threat", "report", "denial"] + ["none"] * 8)
+        said = {"insult": "you are a {}", "threat": "i will vorple you", "report": "he wrote, you are a {}",
+                "denial": "this is not a {}", "none": "a w1 day"}[kind]
+        filler = [" ".join(f"w{rng.randrange(300)}" for _ in range(8)) for _ in range(4)]
+        rows.append((i, ". ".join([*filler, *[said.format("grubble" + rng.choice("abcd"))] * 2]) + "."))
+        labels.append((i, int(kind in ("insult", "threat"))))
+    truth = dict(labels)
+    docs = documents(rows)
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    stems = toxicity.fit_toxicity(docs, labelled).stems
+    assert {name for stem, (name, _) in stems.items() if stem.startswith("vorp")} == {"threat"}
+    assert {name for stem, (name, _) in stems.items() if stem.startswith("grub")} == {"insult"}
+    found = [r for r in toxicity.score_documents(docs, labelled).collect() if r.held_out]
+    # Words alone cannot tell an insult from one that is denied or reported.
+    assert sum((r.score >= 0.5) == bool(truth[r.doc_id]) for r in found) >= 0.97 * len(found)
+
+
+def test_conflicting_labels_count_as_toxic(documents, spark):
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0)], "doc_id long, toxic int")
+    rows = toxicity.training_rows(documents([(1, "a"), (2, "b")]), labels).collect()
+    assert {(r.text, r.toxic) for r in rows} == {("a", 1), ("b", 0)}
 
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{a:b}</style></head><body>
@@ -199,6 +229,19 @@ def test_contexts_discover_identifiers_in_groups_and_without_digits(documents):
         "You can call me on <PHONE> today."]
 
 
+def test_contexts_take_neither_full_stops_nor_dates(documents):
+    # Made-up phone numbers and sentences.
+    rows = [(i, f"Please call me on {'+'}1555010{i:04d} soon.") for i in range(8)]
+    cases = [("Please call me on 5550177 soon.", "Please call me on <PHONE> soon."), ("My number is 5550177.", "My number is <PHONE>."),
+             ("Now call me on 5550188.", "Now call me on <PHONE>."), ("Is it 5550188?", "Is it <PHONE>?"),
+             ("Then call me on 2024-05-01.", "Then call me on 2024-05-01."), ("Or call me on 01.05.2024 then.", "Or call me on 01.05.2024 then."),
+             ("The law of 2024-05-01 was changed.", "The law of 2024-05-01 was changed."),
+             ("Do call me on part-7b-x9 then.", "Do call me on part-7b-x9 then.")]
+    docs = documents(rows + [(50 + i, text) for i, (text, _) in enumerate(cases)])
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert [masked[50 + i] for i in range(len(cases))] == [text for _, text in cases]
+
+
 def test_learned_identifiers_are_masked_wherever_they_occur(documents):
     # Made-up phone numbers; 5550177 is learned from row 50 alone.
     rows = [(i, f"Please call me on {'+'}1555010{i:04d} soon.") for i in range(8)]
