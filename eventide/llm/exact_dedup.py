@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.tables import texts
+from eventide.llm.tables import rows_named, texts
 
 WHITE_SPACE = b" \t\n\v\f\r"
 #: Bytes of text a trie holds before finished subtrees are handed on.
@@ -167,6 +167,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_owners(docs: DataFrame) -> DataFrame:
-    """``docs`` without exact duplicates: of equal texts, the owner's row stays."""
-    owners = text_owners(docs).select("keep_id")
-    return docs.join(owners, docs.doc_id.cast("long") == owners.keep_id, "left_semi")
+    """``docs`` without exact duplicates: of equal texts, the owner's row stays.
+
+    Of fully repeated rows one stays, and likewise of rows without a doc_id that share a text.
+    """
+    return rows_named(docs, text_owners(docs).select(F.col("keep_id").alias("doc_id")))

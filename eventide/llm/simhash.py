@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from eventide.llm.components import component_roots
-from eventide.llm.tables import stored, texts
+from eventide.llm.tables import rows_named, stored, texts
 
 #: Fingerprints in one BK-tree; larger shards are cut into parts.
 TREE_SIZE = 2000
@@ -164,6 +164,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` without near copies: of every linked group, the document with the smallest doc_id stays."""
-    kept = near_duplicates(docs, shingle, radius).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, docs.doc_id.cast("long") == kept.doc_id, "left_semi")
+    """``docs`` without near copies: of every linked group, the document with the smallest doc_id stays.
+
+    Of fully repeated rows one stays, and likewise of rows without a doc_id that share a text.
+    """
+    return rows_named(docs, near_duplicates(docs, shingle, radius).filter("doc_id = component_id").select("doc_id").distinct())

@@ -25,10 +25,19 @@ def test_exact_duplicates(documents, odd_documents, no_documents):
     assert sorted(map(tuple, exact_dedup.exact_duplicates(docs).collect())) == expected
     kept = exact_dedup.keep_owners(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {min(rows)[1] for rows in groups.values()}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({min(rows)[1] for rows in groups.values()})
     assert exact_dedup.exact_duplicates(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("keep", [exact_dedup.keep_owners, simhash.keep_one_per_group])
+def test_repeated_and_unnamed_rows_stay_once(documents, keep):
+    rows = [(1, "one text of its own")] * 3 + [(2, "one text of its own"), (3, "quite another text here"), (None, None), (None, None),
+                                               (None, "a text without an id"), (None, "a text without an id")]
+    kept = keep(documents(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [
+        (0, ""), (0, "a text without an id"), (1, "one text of its own"), (3, "quite another text here")]
+
+
 @pytest.mark.parametrize("held", [1, 1 << 20])
 def test_owners_survive_spilling(documents, monkeypatch, held):
     monkeypatch.setattr(exact_dedup, "HELD_BYTES", held)
@@ -74,7 +83,7 @@ def test_near_duplicates_equal_all_pairs(documents, odd_documents, no_documents,
     assert got == {i: (prints[i], group[i]) for i in prints}
     assert len({c for i, (_, c) in got.items() if 960 < i <= 1000}) < 40
     kept = simhash.keep_one_per_group(docs)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group.values())
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
     assert simhash.near_duplicates(no_documents).count() == 0
 
 
