@@ -63,6 +63,18 @@ def _file_system(spark: SparkSession, path: str):
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
+def folder_names(spark: SparkSession, table: str) -> list[str]:
+    """Names of what lies directly in a table's folder; none if there is no such folder."""
+    fs, path = _file_system(spark, table)
+    return [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def drop_batch(spark: SparkSession, table: str, batch_id: int) -> None:
+    """Delete a batch that the caller has written and nobody reads any more."""
+    fs, path = _file_system(spark, batch_path(table, batch_id))
+    fs.delete(path, True)
+
+
 def _all_parts(spark: SparkSession, table: str) -> list[Part]:
     table = table.rstrip("/")
     parts = []

@@ -56,7 +56,8 @@ def test_elapsed_stream_equals_batch(spark, sf01):
         batch.select("feed", "window_start", "window_end")).count() == 0
 
 
-def test_elapsed_stream_with_late_rows_and_a_restart(spark):
+@pytest.mark.parametrize("period_us", [3_600_000_000, 7_000_000])
+def test_elapsed_stream_with_late_rows_and_a_restart(spark, period_us):
     # A made-up feed, dense and with equal times, whose rows arrive in five batches in any order.
     import random
 
@@ -69,13 +70,36 @@ def test_elapsed_stream_with_late_rows_and_a_restart(spark):
     for part in (slice(0, 60), slice(60, 150)):
         for i in range(part.start, part.stop, 30):
             spark.createDataFrame(rows[i:i + 30], SCHEMA).coalesce(1).write.mode("append").parquet(root + "/feed")
-        dash = ElapsedDashboard(root)
+        dash = ElapsedDashboard(root, period_us=period_us)
         events = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(root + "/feed")
         run_to_end(dash.start(events))
     got = sorted(map(tuple, dash.current(spark).select("feed", "window_start", "window_end", "wikidata").collect()))
     assert len(got) > 20 and got == sorted(map(tuple, elapsed_flush_window(spark.createDataFrame(rows, SCHEMA)).collect()))
 
 
+def test_elapsed_stream_reads_recent_periods_only(spark, monkeypatch):
+    # A made-up feed in order, one row a second; every batch brings 40 seconds, a period is 10 seconds long.
+    from eventide.streaming.elapsed_dashboard import ElapsedDashboard
+    start = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [(i, "f", start + dt.timedelta(seconds=i), "message", GOOD) for i in range(160)]
+    dash, read = ElapsedDashboard(new_run_dir(spark, "test_elapsed_periods"), period_us=10_000_000), []
+    original = ElapsedDashboard.read_periods
+
+    def noted(self, spark, table, *args):
+        found = original(self, spark, table, *args)
+        read.append({int(name.split("period=")[1].split("/")[0]) for name in found.inputFiles()})
+        return found
+
+    first = int(start.timestamp()) // 10
+    monkeypatch.setattr(ElapsedDashboard, "read_periods", noted)
+    for batch_id in (0, 1, 2, 3, 3):  # the last one is replayed
+        read.clear()
+        dash.write_batch(spark.createDataFrame(rows[40 * batch_id:40 * batch_id + 40], SCHEMA), batch_id)
+        assert min(set().union(*read)) >= first + 4 * batch_id - 2
+    got = sorted(map(tuple, dash.current(spark).select("feed", "window_start", "window_end", "wikidata").collect()))
+    assert got == sorted(map(tuple, elapsed_flush_window(spark.createDataFrame(rows, SCHEMA)).collect()))
+
+
 def test_dashboard_stream_equals_batch(spark, sf01):
     batch = dashboard.run_change_dashboard(spark, sf01)
     stream = streams.run_change_dashboard_stream(spark, sf01)
