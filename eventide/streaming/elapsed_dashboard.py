@@ -6,7 +6,7 @@ two windows before the batch's earliest row: from there on it reads all stored r
 order. Late rows therefore end up where the rule puts them, however late they are, and the usual
 batch costs a scan of little more than itself.
 
-Rows and windows lie in folders by the period (an hour) they start in, then by batch, so a batch lists
+Rows and windows lie in folders by the period (a day) they start in, then by batch, so a batch lists
 and reads the periods from its resumption on, not the history. Where the scan resumes is known from the
 last window of every feed, which each batch hands on to the next; only for rows older than that are
 earlier periods searched, from the latest backwards.
@@ -41,7 +41,7 @@ _HEADS = "feed string, first_us long, start_us long, end_us long"
 class ElapsedDashboard:
     """Tables of one deployment: the visited rows, the closed windows, and where every feed stands."""
 
-    def __init__(self, root: str, delay_us: int = 5_000_000, period_us: int = 3_600_000_000):
+    def __init__(self, root: str, delay_us: int = 5_000_000, period_us: int = 86_400_000_000):
         self.rows, self.windows, self.heads = f"{root}/rows", f"{root}/windows", f"{root}/heads"
         self.incoming, self.resumed, self.checkpoint = f"{root}/incoming", f"{root}/resumed", f"{root}/checkpoint"
         self.delay_us, self.period_us = delay_us, period_us
