@@ -215,6 +215,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         "doc_id", "text_hash", "base", F.array_sort(F.concat("base", F.coalesce("added", none))).alias("spans"))
 
 
+def count_of_kind(spans: Column, kind: str) -> Column:
+    """How many of ``spans`` are of ``kind``."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def span_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     names = F.array(*map(F.lit, KINDS))

@@ -40,8 +40,7 @@ def run_byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The spans of personal data in every document, with counts and a digest of those found by form."""
     found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(personal_data.KINDS)]
+    counts = [personal_data.count_of_kind(F.col("base"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.span_text(F.col("spans")).alias("spans"))
 

@@ -9,7 +9,7 @@ import time
 import corpus_pipeline
 import pytest
 
-from eventide.llm import main_text, personal_data, toxicity
+from eventide.llm import main_text, personal_data, queries, toxicity
 
 
 # Invented clauses with invented insults ("grubble..."), made up for the test.
@@ -207,6 +207,14 @@ def test_identifiers_by_form(documents, odd_documents, no_documents):
     assert personal_data.find_personal_data(no_documents).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(spark, documents, tmp_path):
+    # Made-up identifiers: one kind alone, kinds in another order than they are listed in, and several of one kind.
+    texts = ["4111 1111 1111 1111", "+1 (555) 010-9999 or 1.2.3.4 or a@b.example", "a@b.example c@d.example 1.2.3.4 5.6.7.8", None]
+    documents(list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in queries.run_personal_data(spark, str(tmp_path)).collect()}
+    assert got == {0: (0, 0, 1, 0), 1: (1, 1, 0, 1), 2: (2, 2, 0, 0), 3: (0, 0, 0, 0)}
+
+
 def test_contexts_discover_unseen_identifiers(documents):
     # Made-up phone numbers; the last one has no country code, so only the words before it tell.
     rows = [(i, f"Please call me on {'+'}1555010{i:04d} soon.") for i in range(8)]
