@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from eventide.llm.tables import texts
-from eventide.llm.word_ids import spaceless_ids
+from eventide.llm.word_ids import column_ids, spaceless_words
 
 #: Ids after which a shard is closed; a longer document has a shard of its own.
 SHARD_IDS = 1 << 20
@@ -118,11 +118,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     and are left out; rows that repeat one lie next to each other, and access leads to the first.
     """
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = spaceless_ids(tokenizer_file), end_id.to_bytes(4, "little")
+        encode, end = spaceless_words(tokenizer_file), end_id.to_bytes(4, "little")
         number, held, doc_ids, payloads = 0, 0, [], []
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encode(text) + end
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), column_ids(batch["text"], encode)):
+                ids = text_ids + end
                 if doc_ids and held + len(ids) > 4 * SHARD_IDS:
                     yield pa.RecordBatch.from_pylist([_shard(number, doc_ids, payloads)], schema)
                     number, held, doc_ids, payloads = number + 1, 0, [], []

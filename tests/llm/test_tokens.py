@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -54,6 +55,26 @@ def test_word_ids_equal_the_library(tokenizer_dir, name, encoder):
         assert encode(text) == word_ids.packed(tokenizer.encode(text, add_special_tokens=False).ids), repr(text)
 
 
+def test_column_ids_equal_the_library(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(word_ids, "SPLIT_BYTES", 5000)
+    path, rng = os.path.join(tokenizer_dir, "word_bpe_49k.json"), random.Random(6)
+    parts = [*PARTS, "The", "J", "\u030c", "İ", "\u0307", "<", "\u0338", ".\n", ",", "’", "É", "'S", "_", "\x00", "٣"]
+    texts, tokenizer = ["".join(rng.choices(parts, k=rng.randrange(15))) for _ in range(5000)], library(path)
+    found = list(word_ids.column_ids(pa.array(texts), word_ids.spaceless_words(path)))
+    assert found == [word_ids.packed(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
+    assert list(word_ids.column_ids(pa.array([], pa.string()), word_ids.spaceless_words(path))) == []
+
+
+def test_a_word_of_a_column_is_encoded_once_whatever_marks_surround_it(tokenizer_dir):
+    path, asked = os.path.join(tokenizer_dir, "word_bpe_49k.json"), []
+    encode, whole = word_ids.spaceless_words(path), word_ids.spaceless_ids(path)
+    texts = ["sun, moon.\nsun!! (moon)", "moon%%% sun&&& “sun”", ""]
+    found = list(word_ids.column_ids(pa.array(texts), lambda word: asked.append(word) or encode(word)))
+    assert found == [whole(text) for text in texts]
+    assert (asked.count("sun"), asked.count("moon")) == (1, 1)
+    assert not [word for word in asked if len(word) > 3 and word != "moon"]
+
+
 def test_round_trip_digests(odd_documents, no_documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
     encoding = byte_bpe.rank_encoding(path)
