op5_nearest_neighbours: compare a leaf of the tree with near queries at once

Symptom: the search took far more CPU than reading and comparing the vectors needs.
Evidence: nearly all time went into Python; each query picked the vectors of each leaf within its reach anew and compared them one query at a time, though most leaves had nothing better than what the query had already found.
Fix: queries near each other share one matrix product per leaf, which tells the best cosine in it for each of them; a query goes through a leaf only if that can change its result. Order of leaves, stopping test and scores are as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 195 -> 132 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8521 -> 1353 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 380 -> 58 s, peak JVM execution memory of a task 177 -> 177 MB; with hot keys, at 0.6 GB of input CPU 163 -> 112 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,8 +4,10 @@ Vectors are scaled to unit length and projected onto a few Gaussian directions,
 projected distance, divided by the squared true one, follows a chi-square distribution. A
 kd-tree over the projections returns them nearest first. Each one is verified with its true
 distance, until the test holds: a vector nearer than the k-th found so far would have shown up
-by now with probability ``confidence``. Vectors and queries meet block by block, so a task's
-memory is bounded, and every vector is indexed.
+by now with probability ``confidence``. Queries near each other reach the same leaves of the tree,
+so a leaf is compared with all of them at once, and most leaves turn out to hold nothing better
+than what a query has. Vectors and queries meet block by block, so a task's memory is bounded, and
+every vector is indexed.
 """
 
 from __future__ import annotations
@@ -46,11 +48,13 @@ class KDTree:
 
     def __init__(self, points: np.ndarray):
         self.points = points
+        self.rows: list[np.ndarray] = []  # of each leaf
         self.root = self._split(np.arange(len(points)))
 
     def _split(self, rows: np.ndarray) -> tuple:
         if len(rows) <= LEAF:
-            return (rows,)
+            self.rows.append(rows)
+            return (len(self.rows) - 1,)
         own = self.points[rows]
         axis = int(np.argmax(own.max(axis=0) - own.min(axis=0)))
         half = len(rows) // 2
@@ -58,7 +62,7 @@ class KDTree:
         return axis, float(own[order[half], axis]), self._split(rows[order[:half]]), self._split(rows[order[half:]])
 
     def leaves(self, point: np.ndarray):
-        """(squared distance at least, rows) of every leaf, nearest first."""
+        """(squared distance at least, number) of every leaf, nearest first."""
         target, tie = point.tolist(), 0
         waiting = [(0.0, tie, self.root, [0.0] * len(target))]
         while waiting:
@@ -86,26 +90,36 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     tree, limit = KDTree(points), chi_square_quantile(confidence, DIMENSIONS)
     targets = (queries / query_norms[:, None]) @ directions
     found = []
-    for query_id, query, norm, target in zip(query_ids.tolist(), queries, query_norms, targets):
-        best_scores, best_ids = np.empty(0), np.empty(0, np.int64)
-        reach = np.inf
-        for distance, rows in tree.leaves(target):
-            if distance > reach:
-                break
-            offsets = points[rows] - target
-            rows = rows[((offsets * offsets).sum(axis=1) <= reach) & (ids[rows] != query_id)]
-            scores = (vectors[rows] * query).sum(axis=1) / (norms[rows] * norm)
-            if len(best_ids) == k:
-                near = scores >= best_scores[-1]
-                rows, scores = rows[near], scores[near]
-            if len(rows):
-                scores, near_ids = np.concatenate([best_scores, scores]), np.concatenate([best_ids, ids[rows]])
-                order = np.lexsort((near_ids, -scores))[:k]
-                best_scores, best_ids = scores[order], near_ids[order]
+    for near in KDTree(targets).rows:
+        directed = (queries[near] / query_norms[near, None]).T
+        highest: dict[int, list[float]] = {}  # the best cosine in a leaf for each of these queries
+        for i, at in enumerate(near.tolist()):
+            query_id, query, norm, target = query_ids[at], queries[at], query_norms[at], targets[at]
+            best_scores, best_ids = np.empty(0), np.empty(0, np.int64)
+            reach, least = np.inf, -np.inf
+            for distance, leaf in tree.leaves(target):
+                if distance > reach:
+                    break
+                rows = tree.rows[leaf]
+                if leaf not in highest:
+                    highest[leaf] = (vectors[rows] @ directed / norms[rows, None]).max(axis=0).tolist()
+                if highest[leaf][i] < least:
+                    continue
+                offsets = points[rows] - target
+                rows = rows[((offsets * offsets).sum(axis=1) <= reach) & (ids[rows] != query_id)]
+                scores = (vectors[rows] * query).sum(axis=1) / (norms[rows] * norm)
                 if len(best_ids) == k:
-                    # Rounding must not part equal vectors, so the reach is a little wider than the test asks.
-                    reach = limit * max(0.0, 2 - 2 * best_scores[-1]) + 1e-9
-        found += zip([query_id] * len(best_ids), best_ids.tolist(), best_scores.tolist())
+                    better = scores >= best_scores[-1]
+                    rows, scores = rows[better], scores[better]
+                if len(rows):
+                    scores, near_ids = np.concatenate([best_scores, scores]), np.concatenate([best_ids, ids[rows]])
+                    order = np.lexsort((near_ids, -scores))[:k]
+                    best_scores, best_ids = scores[order], near_ids[order]
+                    if len(best_ids) == k:
+                        # Rounding must not part equal vectors, so both limits are a little wider than the test asks.
+                        reach = limit * max(0.0, 2 - 2 * best_scores[-1]) + 1e-9
+                        least = best_scores[-1] - 1e-9
+            found += zip([int(query_id)] * len(best_ids), best_ids.tolist(), best_scores.tolist())
     return found
 
 

@@ -50,6 +50,50 @@ def test_repeated_vectors_count_once_and_scores_are_cosines(spark):
             assert abs(r.score - a @ b / np.sqrt((a @ a) * (b @ b))) < 1e-12
 
 
+class Counted(np.ndarray):
+    """Vectors of 24 components that count how many of them are taken."""
+    taken = 0
+
+    def __getitem__(self, rows):
+        if isinstance(rows, np.ndarray) and self.shape[1:] == (24,):
+            Counted.taken += len(rows)
+        return np.asarray(super().__getitem__(rows))
+
+
+def leaf_by_leaf(ids, vectors, query_ids, queries, k, confidence, seed):
+    """The same search, with every vector within reach compared with every query."""
+    norms = np.sqrt((vectors * vectors).sum(axis=1))
+    directions = np.random.default_rng(seed).standard_normal((vectors.shape[1], neighbours.DIMENSIONS))
+    points, limit = vectors / norms[:, None] @ directions, neighbours.chi_square_quantile(confidence, neighbours.DIMENSIONS)
+    tree, found, compared = neighbours.KDTree(points), [], 0
+    for query_id, query in zip(query_ids.tolist(), queries):
+        norm, best, reach = np.sqrt((query * query).sum()), [], np.inf
+        target = query / norm @ directions
+        for distance, leaf in tree.leaves(target):
+            if distance > reach:
+                break
+            rows = [i for i in tree.rows[leaf] if ids[i] != query_id and ((points[i] - target) ** 2).sum() <= reach]
+            compared += len(rows)
+            best = sorted(best + [(-float((vectors[i] * query).sum() / (norms[i] * norm)), int(ids[i])) for i in rows])[:k]
+            if len(best) == k:
+                reach = limit * max(0.0, 2 + 2 * best[-1][0]) + 1e-9
+        found += [(query_id, i, -score) for score, i in best]
+    return found, compared
+
+
+def test_near_queries_share_comparisons_and_find_the_same():
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((6000, 24))
+    vectors[::20] = vectors[1]  # one vector fills several leaves
+    ids = rng.permutation(6000)
+    Counted.taken = 0
+    found = neighbours.search_block(ids, vectors.view(Counted), ids[:100], vectors[:100], 5, 0.95, 7)
+    expected, compared = leaf_by_leaf(ids, vectors, ids[:100], vectors[:100], 5, 0.95, 7)
+    rounded = [sorted((query, i, round(score, 9)) for query, i, score in rows) for rows in (found, expected)]
+    assert rounded[0] == rounded[1] and len(found) == 500
+    assert Counted.taken < compared / 2
+
+
 def test_shards_are_balanced_and_gapless(documents, no_documents):
     rng = np.random.default_rng(2)
     # A third of all rows has the same text.
