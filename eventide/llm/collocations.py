@@ -176,9 +176,10 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> DataFra
     summed = docs.sparkSession.sql(
         f"SELECT lang, array_compact(array({columns})) AS words, sum(n) AS n FROM {{counted}} GROUP BY lang, ROLLUP ({columns})",
         counted=counted)
-    # The beginning of a window that ends in padding is counted as the phrase before the padding.
+    # The beginning of a window that ends in padding is counted as the phrase before the padding. This filter stands
+    # alone, as one on the words only is applied before the sums are shuffled.
     last = F.coalesce(F.try_element_at("words", F.lit(-1)), F.lit("all"))
-    return summed.filter((F.size("words") == 0) | (F.col("n") >= least) & ~last.isin("", RARE.decode()))
+    return summed.filter(~last.isin("", RARE.decode())).filter((F.size("words") == 0) | (F.col("n") >= least))
 
 
 def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int = 2000) -> DataFrame:
@@ -198,15 +199,16 @@ def collocations(docs: DataFrame, longest: int = 4, least: int = 30, top: int =
     def joined(start, length):
         return F.array_join(F.slice("words", start, length), " ")
 
-    cuts = phrases.select("lang", "phrase", "words", F.col("n").alias("a"), F.explode(
+    cuts = phrases.select("lang", "words", F.col("n").alias("a"), F.explode(
         F.sequence(F.lit(1), F.size("words") - 1)).alias("k")).select(
-        "lang", "phrase", "a", "k", joined(F.lit(1), F.col("k")).alias("first"),
+        "lang", "a", "k", joined(F.lit(1), F.col("k")).alias("first"),
         joined(F.col("k") + 1, F.size("words") - F.col("k")).alias("rest"))
     left = parts.select("lang", F.col("part").alias("first"), F.col("n_part").alias("l"))
     right = parts.select("lang", F.col("part").alias("rest"), F.col("n_part").alias("r"))
     score = F.expr("(CAST(2000000 AS DECIMAL(7)) * CAST(a AS DECIMAL(20))) DIV (CAST(l AS DECIMAL(20)) + r)")
+    phrase = F.concat_ws(" ", "first", "rest").alias("phrase")
     weakest = cuts.join(left, ["lang", "first"]).join(right, ["lang", "rest"]).withColumn("score", score).groupBy(
-        "lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+        "lang", phrase).agg(F.min(F.struct("score", "k", "l", "r", "a")).alias("cut")).withColumn("a", F.col("cut.a"))
 
     # Every phrase inside a longer one, with the most frequent of these.
     spans = F.explode(F.expr("flatten(transform(sequence(2, size(words) - 1), m -> transform("
