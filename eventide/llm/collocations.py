@@ -61,11 +61,17 @@ def _per_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Iterator[bytes]]
         yield language, (text.as_py() for text, own in zip(texts, languages) if own == language)
 
 
-def _places(language: str, tokens: list[bytes], longest: int) -> list[np.ndarray]:
+def _numbered(tokens: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """Each token's number among the distinct ones, and these: a block of text repeats most of its words."""
+    encoded = pa.array(tokens, pa.binary()).dictionary_encode()
+    return encoded.indices.to_numpy(), encoded.dictionary
+
+
+def _places(language: str, numbers: np.ndarray, distinct: pa.Array, longest: int) -> list[np.ndarray]:
     """Where the runs of 1, 2, ... ``longest`` words from each token on are in the filter; -1 if a piece ends within one."""
     seed = crc32(language.encode("utf-8", "surrogatepass"))
-    words = np.fromiter(map(crc32, tokens, repeat(seed)), np.uint64, len(tokens))
-    inside = np.fromiter(map(len, tokens), np.int64, len(tokens)) > 0
+    words = np.fromiter(map(crc32, distinct.to_numpy(zero_copy_only=False), repeat(seed)), np.uint64, len(distinct))[numbers]
+    inside = (pc.binary_length(distinct).to_numpy() > 0)[numbers]
     codes, whole, places = words, inside, []
     for n in range(longest):
         if n:
@@ -88,7 +94,7 @@ def _common_runs(docs: DataFrame, least: int, longest: int, pairs: np.ndarray |
         for batch in batches:
             for language, texts in _per_language(batch):
                 for tokens, starts in _tokens(texts, longest - 1):
-                    runs = _places(language, tokens, longest)
+                    runs = _places(language, *_numbered(tokens), longest)
                     if pairs is not None:
                         linked = two = _has(pairs, runs[1])
                         for n in range(2, longest):
@@ -144,18 +150,21 @@ def _windows(docs: DataFrame, longest: int, least: int) -> DataFrame:
         for batch in batches:
             for language, texts in _per_language(batch):
                 for tokens, starts in _tokens(texts, longest - 1):
-                    tokens = tokens + [b""] * longest
-                    words = pa.array(tokens, pa.binary())
-                    single, *runs = (_has(frequent, places[:starts]) for places in _places(language, tokens, longest))
-                    columns, inside = [pc.if_else(single, words[:starts], RARE)], True
+                    numbers, distinct = _numbered(tokens + [b""] * longest)
+                    places = [run[:starts] for run in _places(language, numbers, distinct, longest)]
+                    single, *runs = (_has(frequent, run) for run in places)
+                    words = pa.concat_arrays([distinct, pa.array([RARE, b""], pa.binary())])
+                    rare, padding = len(distinct), len(distinct) + 1
+                    columns, inside = {"0": np.where(single, numbers[:starts], rare)}, True
                     for i, run in enumerate(runs, 1):
                         inside = inside & run
-                        columns.append(pc.if_else(inside, words[i:starts + i], b""))
-                    is_word = pc.binary_length(words[:starts]).to_numpy() > 0
-                    windows = pa.table({"window": pc.binary_join_element_wise(*columns, b" ")}).filter(is_word)
-                    alike = windows.group_by("window", use_threads=False).aggregate([([], "count_all")])
-                    yield from alike.select(["window", "count_all"]).rename_columns(["window", "n"]).append_column(
-                        "lang", pa.repeat(language, len(alike))).to_batches()
+                        columns[str(i)] = np.where(inside, numbers[i:starts + i], padding)
+                    # Windows are told apart by their words' numbers, and only those that differ are put together.
+                    alike = pa.table(columns).filter(places[0] >= 0).group_by([*columns], use_threads=False).aggregate(
+                        [([], "count_all")]).combine_chunks()
+                    window = pc.binary_join_element_wise(*(words.take(alike[name]) for name in columns), b" ")
+                    yield from pa.table({"window": window, "n": alike["count_all"], "lang": pa.repeat(
+                        language, len(alike))}).to_batches()
 
     found = docs.mapInArrow(lead, "window binary, n long, lang string")
     return found.select("lang", F.col("window").cast("string").alias("window"), "n")
